@@ -70,17 +70,26 @@ def retract_links(current_links: DataFrame, index_ids: DataFrame) -> DataFrame:
     return attributes.unionByName(back_links).distinct()
 
 
+def addressable(changes: DataFrame) -> DataFrame:
+    """Drop puts and attribute deletes that name no qualifier.
+
+    Such events cannot address a cell; only whole-record deletes go
+    without a qualifier.
+    """
+    return changes.where((F.col("op") == DELETE_RECORD) | F.col("qualifier").isNotNull())
+
+
 def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge one batch of changes into current cells.
 
     ``snapshot``: ``row_key, family, qualifier, value``. ``changes``:
     ``row_key, family, qualifier, value, op, ts``. Deletes apply first
     regardless of time; then, per cell, the put with the latest ``ts``
-    sets the value. Everything is anti joins and one aggregate, so no
+    sets the value, a null value included. Everything is anti joins and one aggregate, so no
     record is ever gathered whole.
     """
     cell = ["row_key", "family", "qualifier"]
-    changes = changes.distinct()
+    changes = addressable(changes).distinct()
     op = F.col("op")
     dropped_records = changes.where(op == DELETE_RECORD).select("row_key").distinct()
     dropped_cells = changes.where(op == DELETE_ATTRIBUTE).select(*cell).distinct()

@@ -634,9 +634,11 @@ SELECT DISTINCT * FROM (
     AND value IN (SELECT ubrn FROM gone))""").replace("\n\n, gone AS", ", gone AS")
 
 APPLY_CHANGES = _with(_current("enterprise_cells", "cur"), body=r"""
-, ch AS (SELECT DISTINCT * FROM register_changes WHERE period = '201808'),
-puts AS (SELECT row_key, family, qualifier, arg_max(value, (ts, value)) AS value
-         FROM ch WHERE op = 'put' GROUP BY ALL)
+, ch AS (SELECT DISTINCT * FROM register_changes WHERE period = '201808'
+            AND (op = 'delete_record' OR qualifier IS NOT NULL)),
+puts AS (SELECT row_key, family, qualifier, value FROM ch WHERE op = 'put'
+         QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier
+                                    ORDER BY ts DESC, value DESC NULLS LAST) = 1)
 SELECT row_key, family, qualifier, value FROM cur c
 WHERE row_key NOT IN (SELECT row_key FROM ch WHERE op = 'delete_record')
   AND NOT EXISTS (SELECT 1 FROM ch d WHERE d.op = 'delete_attribute' AND d.row_key = c.row_key
@@ -646,7 +648,8 @@ WHERE row_key NOT IN (SELECT row_key FROM ch WHERE op = 'delete_record')
 UNION ALL SELECT row_key, family, qualifier, value FROM puts""").replace("\n\n, ch AS", ", ch AS")
 
 STREAM_REGISTER_CHANGES = _with(_current("enterprise_cells", "cur"), body=r"""
-, ch AS (SELECT DISTINCT * FROM register_changes WHERE period = '201808'),
+, ch AS (SELECT DISTINCT * FROM register_changes WHERE period = '201808'
+            AND (op = 'delete_record' OR qualifier IS NOT NULL)),
 versions AS (
   SELECT row_key, family, qualifier, value, ts FROM cur
   UNION ALL SELECT row_key, family, qualifier, value, ts FROM ch WHERE op = 'put'),
@@ -656,8 +659,9 @@ survivors AS (
                     AND d.family = v.family AND d.qualifier = v.qualifier AND d.ts >= v.ts)
     AND NOT EXISTS (SELECT 1 FROM ch d WHERE d.op = 'delete_record' AND d.row_key = v.row_key
                     AND d.ts >= v.ts))
-SELECT row_key, family, qualifier, arg_max(value, (ts, value)) AS value, max(ts) AS ts
-FROM survivors GROUP BY row_key, family, qualifier""").replace("\n\n, ch AS", ", ch AS")
+SELECT row_key, family, qualifier, value, ts FROM survivors
+QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier
+                           ORDER BY ts DESC, value DESC NULLS LAST) = 1""").replace("\n\n, ch AS", ", ch AS")
 
 PERIOD_CHANGE_SET = _with(*_ENTERPRISE_CHAIN, body=r"""
 , old AS (SELECT row_key AS key, qualifier AS attribute, value FROM ent_current),

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizregister import schemas
+from bizregister.operators.changes import addressable
 
 CELL = ["row_key", "family", "qualifier"]
 
@@ -83,7 +84,7 @@ def run_change_stream(spark: SparkSession, source_dir: str, period: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     events = reader.parquet(source_dir).where(F.col("period") == F.lit(period))
-    summaries = change_summaries(events.dropDuplicates())
+    summaries = change_summaries(addressable(events).dropDuplicates())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         folder = f"{state_dir}/summaries/batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
