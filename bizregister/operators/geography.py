@@ -28,22 +28,25 @@ def region_lookup(lookup: DataFrame) -> DataFrame:
     return lookup.groupBy("code").agg(F.min("region").alias("region"))
 
 
+def prepare_lookup(lookup: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Deduplicate a raw lookup (``code, region``) and decide on broadcasting.
+
+    Prepare each lookup once per job and pass it to every
+    :func:`assign_region`, so it is counted once.
+    """
+    return broadcast_if_bounded(region_lookup(lookup), max_broadcast_rows)
+
+
 def assign_region(df: DataFrame, full: DataFrame, outward: DataFrame,
-                  postcode: str = "postcode", out: str = "region",
-                  max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                  postcode: str = "postcode", out: str = "region") -> DataFrame:
     """Add column ``out``: the region for ``postcode``, or "" when none matches.
 
-    ``full`` and ``outward`` are raw lookups (``code, region``). Matching is
-    exact; the outward code is the first four characters, trimmed.
+    ``full`` and ``outward`` are prepared lookups (:func:`prepare_lookup`).
+    Matching is exact; the outward code is the first four characters,
+    trimmed.
     """
-    f = broadcast_if_bounded(
-        region_lookup(full).select(F.col("code").alias("_full_code"),
-                                   F.col("region").alias("_full_region")),
-        max_broadcast_rows)
-    o = broadcast_if_bounded(
-        region_lookup(outward).select(F.col("code").alias("_out_code"),
-                                      F.col("region").alias("_out_region")),
-        max_broadcast_rows)
+    f = full.select(F.col("code").alias("_full_code"), F.col("region").alias("_full_region"))
+    o = outward.select(F.col("code").alias("_out_code"), F.col("region").alias("_out_region"))
     pc = col_or_name(postcode)
     x = df.withColumn("_outward", outward_code(pc))
     x = x.join(f, pc == F.col("_full_code"), "left")

@@ -14,12 +14,13 @@ distinct enterprises and ``t`` their total payroll employees:
 
 Type 3 records only make an enterprise a member of a group. Lines are first
 reduced to one row per (group, enterprise) with partial aggregation, so a
-group holding a large share of all lines never lands whole in one task.
+group holding a large share of all lines never lands whole in one task;
+group figures then come from a window over those reduced rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizregister.operators.units import vat_items
@@ -45,13 +46,38 @@ def vat_lines(units_with_ern: DataFrame, vat: DataFrame, payroll: DataFrame) ->
 
 
 def group_members(lines: DataFrame) -> DataFrame:
-    """One row per (vat_group, ern) with the enterprise's own sums in the group."""
+    """One row per (vat_group, ern) with the enterprise's own sums in the group.
+
+    ``reps`` holds the distinct representative records (vatref, turnover)
+    the enterprise's lines touch; a group has very few of them.
+    """
     rtype = F.col("record_type")
+    rep_record = F.when(rtype == REPRESENTATIVE, F.struct("vatref", "turnover"))
     return (lines.groupBy("vat_group", "ern")
             .agg(F.max("paye_empees").alias("e"),
                  F.max("paye_jobs").alias("paye_jobs"),
                  F.sum(F.when(rtype == REPRESENTATIVE, F.col("turnover"))).alias("rep"),
-                 F.sum(F.when(rtype.isin(OWN_TURNOVER_TYPES), F.col("turnover"))).alias("own")))
+                 F.sum(F.when(rtype.isin(OWN_TURNOVER_TYPES), F.col("turnover"))).alias("own"),
+                 F.collect_set(rep_record).alias("reps")))
+
+
+def with_group_figures(members: DataFrame) -> DataFrame:
+    """Add ``n``, ``t`` and ``g`` of each member's group.
+
+    The window runs over (group, enterprise) rows, never over raw lines,
+    so even a group with a very large number of lines is a handful of
+    rows here. ``g`` sums the group's distinct representative records,
+    so a representative listed by two enterprises counts once.
+    """
+    group = Window.partitionBy("vat_group")
+    reps = F.array_distinct(F.flatten(F.collect_list("reps").over(group)))
+    turnovers = F.filter(F.transform(reps, lambda r: r["turnover"]), lambda x: x.isNotNull())
+    g = F.when(F.size(turnovers) > 0,
+               F.aggregate(turnovers, F.lit(0).cast("bigint"), lambda acc, x: acc + x))
+    return (members
+            .withColumn("n", F.count(F.lit(1)).over(group).cast("bigint"))
+            .withColumn("t", F.sum("e").over(group).cast("bigint"))
+            .withColumn("g", g))
 
 
 def vat_group_stats(members: DataFrame) -> DataFrame:
@@ -61,24 +87,14 @@ def vat_group_stats(members: DataFrame) -> DataFrame:
                  F.sum("e").cast("bigint").alias("t")))
 
 
-def group_representative_turnover(lines: DataFrame) -> DataFrame:
-    """``vat_group, g``: turnover of a group's distinct representative records.
-
-    A representative listed by two enterprises counts once; two different
-    representatives both count.
-    """
-    return (lines.where(F.col("record_type") == REPRESENTATIVE)
-            .select("vat_group", "vatref", "turnover").distinct()
-            .groupBy("vat_group").agg(F.sum("turnover").cast("bigint").alias("g")))
-
-
 def enterprise_turnover_parts(lines: DataFrame) -> DataFrame:
     """Per enterprise with a line: every turnover component, payroll figures,
-    and ``in_shared`` (whether it belongs to a shared group)."""
-    members = group_members(lines)
-    groups = (vat_group_stats(members)
-              .join(group_representative_turnover(lines), "vat_group", "left"))
-    x = members.join(groups, "vat_group")
+    and ``in_shared`` (whether it belongs to a shared group).
+
+    Lines are read once: a partial aggregate to (group, enterprise), a
+    window over the group, and a partial aggregate to the enterprise.
+    """
+    x = with_group_figures(group_members(lines))
     shared = F.col("n") > 1
     ratio = F.try_divide(F.col("e"), F.col("t"))
     share = F.when(shared, F.round(F.col("g").cast("double") * ratio).cast("bigint"))

@@ -194,8 +194,7 @@ def unpivot_measures(spark: SparkSession, folder: str) -> DataFrame:
 def assign_region(spark: SparkSession, folder: str) -> DataFrame:
     plan = _plan(spark, folder)
     units_pc = plan.units.select("ubrn", F.col("PostCode").alias("postcode"))
-    return geography.assign_region(units_pc, plan.inputs.full_regions,
-                                   plan.inputs.outward_regions)
+    return geography.assign_region(units_pc, *plan.regions)
 
 
 def region_lookup_conflicts(spark: SparkSession, folder: str) -> DataFrame:

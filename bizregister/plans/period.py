@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizregister.operators import enterprises as ent
+from bizregister.operators.geography import prepare_lookup
 from bizregister.operators import payroll, turnover, units
 from bizregister.operators.links import units_from_links
 from bizregister.operators.reshape import pivot_enterprises, unpivot_enterprises
 from bizregister.sources import cells as cell_source
 from bizregister.sources import inputs as input_source
+from bizregister.session import run_folder
 from bizregister.sources.export import previous_period, publish_period, sorted_export
 
 log = logging.getLogger(__name__)
@@ -75,8 +77,25 @@ class RegisterInputs:
         return self.cells("reporting_unit_cells")
 
 
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared work folder and read it back.
+
+    Used for frames that several steps consume: each consumer then reads
+    the table (with column pruning) instead of recomputing its lineage,
+    and a lost executor never forces that recomputation either.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 class PeriodPlan:
-    """Lazy frames of one period run; the register read is the month before."""
+    """Lazy frames of one period run; the register read is the month before.
+
+    Frames consumed by several later steps (units with their ern, and the
+    measures that refreshed and newly born enterprises share) are
+    materialised once on first use.
+    """
 
     def __init__(self, inputs: RegisterInputs, period: str):
         self.inputs = inputs
@@ -95,7 +114,8 @@ class PeriodPlan:
 
     @cached_property
     def units_with_ern(self) -> DataFrame:
-        return units.attach_enterprises(self.units, self.links, self.period)
+        linked = units.attach_enterprises(self.units, self.links, self.period)
+        return materialise(linked, "units-with-ern")
 
     @cached_property
     def matched_paye(self) -> DataFrame:
@@ -117,13 +137,24 @@ class PeriodPlan:
     def measures(self) -> DataFrame:
         return turnover.admin_measures(self.turnover_parts)
 
+    @cached_property
+    def shared_measures(self) -> DataFrame:
+        """The measures, materialised for the enterprise steps that share them."""
+        return materialise(self.measures, "measures")
+
+    @cached_property
+    def regions(self) -> tuple[DataFrame, DataFrame]:
+        """Full-postcode and outward-code lookups, prepared once."""
+        return (prepare_lookup(self.inputs.full_regions),
+                prepare_lookup(self.inputs.outward_regions))
+
     @cached_property
     def existing(self) -> DataFrame:
         return ent.existing_erns(self.inputs.enterprise_cells, self.register_period)
 
     @cached_property
     def births(self) -> DataFrame:
-        return ent.detect_births(self.units_with_ern, self.existing, self.measures)
+        return ent.detect_births(self.units_with_ern, self.existing, self.shared_measures)
 
     @cached_property
     def stored_enterprises(self) -> DataFrame:
@@ -131,14 +162,13 @@ class PeriodPlan:
 
     @cached_property
     def refreshed(self) -> DataFrame:
-        return ent.refresh_enterprises(self.stored_enterprises, self.measures,
-                                       self.inputs.full_regions, self.inputs.outward_regions)
+        return ent.refresh_enterprises(self.stored_enterprises, self.shared_measures,
+                                       *self.regions)
 
     @cached_property
     def born(self) -> DataFrame:
         first = ent.first_units(self.units_with_ern, self.births)
-        return ent.new_enterprises(first, self.measures, self.inputs.full_regions,
-                                   self.inputs.outward_regions)
+        return ent.new_enterprises(first, self.shared_measures, *self.regions)
 
     @cached_property
     def enterprises(self) -> DataFrame:
@@ -152,16 +182,6 @@ class PeriodPlan:
     def missing_paye_refs(self) -> DataFrame:
         return payroll.missing_paye_refs(self.units, self.inputs.paye)
 
-    def materialise_measures(self) -> None:
-        """Checkpoint the measures to the shared checkpoint folder.
-
-        The measures feed the refreshed enterprises, the births and the
-        new enterprises; checkpointing computes them once and cuts the
-        lineage, so a lost executor later in the job never recomputes the
-        payroll and VAT joins.
-        """
-        self.__dict__["measures"] = self.measures.checkpoint(eager=True)
-
 
 class MissingPayeReferences(RuntimeError):
     """Units name PAYE references that the payroll returns lack."""
@@ -196,7 +216,6 @@ def run_period(spark: SparkSession, inputs: RegisterInputs, period: str,
             raise MissingPayeReferences(message)
         log.warning(message)
 
-    plan.materialise_measures()
     published = publish_period(spark, sorted_export(plan.export),
                                f"{register_root}/enterprise_export", period)
     return spark.read.parquet(published).select("key", "family", "attribute", "value")
