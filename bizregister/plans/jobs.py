@@ -31,8 +31,9 @@ log = logging.getLogger(__name__)
 RUN_PERIOD = "201809"
 
 
-def _plan(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> PeriodPlan:
-    return PeriodPlan(RegisterInputs(spark, folder), period)
+def _plan(spark: SparkSession, folder: str, share: bool = False) -> PeriodPlan:
+    """The period plan; ``share`` materialises frames that several steps read."""
+    return PeriodPlan(RegisterInputs(spark, folder), RUN_PERIOD, share=share)
 
 
 def _dataset_tag(folder: str) -> str:
@@ -148,36 +149,36 @@ def paye_jobs(spark: SparkSession, folder: str, quarter: str = "dec_jobs") -> Da
 
 
 def vat_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return _plan(spark, folder).lines.drop("paye_jobs")
+    return _plan(spark, folder, share=True).lines.drop("paye_jobs")
 
 
 def vat_group_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return turnover.vat_group_stats(turnover.group_members(_plan(spark, folder).lines))
+    return turnover.vat_group_stats(turnover.group_members(_plan(spark, folder, share=True).lines))
 
 
 def group_turnover(spark: SparkSession, folder: str) -> DataFrame:
-    return turnover.group_turnover(_plan(spark, folder).turnover_parts)
+    return turnover.group_turnover(_plan(spark, folder, share=True).turnover_parts)
 
 
 def contained_turnover(spark: SparkSession, folder: str) -> DataFrame:
-    return turnover.contained_turnover(_plan(spark, folder).turnover_parts)
+    return turnover.contained_turnover(_plan(spark, folder, share=True).turnover_parts)
 
 
 def standard_turnover(spark: SparkSession, folder: str) -> DataFrame:
-    return turnover.standard_turnover(_plan(spark, folder).turnover_parts)
+    return turnover.standard_turnover(_plan(spark, folder, share=True).turnover_parts)
 
 
 def apportioned_turnover(spark: SparkSession, folder: str) -> DataFrame:
-    return turnover.apportioned_turnover(_plan(spark, folder).turnover_parts)
+    return turnover.apportioned_turnover(_plan(spark, folder, share=True).turnover_parts)
 
 
 def enterprise_turnover(spark: SparkSession, folder: str) -> DataFrame:
-    return turnover.enterprise_turnover(_plan(spark, folder).turnover_parts)
+    return turnover.enterprise_turnover(_plan(spark, folder, share=True).turnover_parts)
 
 
 def admin_measures(spark: SparkSession, folder: str) -> DataFrame:
     """The seven measures; unknown PAYE references are logged, not fatal."""
-    plan = _plan(spark, folder)
+    plan = _plan(spark, folder, share=True)
     missing = plan.missing_paye_refs.count()
     if missing:
         log.warning(
@@ -186,7 +187,7 @@ def admin_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unpivot_measures(spark: SparkSession, folder: str) -> DataFrame:
-    return reshape.unpivot_measures(_plan(spark, folder).measures)
+    return reshape.unpivot_measures(_plan(spark, folder, share=True).measures)
 
 
 # -- regions ---------------------------------------------------------------
@@ -217,32 +218,32 @@ def employment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_enterprises(spark: SparkSession, folder: str) -> DataFrame:
-    return _plan(spark, folder).refreshed
+    return _plan(spark, folder, share=True).refreshed
 
 
 def detect_births(spark: SparkSession, folder: str) -> DataFrame:
-    return _plan(spark, folder).births
+    return _plan(spark, folder, share=True).births
 
 
 def assign_prn(spark: SparkSession, folder: str) -> DataFrame:
-    return enterprises.assign_prn(_plan(spark, folder).births)
+    return enterprises.assign_prn(_plan(spark, folder, share=True).births)
 
 
 def new_enterprises(spark: SparkSession, folder: str) -> DataFrame:
-    return _plan(spark, folder).born
+    return _plan(spark, folder, share=True).born
 
 
 def all_enterprises(spark: SparkSession, folder: str) -> DataFrame:
-    return _plan(spark, folder).enterprises
+    return _plan(spark, folder, share=True).enterprises
 
 
 def new_legal_units(spark: SparkSession, folder: str) -> DataFrame:
-    plan = _plan(spark, folder)
+    plan = _plan(spark, folder, share=True)
     return enterprises.new_legal_units(plan.units_with_ern, plan.births)
 
 
 def unpivot_enterprises(spark: SparkSession, folder: str) -> DataFrame:
-    return _plan(spark, folder).export
+    return _plan(spark, folder, share=True).export
 
 
 def unpivot_legal_units(spark: SparkSession, folder: str) -> DataFrame:
@@ -365,7 +366,7 @@ def apply_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def period_change_set(spark: SparkSession, folder: str) -> DataFrame:
-    plan = _plan(spark, folder)
+    plan = _plan(spark, folder, share=True)
     return changes.period_change_set(_current(plan, "enterprise_cells"), plan.export)
 
 

@@ -94,14 +94,19 @@ class PeriodPlan:
 
     Frames consumed by several later steps (units with their ern, and the
     measures that refreshed and newly born enterprises share) are
-    materialised once on first use.
+    materialised once on first use; ``share=False`` keeps them lazy for
+    jobs that read them only once.
     """
 
-    def __init__(self, inputs: RegisterInputs, period: str):
+    def __init__(self, inputs: RegisterInputs, period: str, share: bool = True):
         self.inputs = inputs
         self.spark = inputs.spark
         self.period = period
         self.register_period = previous_period(period)
+        self.share = share
+
+    def _shared(self, df: DataFrame, name: str) -> DataFrame:
+        return materialise(df, name) if self.share else df
 
     @cached_property
     def units(self) -> DataFrame:
@@ -115,7 +120,7 @@ class PeriodPlan:
     @cached_property
     def units_with_ern(self) -> DataFrame:
         linked = units.attach_enterprises(self.units, self.links, self.period)
-        return materialise(linked, "units-with-ern")
+        return self._shared(linked, "units-with-ern")
 
     @cached_property
     def matched_paye(self) -> DataFrame:
@@ -140,7 +145,7 @@ class PeriodPlan:
     @cached_property
     def shared_measures(self) -> DataFrame:
         """The measures, materialised for the enterprise steps that share them."""
-        return materialise(self.measures, "measures")
+        return self._shared(self.measures, "measures")
 
     @cached_property
     def regions(self) -> tuple[DataFrame, DataFrame]:
