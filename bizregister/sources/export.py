@@ -57,8 +57,9 @@ def publish_period(spark: SparkSession, content: DataFrame, target: str, period:
     """Replace one period of the table at ``target`` with ``content``.
 
     Other periods are not touched. ``content`` must not be read from the
-    period it replaces unless it was materialised first. Returns the
-    published folder.
+    period it replaces unless it was materialised first. A DataFrame read
+    from the target before publishing keeps its old file listing; read the
+    target again afterwards. Returns the published folder.
     """
     tag = uuid.uuid4().hex[:12]
     folder = f"{partition}={period}"
