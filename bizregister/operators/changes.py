@@ -8,7 +8,7 @@ which makes applying the same batch twice the same as applying it once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PUT = "put"
@@ -109,25 +109,30 @@ def period_change_set(old: DataFrame, new: DataFrame, family: str = "d") -> Data
     ``old``: current ``row_key, qualifier, value``. ``new``: export rows
     ``key, attribute, value``. Puts for new or changed cells,
     ``delete_attribute`` for cells a kept record lost, ``delete_record``
-    for records that are gone.
+    (once) for records that are gone.
+
+    Each side is read once: both are partitioned by key, joined on
+    (key, attribute), and a window over the key (one record, a few dozen
+    cells at most) tells whether the record survives; a single filter then
+    emits every kind of change.
     """
     o = old.select(F.col("row_key").alias("key"), F.col("qualifier").alias("attribute"),
-                   F.col("value").alias("_old"), F.lit(True).alias("_in_old"))
+                   F.col("value").alias("_old"), F.lit(True).alias("_in_old")
+                   ).repartition("key")
     n = new.select("key", "attribute", F.col("value").alias("_new"),
-                   F.lit(True).alias("_in_new"))
+                   F.lit(True).alias("_in_new")).repartition("key")
     both = o.join(n, ["key", "attribute"], "full_outer")
+    record = Window.partitionBy("key")
     in_old = F.coalesce(F.col("_in_old"), F.lit(False))
     in_new = F.coalesce(F.col("_in_new"), F.lit(False))
-    fam = F.lit(family).alias("family")
-    puts = (both.where(in_new & (~in_old | ~F.col("_old").eqNullSafe(F.col("_new"))))
-            .select("key", fam, "attribute", F.col("_new").alias("value"),
-                    F.lit(PUT).alias("op")))
-    new_keys = new.select("key").distinct()
-    lost = (both.where(in_old & ~in_new).join(new_keys, "key", "left_semi")
-            .select("key", fam, "attribute", F.lit(None).cast("string").alias("value"),
-                    F.lit(DELETE_ATTRIBUTE).alias("op")))
-    gone = (o.select("key").distinct().join(new_keys, "key", "left_anti")
-            .select("key", fam, F.lit(None).cast("string").alias("attribute"),
-                    F.lit(None).cast("string").alias("value"),
-                    F.lit(DELETE_RECORD).alias("op")))
-    return puts.unionByName(lost).unionByName(gone)
+    record_kept = F.max(in_new.cast("int")).over(record) == 1
+    first_cell = F.row_number().over(record.orderBy("attribute")) == 1
+    op = (F.when(in_new & (~in_old | ~F.col("_old").eqNullSafe(F.col("_new"))), F.lit(PUT))
+           .when(in_old & ~in_new & record_kept, F.lit(DELETE_ATTRIBUTE))
+           .when(~record_kept & first_cell, F.lit(DELETE_RECORD)))
+    x = both.select("key", "attribute", "_new", op.alias("op")).where(F.col("op").isNotNull())
+    return x.select(
+        "key", F.lit(family).alias("family"),
+        F.when(F.col("op") != DELETE_RECORD, F.col("attribute")).alias("attribute"),
+        F.when(F.col("op") == PUT, F.col("_new")).alias("value"),
+        "op")
