@@ -138,11 +138,12 @@ def stored_employment(enterprise_cells: DataFrame, period: str) -> DataFrame:
     proprietor count is 0, but one that is present and not a whole number
     makes employment null.
     """
-    current = enterprise_cells.where(F.col("period") == F.lit(period))
-    value = strip_ws(F.col("value"))
+    wanted = F.col("qualifier").isin("paye_empees", "working_props")
+    current = (enterprise_cells.where(F.col("period") == F.lit(period))
+               .withColumn("value", F.when(wanted, strip_ws(F.col("value")))))
     per_record = current.groupBy("row_key").agg(
-        latest_value("paye_empees", value).alias("e"),
-        latest_value("working_props", value).alias("w"))
+        latest_value("paye_empees").alias("e"),
+        latest_value("working_props").alias("w"))
     e = F.coalesce(whole_number("e"), F.lit(0))
     w = F.when(F.col("w").isNull(), F.lit(0)).otherwise(whole_number("w"))
     return per_record.select(F.reverse("row_key").alias("ern"),

@@ -18,30 +18,32 @@ from bizregister.functions.columns import col_or_name, outward_code
 BROADCAST_ROW_LIMIT = 3_000_000
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def region_lookup(lookup: DataFrame) -> DataFrame:
     """``code, region`` with one row per code and its smallest non-null region."""
     return lookup.groupBy("code").agg(F.min("region").alias("region"))
 
 
-def prepare_lookup(lookup: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Deduplicate a raw lookup (``code, region``) and decide on broadcasting.
+def prepare_lookups(full: DataFrame, outward: DataFrame,
+                    max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, DataFrame]:
+    """Deduplicate both raw lookups (``code, region``) and decide on broadcasting.
 
-    Prepare each lookup once per job and pass it to every
-    :func:`assign_region`, so it is counted once.
+    Both are counted in one small job (two numbers reach the driver); each
+    is broadcast only when its count is within the limit. Prepare the
+    lookups once per job and pass them to every :func:`assign_region`.
     """
-    return broadcast_if_bounded(region_lookup(lookup), max_broadcast_rows)
+    f, o = region_lookup(full), region_lookup(outward)
+    sizes = dict(f.select(F.lit("full").alias("lookup"))
+                 .unionByName(o.select(F.lit("outward").alias("lookup")))
+                 .groupBy("lookup").count().collect())
+    pick = lambda df, n: F.broadcast(df) if n <= max_broadcast_rows else df
+    return pick(f, sizes.get("full", 0)), pick(o, sizes.get("outward", 0))
 
 
 def assign_region(df: DataFrame, full: DataFrame, outward: DataFrame,
                   postcode: str = "postcode", out: str = "region") -> DataFrame:
     """Add column ``out``: the region for ``postcode``, or "" when none matches.
 
-    ``full`` and ``outward`` are prepared lookups (:func:`prepare_lookup`).
+    ``full`` and ``outward`` are prepared lookups (:func:`prepare_lookups`).
     Matching is exact; the outward code is the first four characters,
     trimmed.
     """

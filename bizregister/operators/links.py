@@ -67,9 +67,9 @@ def legal_unit_links(units_with_ern: DataFrame) -> DataFrame:
 
 def _unit_ids(cells: DataFrame, period: str, names: list[str]) -> DataFrame:
     """Per stored unit record, the trimmed values of a few id attributes."""
-    current = cells.where(F.col("period") == F.lit(period))
-    return current.groupBy("row_key").agg(
-        *[latest_value(n, strip_ws(F.col("value"))).alias(n) for n in names])
+    current = (cells.where(F.col("period") == F.lit(period))
+               .withColumn("value", strip_ws(F.col("value"))))
+    return current.groupBy("row_key").agg(*[latest_value(n).alias(n) for n in names])
 
 
 def local_unit_links(local_cells: DataFrame, period: str) -> DataFrame:

@@ -70,10 +70,13 @@ def pivot_cells(cells: DataFrame, key: str, defaults: dict[str, str | None],
     """One row per ``key`` with a column per entry of ``defaults``.
 
     With ``ts``, each column takes the value of the latest version, so
-    version resolution and pivoting share one aggregate. An absent
+    version resolution and pivoting share one aggregate. Values are
+    trimmed once, in a projection before the aggregate. An absent
     attribute gets its default (None leaves it null).
     """
-    value = strip_ws(F.col("value")) if trim else F.col("value")
+    if trim:
+        cells = cells.withColumn("value", strip_ws(F.col("value")))
+    value = F.col("value")
     aggs = []
     for name in defaults:
         if ts is None:

@@ -18,12 +18,13 @@ _COPIES = "_copies"
 _VARIANTS = "_variants"
 
 
-def _deliveries(bi: DataFrame) -> DataFrame:
+def deliveries(bi: DataFrame) -> DataFrame:
     """Distinct delivered rows with their copy count and their id's variant count.
 
     One shuffle on ``id`` serves the dedup aggregate (grouping on all
     columns, ``id`` among them) and the per-id window, since hash
-    partitioning on ``id`` satisfies both.
+    partitioning on ``id`` satisfies both. Clean units and the quarantine
+    are both filters of this one frame.
     """
     cols = bi.columns
     distinct_rows = (bi.repartition("id")
@@ -34,16 +35,30 @@ def _deliveries(bi: DataFrame) -> DataFrame:
 
 def quarantine_summary(bi: DataFrame) -> DataFrame:
     """Ids delivered with two or more different rows: ``id, rows, variants``."""
-    return (_deliveries(bi).where(F.col(_VARIANTS) >= 2)
+    return (deliveries(bi).where(F.col(_VARIANTS) >= 2)
             .groupBy("id")
             .agg(F.sum(_COPIES).cast("bigint").alias("rows"),
                  F.count(F.lit(1)).cast("bigint").alias("variants")))
 
 
+def quarantined_rows_of(delivered: DataFrame) -> DataFrame:
+    """Each distinct conflicting row of :func:`deliveries`, with its copy count."""
+    extra = [c for c in ("ubrn", "ern", "linked") if c in delivered.columns]
+    return (delivered.where(F.col(_VARIANTS) >= 2)
+            .drop(_VARIANTS, *extra).withColumnRenamed(_COPIES, "copies"))
+
+
+def clean_units_of(delivered: DataFrame) -> DataFrame:
+    """The clean rows of :func:`deliveries`, with ``ubrn`` added if absent."""
+    clean = delivered.where(F.col(_VARIANTS) == 1).drop(_COPIES, _VARIANTS)
+    if "ubrn" not in clean.columns:
+        clean = clean.withColumn("ubrn", F.col("id").cast("string"))
+    return clean
+
+
 def quarantined_rows(bi: DataFrame) -> DataFrame:
     """Each distinct conflicting row, with how often it was delivered."""
-    return (_deliveries(bi).where(F.col(_VARIANTS) >= 2)
-            .drop(_VARIANTS).withColumnRenamed(_COPIES, "copies"))
+    return quarantined_rows_of(deliveries(bi))
 
 
 def clean_units(bi: DataFrame) -> DataFrame:
@@ -51,9 +66,7 @@ def clean_units(bi: DataFrame) -> DataFrame:
 
     Keeps the delivered columns and adds ``ubrn``, the id as a decimal string.
     """
-    return (_deliveries(bi).where(F.col(_VARIANTS) == 1)
-            .drop(_COPIES, _VARIANTS)
-            .withColumn("ubrn", F.col("id").cast("string")))
+    return clean_units_of(deliveries(bi))
 
 
 def attach_enterprises(units: DataFrame, links: DataFrame, period: str) -> DataFrame:

@@ -42,8 +42,9 @@ def enterprise_period_change(enterprise_cells: DataFrame, before: str,
     latest version of each figure per period and notes whether the record
     exists in each, so only records present in both are compared.
     """
-    cells = enterprise_cells.where(F.col("period").isin(before, after))
-    value = strip_ws(F.col("value"))
+    cells = (enterprise_cells.where(F.col("period").isin(before, after))
+             .withColumn("value", strip_ws(F.col("value"))))
+    value = F.col("value")
     p = F.col("period")
 
     def figure(name: str, period: str):

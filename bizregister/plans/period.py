@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizregister.operators import enterprises as ent
-from bizregister.operators.geography import prepare_lookup
+from bizregister.operators.geography import prepare_lookups
 from bizregister.operators import payroll, turnover, units
 from bizregister.operators.links import units_from_links
 from bizregister.operators.reshape import pivot_enterprises, unpivot_enterprises
@@ -108,19 +108,36 @@ class PeriodPlan:
     def _shared(self, df: DataFrame, name: str) -> DataFrame:
         return materialise(df, name) if self.share else df
 
+    @cached_property
+    def links(self) -> DataFrame:
+        return units_from_links(self.inputs.link_cells, self.register_period)
+
+    @cached_property
+    def delivered(self) -> DataFrame:
+        """Distinct delivered rows with their ern; clean and conflicting alike.
+
+        One shuffle of the business index feeds both the clean units and the
+        quarantine; when shared, this is the table every later step reads.
+        """
+        rows = units.deliveries(self.inputs.business_index).withColumn(
+            "ubrn", F.col("id").cast("string"))
+        linked = units.attach_enterprises(rows, self.links, self.period)
+        return self._shared(linked, "deliveries")
+
     @cached_property
     def units(self) -> DataFrame:
         """Clean units: identical deliveries once, conflicting ids removed."""
+        if self.share:
+            return units.clean_units_of(self.delivered).drop("ern", "linked")
         return units.clean_units(self.inputs.business_index)
 
     @cached_property
-    def links(self) -> DataFrame:
-        return units_from_links(self.inputs.link_cells, self.register_period)
+    def units_with_ern(self) -> DataFrame:
+        return units.clean_units_of(self.delivered)
 
     @cached_property
-    def units_with_ern(self) -> DataFrame:
-        linked = units.attach_enterprises(self.units, self.links, self.period)
-        return self._shared(linked, "units-with-ern")
+    def quarantined(self) -> DataFrame:
+        return units.quarantined_rows_of(self.delivered)
 
     @cached_property
     def matched_paye(self) -> DataFrame:
@@ -150,8 +167,7 @@ class PeriodPlan:
     @cached_property
     def regions(self) -> tuple[DataFrame, DataFrame]:
         """Full-postcode and outward-code lookups, prepared once."""
-        return (prepare_lookup(self.inputs.full_regions),
-                prepare_lookup(self.inputs.outward_regions))
+        return prepare_lookups(self.inputs.full_regions, self.inputs.outward_regions)
 
     @cached_property
     def existing(self) -> DataFrame:
@@ -209,8 +225,7 @@ def run_period(spark: SparkSession, inputs: RegisterInputs, period: str,
         raise ValueError("on_missing_paye must be 'fail' or 'continue'")
     plan = PeriodPlan(inputs, period)
 
-    publish_period(spark, units.quarantined_rows(inputs.business_index),
-                   f"{register_root}/quarantine", period)
+    publish_period(spark, plan.quarantined, f"{register_root}/quarantine", period)
 
     missing_path = publish_period(spark, plan.missing_paye_refs,
                                   f"{register_root}/missing_paye_refs", period)
