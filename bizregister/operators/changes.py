@@ -111,28 +111,30 @@ def period_change_set(old: DataFrame, new: DataFrame, family: str = "d") -> Data
     ``delete_attribute`` for cells a kept record lost, ``delete_record``
     (once) for records that are gone.
 
-    Each side is read once: both are partitioned by key, joined on
-    (key, attribute), and a window over the key (one record, a few dozen
-    cells at most) tells whether the record survives; a single filter then
-    emits every kind of change.
+    Both sides are unioned and shuffled once on the record key; windows
+    within each record (a few dozen cells at most) then compare old and new
+    values of a cell and tell whether the record survives. There is no
+    join, and each side is read once.
     """
-    o = old.select(F.col("row_key").alias("key"), F.col("qualifier").alias("attribute"),
-                   F.col("value").alias("_old"), F.lit(True).alias("_in_old")
-                   ).repartition("key")
-    n = new.select("key", "attribute", F.col("value").alias("_new"),
-                   F.lit(True).alias("_in_new")).repartition("key")
-    both = o.join(n, ["key", "attribute"], "full_outer")
+    side = F.col("_is_new")
+    cells = (old.select(F.col("row_key").alias("key"), F.col("qualifier").alias("attribute"),
+                        "value", F.lit(False).alias("_is_new"))
+             .unionByName(new.select("key", "attribute", "value",
+                                     F.lit(True).alias("_is_new")))
+             .repartition("key"))
+    cell = Window.partitionBy("key", "attribute")
     record = Window.partitionBy("key")
-    in_old = F.coalesce(F.col("_in_old"), F.lit(False))
-    in_new = F.coalesce(F.col("_in_new"), F.lit(False))
-    record_kept = F.max(in_new.cast("int")).over(record) == 1
-    first_cell = F.row_number().over(record.orderBy("attribute")) == 1
-    op = (F.when(in_new & (~in_old | ~F.col("_old").eqNullSafe(F.col("_new"))), F.lit(PUT))
-           .when(in_old & ~in_new & record_kept, F.lit(DELETE_ATTRIBUTE))
-           .when(~record_kept & first_cell, F.lit(DELETE_RECORD)))
-    x = both.select("key", "attribute", "_new", op.alias("op")).where(F.col("op").isNotNull())
+    old_value = F.max(F.when(~side, F.col("value"))).over(cell)
+    in_old = F.max((~side).cast("int")).over(cell) == 1
+    in_new = F.max(side.cast("int")).over(cell) == 1
+    record_kept = F.max(side.cast("int")).over(record) == 1
+    first_cell = F.row_number().over(record.orderBy("attribute", "_is_new")) == 1
+    op = (F.when(side & (~in_old | ~old_value.eqNullSafe(F.col("value"))), F.lit(PUT))
+           .when(~side & ~in_new & record_kept, F.lit(DELETE_ATTRIBUTE))
+           .when(~side & ~record_kept & first_cell, F.lit(DELETE_RECORD)))
+    x = cells.select("key", "attribute", "value", op.alias("op")).where(F.col("op").isNotNull())
     return x.select(
         "key", F.lit(family).alias("family"),
         F.when(F.col("op") != DELETE_RECORD, F.col("attribute")).alias("attribute"),
-        F.when(F.col("op") == PUT, F.col("_new")).alias("value"),
+        F.when(F.col("op") == PUT, F.col("value")).alias("value"),
         "op")

@@ -131,3 +131,24 @@ def test_parquet_scans_prune_and_push(spark, small):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "StringStartsWith(row_key,LEU~)" in plan
     assert "EqualTo(period,201808)" in plan
+
+
+def _scans(plan: str, table: str) -> int:
+    return plan.count(f"{table}.parquet")
+
+
+def test_measures_read_each_input_once(spark, small):
+    """The measures read the shared units table, not the raw index again,
+    and the turnover steps read the VAT records once."""
+    plan = jobs.admin_measures(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert _scans(plan, "business_index") == 0
+    assert _scans(plan, "link_cells") == 0
+    assert _scans(plan, "vat_returns") == 1
+    assert _scans(plan, "paye_returns") == 1
+
+
+def test_change_set_reads_the_stored_register_once(spark, small):
+    plan = jobs.period_change_set(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan
+    assert plan.count("Exchange hashpartitioning(key") == 1
+    assert "SortMergeJoin" not in plan
