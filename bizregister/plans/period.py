@@ -77,14 +77,13 @@ class RegisterInputs:
         return self.cells("reporting_unit_cells")
 
 
-def materialise(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a Parquet table in the shared work folder and read it back.
+def materialise(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at a new ``path`` and read it back.
 
     Used for frames that several steps consume: each consumer then reads
     the table (with column pruning) instead of recomputing its lineage,
     and a lost executor never forces that recomputation either.
     """
-    path = run_folder(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -104,9 +103,26 @@ class PeriodPlan:
         self.period = period
         self.register_period = previous_period(period)
         self.share = share
+        self._written: list[str] = []
 
     def _shared(self, df: DataFrame, name: str) -> DataFrame:
-        return materialise(df, name) if self.share else df
+        if not self.share:
+            return df
+        path = run_folder(self.spark, name)
+        self._written.append(path)
+        return materialise(df, path)
+
+    def release(self) -> None:
+        """Remove the tables this plan materialised.
+
+        Only call this once nothing will read the plan's frames again.
+        """
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self._written:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+        self._written.clear()
 
     @cached_property
     def links(self) -> DataFrame:
@@ -219,7 +235,9 @@ def run_period(spark: SparkSession, inputs: RegisterInputs, period: str,
     enterprises; publish the export sorted by key and attribute as period
     ``period`` of ``register_root/enterprise_export``. Every published
     period is swapped in whole, and ids are derived from the inputs, so a
-    rerun after a stop at any point publishes the same rows.
+    rerun after a stop at any point publishes the same rows. The
+    intermediate tables the run materialised are removed once the export
+    is published.
     """
     if on_missing_paye not in ("fail", "continue"):
         raise ValueError("on_missing_paye must be 'fail' or 'continue'")
@@ -238,6 +256,7 @@ def run_period(spark: SparkSession, inputs: RegisterInputs, period: str,
 
     published = publish_period(spark, sorted_export(plan.export),
                                f"{register_root}/enterprise_export", period)
+    plan.release()
     return spark.read.parquet(published).select("key", "family", "attribute", "value")
 
 
