@@ -206,7 +206,7 @@ enterprise_export AS (
 
 
 def _with(*ctes: str, body: str) -> str:
-    return "WITH " + ",".join(c.strip("\n") for c in ctes) + "\n" + body
+    return "WITH " + ",\n".join(c.strip("\n") for c in ctes) + "\n" + body
 
 
 _UNIT_CHAIN = (_CLEAN_UNITS, _LINKS, _UNITS_WITH_ERN)
@@ -297,8 +297,7 @@ WORKING_PROPRIETORS = _with(_CLEAN_UNITS, body=(
     "SELECT ubrn, LegalStatus AS legal_status, CAST(CASE LegalStatus WHEN '2' THEN 1 "
     "WHEN '3' THEN 2 ELSE 0 END AS INTEGER) AS working_props FROM clean_units"))
 
-EXPLODE_REFERENCES = _with(_CLEAN_UNITS, body=r"""
-, paye AS (
+EXPLODE_REFERENCES = _with(_CLEAN_UNITS, r"""paye AS (
   SELECT ubrn, 'PAYE' AS kind, CAST(generate_subscripts(PayeRefs, 1) AS INTEGER) AS pos,
     unnest(PayeRefs) AS ref FROM clean_units),
 vat AS (
@@ -311,10 +310,9 @@ items AS (
 placeholders AS (
   SELECT u.ubrn, k.kind, NULL::INTEGER AS pos, NULL::VARCHAR AS ref
   FROM clean_units u CROSS JOIN (VALUES ('PAYE'), ('VAT')) k(kind)
-  WHERE NOT EXISTS (SELECT 1 FROM items i WHERE i.ubrn = u.ubrn AND i.kind = k.kind))
-SELECT ubrn, kind, pos, ref, CASE WHEN kind = 'VAT' THEN substr(ref, 1, 6) END AS vat_group
-FROM (SELECT * FROM items UNION ALL SELECT * FROM placeholders)""").replace(
-    "\n\n, paye AS", ", paye AS")
+  WHERE NOT EXISTS (SELECT 1 FROM items i WHERE i.ubrn = u.ubrn AND i.kind = k.kind))""",
+    body=r"""SELECT ubrn, kind, pos, ref, CASE WHEN kind = 'VAT' THEN substr(ref, 1, 6) END AS vat_group
+FROM (SELECT * FROM items UNION ALL SELECT * FROM placeholders)""")
 
 UNITS_FROM_LINKS = _with(_LINKS, body="SELECT ubrn, ern, crn, payerefs, vatrefs FROM unit_links")
 
@@ -512,12 +510,11 @@ ENTERPRISE_LINK_MARKERS = r"""
 SELECT DISTINCT row_key, 'l' AS family, 'ern' AS qualifier, 'ENT' AS value
 FROM enterprise_cells WHERE period = '201808'"""
 
-LEGAL_UNIT_LINKS = _with(*_UNIT_CHAIN, body=r"""
-, paye AS (SELECT DISTINCT ubrn, p FROM (SELECT ubrn, unnest(PayeRefs) AS p FROM units_with_ern)
+LEGAL_UNIT_LINKS = _with(*_UNIT_CHAIN, r"""paye AS (SELECT DISTINCT ubrn, p FROM (SELECT ubrn, unnest(PayeRefs) AS p FROM units_with_ern)
            WHERE p IS NOT NULL AND NOT regexp_matches(p, '^\s*$')),
 vat AS (SELECT DISTINCT ubrn, """ + _PAD.format(x="CAST(v AS VARCHAR)") + r""" AS v
-        FROM (SELECT ubrn, unnest(VatRefs) AS v FROM units_with_ern) WHERE v IS NOT NULL)
-SELECT row_key, 'l' AS family, qualifier, value FROM (
+        FROM (SELECT ubrn, unnest(VatRefs) AS v FROM units_with_ern) WHERE v IS NOT NULL)""",
+    body=r"""SELECT row_key, 'l' AS family, qualifier, value FROM (
   SELECT 'LEU~' || ubrn AS row_key, 'p_ENT' AS qualifier, ern AS value FROM units_with_ern
   UNION ALL SELECT 'ENT~' || ern, 'c_' || ubrn, 'LEU' FROM units_with_ern
   UNION ALL SELECT 'LEU~' || ubrn, 'c_' || CompanyNo, 'CH' FROM units_with_ern
@@ -527,10 +524,9 @@ SELECT row_key, 'l' AS family, qualifier, value FROM (
   UNION ALL SELECT 'LEU~' || ubrn, 'c_' || p, 'PAYE' FROM paye
   UNION ALL SELECT 'PAYE~' || p, 'p_LEU', ubrn FROM paye
   UNION ALL SELECT 'LEU~' || ubrn, 'c_' || v, 'VAT' FROM vat
-  UNION ALL SELECT 'VAT~' || v, 'p_LEU', ubrn FROM vat)""").replace("\n\n, paye AS", ", paye AS")
+  UNION ALL SELECT 'VAT~' || v, 'p_LEU', ubrn FROM vat)""")
 
-LINK_CONSISTENCY = _with(_current("link_cells", "cur"), body=r"""
-, expected AS (
+LINK_CONSISTENCY = _with(_current("link_cells", "cur"), r"""expected AS (
   SELECT row_key, qualifier, value,
     CASE
       WHEN starts_with(row_key, 'LEU~') AND qualifier = 'p_ENT' THEN 'ENT~' || value
@@ -557,39 +553,36 @@ LINK_CONSISTENCY = _with(_current("link_cells", "cur"), body=r"""
       WHEN regexp_matches(row_key, '^(CH|VAT|PAYE)~') AND qualifier = 'p_LEU'
         THEN split_part(row_key, '~', 1)
     END AS v
-  FROM cur)
-SELECT row_key, qualifier, value FROM expected e
+  FROM cur)""",
+    body=r"""SELECT row_key, qualifier, value FROM expected e
 WHERE rk IS NOT NULL AND NOT EXISTS (
   SELECT 1 FROM cur c WHERE c.row_key = e.rk AND c.qualifier = e.q AND c.value = e.v)
-""").replace("\n\n, expected AS", ", expected AS")
+""")
 
-HIERARCHY_COUNTS = _with(_LINKS, body=r"""
-, ents AS (SELECT DISTINCT reverse(row_key) AS ern FROM enterprise_cells WHERE period = '201808'),
+HIERARCHY_COUNTS = _with(_LINKS, r"""ents AS (SELECT DISTINCT reverse(row_key) AS ern FROM enterprise_cells WHERE period = '201808'),
 leu AS (SELECT ern, count(*) AS n FROM unit_links GROUP BY ern),
 lou AS (SELECT reverse(split_part(row_key, '~', 1)) AS ern, count(DISTINCT row_key) AS n
         FROM local_unit_cells WHERE period = '201808' GROUP BY 1),
 reu AS (SELECT reverse(split_part(row_key, '~', 1)) AS ern, count(DISTINCT row_key) AS n
-        FROM reporting_unit_cells WHERE period = '201808' GROUP BY 1)
-SELECT e.ern, CAST(coalesce(leu.n, 0) AS BIGINT) AS legal_units,
+        FROM reporting_unit_cells WHERE period = '201808' GROUP BY 1)""",
+    body=r"""SELECT e.ern, CAST(coalesce(leu.n, 0) AS BIGINT) AS legal_units,
   CAST(coalesce(lou.n, 0) AS BIGINT) AS local_units,
   CAST(coalesce(reu.n, 0) AS BIGINT) AS reporting_units
 FROM ents e LEFT JOIN leu ON leu.ern = e.ern LEFT JOIN lou ON lou.ern = e.ern
-LEFT JOIN reu ON reu.ern = e.ern""").replace("\n\n, ents AS", ", ents AS")
+LEFT JOIN reu ON reu.ern = e.ern""")
 
 
 # -- validation ------------------------------------------------------------
 
-ORPHAN_RETURNS = _with(_CLEAN_UNITS, body=r"""
-, listed_paye AS (SELECT DISTINCT unnest(PayeRefs) AS ref FROM clean_units),
+ORPHAN_RETURNS = _with(_CLEAN_UNITS, r"""listed_paye AS (SELECT DISTINCT unnest(PayeRefs) AS ref FROM clean_units),
 listed_vat AS (SELECT DISTINCT """ + _PAD.format(x="CAST(v AS VARCHAR)") + r""" AS ref
-  FROM (SELECT unnest(VatRefs) AS v FROM clean_units) WHERE v IS NOT NULL)
-SELECT 'PAYE' AS kind, payeref AS ref, CAST(count(*) AS BIGINT) AS rows FROM paye_returns
+  FROM (SELECT unnest(VatRefs) AS v FROM clean_units) WHERE v IS NOT NULL)""",
+    body=r"""SELECT 'PAYE' AS kind, payeref AS ref, CAST(count(*) AS BIGINT) AS rows FROM paye_returns
 WHERE payeref NOT IN (SELECT ref FROM listed_paye WHERE ref IS NOT NULL) GROUP BY payeref
 UNION ALL
 SELECT 'VAT', ref, CAST(count(*) AS BIGINT) FROM (
   SELECT """ + _PAD.format(x="vatref") + r""" AS ref FROM vat_returns)
-WHERE ref NOT IN (SELECT ref FROM listed_vat) GROUP BY ref""").replace(
-    "\n\n, listed_paye AS", ", listed_paye AS")
+WHERE ref NOT IN (SELECT ref FROM listed_vat) GROUP BY ref""")
 
 ENTERPRISE_PERIOD_CHANGE = (
     "WITH " + _current("enterprise_cells", "before_cur", "201807") + ", "
@@ -620,35 +613,32 @@ SELECT DISTINCT row_key AS key, 'd' AS family, 'delete_record' AS op
 FROM enterprise_cells WHERE period = '201808'
   AND reverse(row_key) NOT IN (SELECT ern FROM units_with_ern WHERE linked)""")
 
-RETRACT_LINKS = _with(_current("link_cells", "cur"), body=r"""
-, gone AS (
+RETRACT_LINKS = _with(_current("link_cells", "cur"), r"""gone AS (
   SELECT DISTINCT substr(row_key, 5) AS ubrn FROM cur WHERE starts_with(row_key, 'LEU~')
-  EXCEPT SELECT CAST(id AS VARCHAR) FROM business_index)
-SELECT DISTINCT * FROM (
+  EXCEPT SELECT CAST(id AS VARCHAR) FROM business_index)""",
+    body=r"""SELECT DISTINCT * FROM (
   SELECT row_key AS key, family, qualifier AS attribute, 'delete_attribute' AS op FROM cur
   WHERE starts_with(row_key, 'LEU~') AND qualifier <> 'p_ENT'
     AND substr(row_key, 5) IN (SELECT ubrn FROM gone)
   UNION ALL
   SELECT row_key, family, NULL, 'delete_record' FROM cur
   WHERE regexp_matches(row_key, '^(CH|VAT|PAYE)~') AND qualifier = 'p_LEU'
-    AND value IN (SELECT ubrn FROM gone))""").replace("\n\n, gone AS", ", gone AS")
+    AND value IN (SELECT ubrn FROM gone))""")
 
-APPLY_CHANGES = _with(_current("enterprise_cells", "cur"), body=r"""
-, ch AS (SELECT DISTINCT * FROM register_changes WHERE period = '201808'
+APPLY_CHANGES = _with(_current("enterprise_cells", "cur"), r"""ch AS (SELECT DISTINCT * FROM register_changes WHERE period = '201808'
             AND (op = 'delete_record' OR qualifier IS NOT NULL)),
 puts AS (SELECT row_key, family, qualifier, value FROM ch WHERE op = 'put'
          QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier
-                                    ORDER BY ts DESC, value DESC NULLS LAST) = 1)
-SELECT row_key, family, qualifier, value FROM cur c
+                                    ORDER BY ts DESC, value DESC NULLS LAST) = 1)""",
+    body=r"""SELECT row_key, family, qualifier, value FROM cur c
 WHERE row_key NOT IN (SELECT row_key FROM ch WHERE op = 'delete_record')
   AND NOT EXISTS (SELECT 1 FROM ch d WHERE d.op = 'delete_attribute' AND d.row_key = c.row_key
                   AND d.family = c.family AND d.qualifier = c.qualifier)
   AND NOT EXISTS (SELECT 1 FROM puts p WHERE p.row_key = c.row_key
                   AND p.family = c.family AND p.qualifier = c.qualifier)
-UNION ALL SELECT row_key, family, qualifier, value FROM puts""").replace("\n\n, ch AS", ", ch AS")
+UNION ALL SELECT row_key, family, qualifier, value FROM puts""")
 
-STREAM_REGISTER_CHANGES = _with(_current("enterprise_cells", "cur"), body=r"""
-, ch AS (SELECT DISTINCT * FROM register_changes WHERE period = '201808'
+STREAM_REGISTER_CHANGES = _with(_current("enterprise_cells", "cur"), r"""ch AS (SELECT DISTINCT * FROM register_changes WHERE period = '201808'
             AND (op = 'delete_record' OR qualifier IS NOT NULL)),
 versions AS (
   SELECT row_key, family, qualifier, value, ts FROM cur
@@ -658,16 +648,15 @@ survivors AS (
   WHERE NOT EXISTS (SELECT 1 FROM ch d WHERE d.op = 'delete_attribute' AND d.row_key = v.row_key
                     AND d.family = v.family AND d.qualifier = v.qualifier AND d.ts >= v.ts)
     AND NOT EXISTS (SELECT 1 FROM ch d WHERE d.op = 'delete_record' AND d.row_key = v.row_key
-                    AND d.ts >= v.ts))
-SELECT row_key, family, qualifier, value, ts FROM survivors
+                    AND d.ts >= v.ts))""",
+    body=r"""SELECT row_key, family, qualifier, value, ts FROM survivors
 QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier
-                           ORDER BY ts DESC, value DESC NULLS LAST) = 1""").replace("\n\n, ch AS", ", ch AS")
+                           ORDER BY ts DESC, value DESC NULLS LAST) = 1""")
 
-PERIOD_CHANGE_SET = _with(*_ENTERPRISE_CHAIN, body=r"""
-, old AS (SELECT row_key AS key, qualifier AS attribute, value FROM ent_current),
+PERIOD_CHANGE_SET = _with(*_ENTERPRISE_CHAIN, r"""old AS (SELECT row_key AS key, qualifier AS attribute, value FROM ent_current),
 new AS (SELECT key, attribute, value FROM enterprise_export),
-new_keys AS (SELECT DISTINCT key FROM new)
-SELECT n.key, 'd' AS family, n.attribute, n.value, 'put' AS op FROM new n
+new_keys AS (SELECT DISTINCT key FROM new)""",
+    body=r"""SELECT n.key, 'd' AS family, n.attribute, n.value, 'put' AS op FROM new n
 LEFT JOIN old o ON o.key = n.key AND o.attribute = n.attribute
 WHERE o.key IS NULL OR o.value IS DISTINCT FROM n.value
 UNION ALL
@@ -676,7 +665,7 @@ WHERE o.key IN (SELECT key FROM new_keys)
   AND NOT EXISTS (SELECT 1 FROM new n WHERE n.key = o.key AND n.attribute = o.attribute)
 UNION ALL
 SELECT DISTINCT o.key, 'd', NULL, NULL, 'delete_record' FROM old o
-WHERE o.key NOT IN (SELECT key FROM new_keys)""").replace("\n\n, old AS", ", old AS")
+WHERE o.key NOT IN (SELECT key FROM new_keys)""")
 
 BY_QUERY = {
     "read_paye": READ_PAYE,
