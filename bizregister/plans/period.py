@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bizregister import schemas
 from bizregister.operators import enterprises as ent
 from bizregister.operators.geography import prepare_lookups
 from bizregister.operators import payroll, turnover, units
@@ -257,7 +258,7 @@ def run_period(spark: SparkSession, inputs: RegisterInputs, period: str,
     published = publish_period(spark, sorted_export(plan.export),
                                f"{register_root}/enterprise_export", period)
     plan.release()
-    return spark.read.parquet(published).select("key", "family", "attribute", "value")
+    return spark.read.parquet(published).select(*schemas.EXPORT_COLUMNS)
 
 
 def index_ids(business_index: DataFrame) -> DataFrame:

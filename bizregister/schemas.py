@@ -72,14 +72,6 @@ CHANGES = T.StructType([
 # Long (cell) form used by exports and change sets.
 EXPORT_COLUMNS = ["key", "family", "attribute", "value"]
 
-# Units as the period job reads them from the business index.
-UNIT_COLUMNS = [
-    "ern", "ubrn", "name", "industry_code", "legal_status",
-    "address1", "address2", "address3", "address4", "address5",
-    "postcode", "trading_status", "turnover", "uprn", "crn",
-    "payerefs", "vatrefs",
-]
-
 MEASURES = [
     "paye_empees", "paye_jobs", "cntd_turnover", "app_turnover",
     "std_turnover", "grp_turnover", "ent_turnover",

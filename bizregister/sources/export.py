@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bizregister import schemas
 from bizregister.sources.cells import current_cells
 
 
@@ -36,7 +37,7 @@ def sorted_export(cells: DataFrame) -> DataFrame:
     files, read in name order, are sorted by key and then attribute.
     """
     return (cells.where(F.col("value").isNotNull())
-            .select("key", "family", "attribute", "value")
+            .select(*schemas.EXPORT_COLUMNS)
             .orderBy("key", "attribute"))
 
 
