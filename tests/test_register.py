@@ -152,3 +152,22 @@ def test_change_set_reads_the_stored_register_once(spark, small):
     assert "CartesianProduct" not in plan
     assert plan.count("Exchange hashpartitioning(key") == 1
     assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_collect_records_matches_a_brute_force_grouping(spark, data_root, dataset):
+    folder = f"{data_root}/{dataset}"
+    got = {r["row_key"]: dict(r["attrs"]) for r in jobs.collect_records(spark, folder).collect()}
+    current = jobs.scan_key_prefix(spark, folder, prefix="").collect()
+    want = {}
+    for r in current:
+        want.setdefault(r["row_key"], {})[r["qualifier"]] = r["value"]
+    assert got == want
+    assert sum(len(a) for a in got.values()) == len(current)
+
+
+def test_sequential_ids_number_every_unlinked_unit_once(spark, small):
+    numbered = jobs.assign_sequential_ids(spark, small).collect()
+    unlinked = jobs.link_units(spark, small).where(F.col("ern").isNull()).collect()
+    assert sorted(r["ubrn"] for r in numbered) == sorted(r["ubrn"] for r in unlinked)
+    assert sorted(r["seq"] for r in numbered) == list(range(1, len(unlinked) + 1))
