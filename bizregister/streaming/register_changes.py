@@ -84,7 +84,9 @@ def run_change_stream(spark: SparkSession, source_dir: str, period: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     events = reader.parquet(source_dir).where(F.col("period") == F.lit(period))
-    summaries = change_summaries(addressable(events).dropDuplicates())
+    # No dropDuplicates: repeated events cannot change a maximum, and
+    # deduplicating a stream without a watermark would keep every event in state.
+    summaries = change_summaries(addressable(events))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         folder = f"{state_dir}/summaries/batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
