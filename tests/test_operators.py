@@ -1,5 +1,7 @@
 """Rules of the individual operators, on small hand-built rows."""
 
+import os
+
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from bizregister import schemas
 from bizregister.operators import turnover, units
 from bizregister.operators.enterprises import assign_prn
 from bizregister.sources.export import previous_period
-from bizregister.sources.inputs import SchemaMismatch, read_paye
+from bizregister.sources.inputs import SchemaMismatch, read_paye, read_vat
 
 LINE = "ern string, ubrn string, vatref string, vat_group string, turnover bigint, " \
        "record_type int, paye_empees bigint, paye_jobs bigint"
@@ -133,3 +135,27 @@ def test_reader_rejects_wrong_types(spark, scratch_dir):
                           "dec_jobs int").write.parquet(path)
     with pytest.raises(SchemaMismatch):
         read_paye(spark, path)
+
+
+def test_csv_payroll_binds_by_header_and_rejects_reordered_columns(spark, scratch_dir):
+    def write(name, header):
+        folder = os.path.join(scratch_dir, name)
+        os.makedirs(folder)
+        with open(os.path.join(folder, "part.csv"), "w") as f:
+            f.write(header + "\n0123A,1,,0,4\n")
+        return folder
+
+    good = write("good", "payeref,mar_jobs,june_jobs,sept_jobs,dec_jobs")
+    bad = write("bad", "payeref,june_jobs,mar_jobs,sept_jobs,dec_jobs")
+    rows = read_paye(spark, good, fmt="csv").collect()
+    assert [tuple(r) for r in rows] == [("0123A", 1, None, 0, 4)]
+    with pytest.raises(Exception):
+        read_paye(spark, bad, fmt="csv").collect()
+
+
+def test_csv_vat_keeps_leading_zeros(spark, scratch_dir):
+    path = f"{scratch_dir}/vat.csv"
+    with open(path, "w") as f:
+        f.write("vatref,turnover,record_type\n12345000000,10,1\n")
+    row = read_vat(spark, path, fmt="csv").collect()[0]
+    assert (row["vatref"], row["vat_group"]) == ("012345000000", "012345")
