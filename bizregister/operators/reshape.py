@@ -152,8 +152,18 @@ def unpivot_enterprises(enterprises: DataFrame) -> DataFrame:
     return to_cells(enterprises, F.reverse("ern"), "d", ENTERPRISE_RULES)
 
 
-def unpivot_measures(measures: DataFrame) -> DataFrame:
-    return to_cells(measures, F.reverse("ern"), "d", MEASURE_RULES)
+def unpivot_measures(measures: DataFrame, employees_attribute: bool = False) -> DataFrame:
+    """Non-null measures as cells under the reversed ern.
+
+    With ``employees_attribute`` the payroll employees are written under
+    ``employees``, the attribute unit records carry, instead of
+    ``paye_empees``.
+    """
+    rules = MEASURE_RULES
+    if employees_attribute:
+        measures = measures.withColumnRenamed("paye_empees", "employees")
+        rules = [("employees" if c == "paye_empees" else c, r) for c, r in MEASURE_RULES]
+    return to_cells(measures, F.reverse("ern"), "d", rules)
 
 
 def unpivot_legal_units(units: DataFrame) -> DataFrame:

@@ -159,3 +159,19 @@ def test_csv_vat_keeps_leading_zeros(spark, scratch_dir):
         f.write("vatref,turnover,record_type\n12345000000,10,1\n")
     row = read_vat(spark, path, fmt="csv").collect()[0]
     assert (row["vatref"], row["vat_group"]) == ("012345000000", "012345")
+
+
+def test_measure_cells_can_name_employees_as_units_do(spark):
+    from bizregister.operators.reshape import unpivot_measures
+
+    m = spark.createDataFrame([("123", 7, None, 1, None, None, None, 1)],
+                              "ern string, paye_empees bigint, paye_jobs bigint, "
+                              "cntd_turnover bigint, app_turnover bigint, std_turnover bigint, "
+                              "grp_turnover bigint, ent_turnover bigint")
+    plain = {(r["key"], r["attribute"], r["value"]) for r in unpivot_measures(m).collect()}
+    named = {(r["key"], r["attribute"], r["value"])
+             for r in unpivot_measures(m, employees_attribute=True).collect()}
+    assert plain == {("321", "paye_empees", "7"), ("321", "cntd_turnover", "1"),
+                     ("321", "ent_turnover", "1")}
+    assert named == {("321", "employees", "7"), ("321", "cntd_turnover", "1"),
+                     ("321", "ent_turnover", "1")}
