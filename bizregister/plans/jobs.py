@@ -48,39 +48,48 @@ def _current(plan: PeriodPlan, table: str) -> DataFrame:
 # -- sources ---------------------------------------------------------------
 
 def read_paye(spark: SparkSession, folder: str) -> DataFrame:
+    """Payroll returns with their declared schema; empty quarters stay null."""
     return RegisterInputs(spark, folder).paye
 
 
 def read_vat(spark: SparkSession, folder: str) -> DataFrame:
+    """VAT records with references padded to 12 characters and their VAT group."""
     return RegisterInputs(spark, folder).vat
 
 
 def read_business_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The business index renamed into the unit layout, with default address line and postcode."""
     return input_source.read_business_index(RegisterInputs(spark, folder).business_index)
 
 
 def stringify_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every business-index column as text, lists as lists of text."""
     return input_source.stringify_table(RegisterInputs(spark, folder).business_index)
 
 
 def conform_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Units fitted to the unit schema: blanks to null, defaults, no empty list items."""
     return input_source.conform_table(read_business_index(spark, folder))
 
 
 def read_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Current enterprise cells of the register period: latest version of each cell."""
     return _current(_plan(spark, folder), "enterprise_cells")
 
 
 def scan_key_regex(spark: SparkSession, folder: str,
                    pattern: str = r"^(VAT|CH)~[0-9]+$") -> DataFrame:
+    """Current link cells whose key matches a regex (company and VAT records by default)."""
     return cell_source.scan_key_regex(_current(_plan(spark, folder), "link_cells"), pattern)
 
 
 def scan_key_prefix(spark: SparkSession, folder: str, prefix: str = "LEU~") -> DataFrame:
+    """Current link cells whose key starts with a prefix (legal-unit records by default)."""
     return cell_source.scan_key_prefix(_current(_plan(spark, folder), "link_cells"), prefix)
 
 
 def write_sorted_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the current enterprise cells as a globally sorted export and read it back."""
     current = _current(_plan(spark, folder), "enterprise_cells")
     cells = current.select(F.col("row_key").alias("key"), "family",
                            F.col("qualifier").alias("attribute"), "value")
@@ -89,6 +98,7 @@ def write_sorted_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_previous_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy last month's enterprise, link and local-unit cells to a new archive folder."""
     inputs = RegisterInputs(spark, folder)
     tables = {"enterprise": inputs.enterprise_cells, "links": inputs.link_cells,
               "local_unit": inputs.local_unit_cells}
@@ -99,6 +109,7 @@ def archive_previous_period(spark: SparkSession, folder: str) -> DataFrame:
 # -- units -----------------------------------------------------------------
 
 def quarantine_business_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids delivered with conflicting content; their rows go to the quarantine table."""
     bi = RegisterInputs(spark, folder).business_index
     target = fixed_folder(spark, f"register-{_dataset_tag(folder)}/quarantine")
     sink.publish_period(spark, units.quarantined_rows(bi), target, RUN_PERIOD)
@@ -106,73 +117,90 @@ def quarantine_business_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def explode_references(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per unit and listed PAYE or VAT reference, with the VAT group."""
     return units.explode_references(_plan(spark, folder).units)
 
 
 def working_proprietors(spark: SparkSession, folder: str) -> DataFrame:
+    """Working proprietors of each unit from its legal status."""
     return units.working_proprietors(_plan(spark, folder).units)
 
 
 def units_from_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Legal units decoded from last period's hierarchy links."""
     return _plan(spark, folder).links
 
 
 def link_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Each unit's enterprise from last period's links (null when unlinked)."""
     return units.link_units(_plan(spark, folder).units_with_ern)
 
 
 def assign_unit_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each unit's enterprise: the linked ern or a repeatable new id."""
     return units.assign_unit_ids(_plan(spark, folder).units_with_ern)
 
 
 def assign_sequential_ids(spark: SparkSession, folder: str, last: int = 0) -> DataFrame:
+    """Number the unlinked units after ``last`` in the 11-prefixed format."""
     unlinked = _plan(spark, folder).units_with_ern.where(~F.col("linked"))
     return units.assign_sequential_ids(unlinked, last)
 
 
 def missing_paye_refs(spark: SparkSession, folder: str) -> DataFrame:
+    """PAYE references that units list but payroll lacks."""
     return _plan(spark, folder).missing_paye_refs
 
 
 # -- measures --------------------------------------------------------------
 
 def paye_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Payroll employees and December jobs per enterprise."""
     return _plan(spark, folder).payroll
 
 
 def paye_employees(spark: SparkSession, folder: str) -> DataFrame:
+    """Payroll employees per enterprise."""
     return _plan(spark, folder).payroll.select("ern", "paye_empees")
 
 
 def paye_jobs(spark: SparkSession, folder: str, quarter: str = "dec_jobs") -> DataFrame:
+    """Jobs in one quarter per enterprise."""
     return payroll.paye_jobs(_plan(spark, folder).matched_paye, quarter)
 
 
 def vat_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Units' VAT references matched to VAT records and their enterprise's employees."""
     return _plan(spark, folder, share=True).lines.drop("paye_jobs")
 
 
 def vat_group_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per VAT group: distinct enterprises with lines and their total employees."""
     return turnover.vat_group_stats(turnover.group_members(_plan(spark, folder, share=True).lines))
 
 
 def group_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Representative turnover of the shared VAT groups of each enterprise."""
     return turnover.group_turnover(_plan(spark, folder, share=True).turnover_parts)
 
 
 def contained_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Representative turnover in VAT groups held by one enterprise."""
     return turnover.contained_turnover(_plan(spark, folder, share=True).turnover_parts)
 
 
 def standard_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Own (type 0 and 2) turnover in VAT groups held by one enterprise."""
     return turnover.standard_turnover(_plan(spark, folder, share=True).turnover_parts)
 
 
 def apportioned_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Each enterprise's headcount share of its shared groups' turnover."""
     return turnover.apportioned_turnover(_plan(spark, folder, share=True).turnover_parts)
 
 
 def enterprise_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """All turnover components and the total per enterprise with VAT lines."""
     return turnover.enterprise_turnover(_plan(spark, folder, share=True).turnover_parts)
 
 
@@ -187,18 +215,21 @@ def admin_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unpivot_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Each enterprise's non-null measures as cells."""
     return reshape.unpivot_measures(_plan(spark, folder, share=True).measures)
 
 
 # -- regions ---------------------------------------------------------------
 
 def assign_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Each unit's region from its postcode: full match, outward code, else empty."""
     plan = _plan(spark, folder)
     units_pc = plan.units.select("ubrn", F.col("PostCode").alias("postcode"))
     return geography.assign_region(units_pc, *plan.regions)
 
 
 def region_lookup_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup codes listed with several regions, and the one used."""
     inputs = RegisterInputs(spark, folder)
     lookups = (inputs.full_regions.select(F.lit("full").alias("lookup"), "*")
                .unionByName(inputs.outward_regions.select(
@@ -209,44 +240,54 @@ def region_lookup_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 # -- enterprises -----------------------------------------------------------
 
 def pivot_enterprises(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored enterprise records of the register period (14 columns)."""
     return _plan(spark, folder).stored_enterprises
 
 
 def employment(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored enterprises' employment: payroll employees plus working proprietors."""
     plan = _plan(spark, folder)
     return enterprises.stored_employment(plan.inputs.enterprise_cells, plan.register_period)
 
 
 def refresh_enterprises(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored enterprises with this period's measures, region and employment."""
     return _plan(spark, folder, share=True).refreshed
 
 
 def detect_births(spark: SparkSession, folder: str) -> DataFrame:
+    """Units whose enterprise has no stored record, with that enterprise's measures."""
     return _plan(spark, folder, share=True).births
 
 
 def assign_prn(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeatable sampling fraction for each birth unit."""
     return enterprises.assign_prn(_plan(spark, folder, share=True).births)
 
 
 def new_enterprises(spark: SparkSession, folder: str) -> DataFrame:
+    """One new enterprise per birth ern, from its lowest-numbered unit."""
     return _plan(spark, folder, share=True).born
 
 
 def all_enterprises(spark: SparkSession, folder: str) -> DataFrame:
+    """Refreshed and newly born enterprises of the period (23 columns)."""
     return _plan(spark, folder, share=True).enterprises
 
 
 def new_legal_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Legal-unit records for the birth units (21 columns)."""
     plan = _plan(spark, folder, share=True)
     return enterprises.new_legal_units(plan.units_with_ern, plan.births)
 
 
 def unpivot_enterprises(spark: SparkSession, folder: str) -> DataFrame:
+    """The period's enterprises as export cells under the reversed ern."""
     return _plan(spark, folder, share=True).export
 
 
 def unpivot_legal_units(spark: SparkSession, folder: str) -> DataFrame:
+    """New legal units as cells keyed by reversed ern and ubrn."""
     return reshape.unpivot_legal_units(new_legal_units(spark, folder))
 
 
@@ -265,6 +306,7 @@ def run_period(spark: SparkSession, folder: str) -> DataFrame:
 # -- stored units and links ------------------------------------------------
 
 def unpivot_local_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored local units written as cells with required and default attributes."""
     plan = _plan(spark, folder)
     wide = reshape.read_wide_units(plan.inputs.local_unit_cells, plan.register_period,
                                    schemas.LOCAL_UNIT_COLUMNS)
@@ -272,6 +314,7 @@ def unpivot_local_units(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unpivot_reporting_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored reporting units written as cells with required and default attributes."""
     plan = _plan(spark, folder)
     wide = reshape.read_wide_units(plan.inputs.reporting_unit_cells, plan.register_period,
                                    schemas.REPORTING_UNIT_COLUMNS)
@@ -279,40 +322,48 @@ def unpivot_reporting_units(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pivot_reporting_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored reporting-unit cells as 19-column records."""
     plan = _plan(spark, folder)
     return reshape.pivot_reporting_units(plan.inputs.reporting_unit_cells,
                                          plan.register_period)
 
 
 def collect_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Current link records as one attribute map per key."""
     return reshape.collect_records(_current(_plan(spark, folder), "link_cells"))
 
 
 def legal_unit_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-way links of this period's legal units to enterprise, company and tax references."""
     return links.legal_unit_links(_plan(spark, folder).units_with_ern)
 
 
 def local_unit_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links of stored local units to their enterprise and reporting unit, both ways."""
     plan = _plan(spark, folder)
     return links.local_unit_links(plan.inputs.local_unit_cells, plan.register_period)
 
 
 def reporting_unit_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links of stored reporting units to their enterprise, both ways."""
     plan = _plan(spark, folder)
     return links.reporting_unit_links(plan.inputs.reporting_unit_cells,
                                       plan.register_period)
 
 
 def enterprise_link_markers(spark: SparkSession, folder: str) -> DataFrame:
+    """One marker link per stored enterprise, keyed by the reversed ern."""
     plan = _plan(spark, folder)
     return links.enterprise_link_markers(plan.inputs.enterprise_cells, plan.register_period)
 
 
 def link_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored links whose reverse link is missing."""
     return links.link_consistency(_current(_plan(spark, folder), "link_cells"))
 
 
 def hierarchy_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Legal, local and reporting units below each stored enterprise."""
     plan = _plan(spark, folder)
     i = plan.inputs
     return links.hierarchy_counts(i.enterprise_cells, i.link_cells, i.local_unit_cells,
@@ -322,11 +373,13 @@ def hierarchy_counts(spark: SparkSession, folder: str) -> DataFrame:
 # -- validation ------------------------------------------------------------
 
 def orphan_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Payroll and VAT references in the returns that no unit lists."""
     plan = _plan(spark, folder)
     return validation.orphan_returns(plan.units, plan.inputs.paye, plan.inputs.vat)
 
 
 def enterprise_period_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored employees and turnover of each enterprise in two consecutive periods."""
     plan = _plan(spark, folder)
     after = plan.register_period
     return validation.enterprise_period_change(plan.inputs.enterprise_cells,
@@ -336,10 +389,12 @@ def enterprise_period_change(spark: SparkSession, folder: str) -> DataFrame:
 # -- change sets -----------------------------------------------------------
 
 def retract_attributes_except(spark: SparkSession, folder: str) -> DataFrame:
+    """Change set deleting stored enterprise attributes outside the keep-list."""
     return changes.retract_attributes_except(_current(_plan(spark, folder), "enterprise_cells"))
 
 
 def retract_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Change set deleting enterprise records no unit links to any more."""
     plan = _plan(spark, folder)
     keys = cell_source.record_keys(plan.inputs.enterprise_cells, plan.register_period)
     linked = units.link_units(plan.units_with_ern).where(F.col("ern").isNotNull())
@@ -347,6 +402,7 @@ def retract_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retract_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Change set retracting the links of legal units that left the index."""
     plan = _plan(spark, folder)
     return changes.retract_links(_current(plan, "link_cells"),
                                  index_ids(plan.inputs.business_index))
@@ -360,17 +416,20 @@ def _register_changes(spark: SparkSession, folder: str, period: str) -> DataFram
 
 
 def apply_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The register period after applying the change feed as one batch."""
     plan = _plan(spark, folder)
     batch = _register_changes(spark, folder, plan.register_period)
     return changes.apply_changes(_current(plan, "enterprise_cells"), batch)
 
 
 def period_change_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Change set turning the stored enterprises into this period's export."""
     plan = _plan(spark, folder, share=True)
     return changes.period_change_set(_current(plan, "enterprise_cells"), plan.export)
 
 
 def stream_register_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The register period after applying the change feed as a stream."""
     plan = _plan(spark, folder)
     state = fixed_folder(
         spark, f"register-{_dataset_tag(folder)}/change-stream/{plan.register_period}")
