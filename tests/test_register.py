@@ -171,3 +171,13 @@ def test_sequential_ids_number_every_unlinked_unit_once(spark, small):
     unlinked = jobs.link_units(spark, small).where(F.col("ern").isNull()).collect()
     assert sorted(r["ubrn"] for r in numbered) == sorted(r["ubrn"] for r in unlinked)
     assert sorted(r["seq"] for r in numbered) == list(range(1, len(unlinked) + 1))
+
+
+def test_command_line_runs_the_period(spark, small, scratch_dir, capsys):
+    from bizregister.__main__ import main
+
+    out = f"{scratch_dir}/register"
+    assert main(["run-period", "--inputs", small, "--period", "201809", "--output", out,
+                 "--continue-on-missing-paye"]) == 0
+    published = spark.read.parquet(f"{out}/enterprise_export/period=201809")
+    assert f"published {published.count()} enterprise cells" in capsys.readouterr().out
