@@ -31,9 +31,10 @@ log = logging.getLogger(__name__)
 RUN_PERIOD = "201809"
 
 
-def _plan(spark: SparkSession, folder: str, share: bool = False) -> PeriodPlan:
+def _plan(spark: SparkSession, folder: str, share: bool = False,
+          period: str = RUN_PERIOD) -> PeriodPlan:
     """The period plan; ``share`` materialises frames that several steps read."""
-    return PeriodPlan(RegisterInputs(spark, folder), RUN_PERIOD, share=share)
+    return PeriodPlan(RegisterInputs(spark, folder), period, share=share)
 
 
 def _dataset_tag(folder: str) -> str:
@@ -58,7 +59,7 @@ def read_vat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_business_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The business index renamed into the unit layout, with default address line and postcode."""
+    """The business index in the unit layout, with default address line and postcode."""
     return input_source.read_business_index(RegisterInputs(spark, folder).business_index)
 
 
@@ -72,141 +73,155 @@ def conform_table(spark: SparkSession, folder: str) -> DataFrame:
     return input_source.conform_table(read_business_index(spark, folder))
 
 
-def read_period(spark: SparkSession, folder: str) -> DataFrame:
+def read_period(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Current enterprise cells of the register period: latest version of each cell."""
-    return _current(_plan(spark, folder), "enterprise_cells")
+    return _current(_plan(spark, folder, period=period), "enterprise_cells")
 
 
 def scan_key_regex(spark: SparkSession, folder: str,
-                   pattern: str = r"^(VAT|CH)~[0-9]+$") -> DataFrame:
+                   pattern: str = r"^(VAT|CH)~[0-9]+$",
+                   period: str = RUN_PERIOD) -> DataFrame:
     """Current link cells whose key matches a regex (company and VAT records by default)."""
-    return cell_source.scan_key_regex(_current(_plan(spark, folder), "link_cells"), pattern)
+    current = _current(_plan(spark, folder, period=period), "link_cells")
+    return cell_source.scan_key_regex(current, pattern)
 
 
-def scan_key_prefix(spark: SparkSession, folder: str, prefix: str = "LEU~") -> DataFrame:
+def scan_key_prefix(spark: SparkSession, folder: str, prefix: str = "LEU~",
+                    period: str = RUN_PERIOD) -> DataFrame:
     """Current link cells whose key starts with a prefix (legal-unit records by default)."""
-    return cell_source.scan_key_prefix(_current(_plan(spark, folder), "link_cells"), prefix)
+    current = _current(_plan(spark, folder, period=period), "link_cells")
+    return cell_source.scan_key_prefix(current, prefix)
 
 
-def write_sorted_export(spark: SparkSession, folder: str) -> DataFrame:
+def write_sorted_export(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Write the current enterprise cells as a globally sorted export and read it back."""
-    current = _current(_plan(spark, folder), "enterprise_cells")
+    current = _current(_plan(spark, folder, period=period), "enterprise_cells")
     cells = current.select(F.col("row_key").alias("key"), "family",
                            F.col("qualifier").alias("attribute"), "value")
     path = sink.write_sorted_export(cells, run_folder(spark, "sorted-export"))
     return spark.read.parquet(path)
 
 
-def archive_previous_period(spark: SparkSession, folder: str) -> DataFrame:
+def archive_previous_period(spark: SparkSession, folder: str,
+                            period: str = RUN_PERIOD) -> DataFrame:
     """Copy last month's enterprise, link and local-unit cells to a new archive folder."""
     inputs = RegisterInputs(spark, folder)
     tables = {"enterprise": inputs.enterprise_cells, "links": inputs.link_cells,
               "local_unit": inputs.local_unit_cells}
-    return sink.archive_previous_period(spark, tables, RUN_PERIOD,
+    return sink.archive_previous_period(spark, tables, period,
                                         run_folder(spark, "archive"))
 
 
 # -- units -----------------------------------------------------------------
 
-def quarantine_business_index(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_business_index(spark: SparkSession, folder: str,
+                              period: str = RUN_PERIOD) -> DataFrame:
     """Ids delivered with conflicting content; their rows go to the quarantine table."""
     bi = RegisterInputs(spark, folder).business_index
     target = fixed_folder(spark, f"register-{_dataset_tag(folder)}/quarantine")
-    sink.publish_period(spark, units.quarantined_rows(bi), target, RUN_PERIOD)
+    sink.publish_period(spark, units.quarantined_rows(bi), target, period)
     return units.quarantine_summary(bi)
 
 
-def explode_references(spark: SparkSession, folder: str) -> DataFrame:
+def explode_references(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """One row per unit and listed PAYE or VAT reference, with the VAT group."""
-    return units.explode_references(_plan(spark, folder).units)
+    return units.explode_references(_plan(spark, folder, period=period).units)
 
 
-def working_proprietors(spark: SparkSession, folder: str) -> DataFrame:
+def working_proprietors(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Working proprietors of each unit from its legal status."""
-    return units.working_proprietors(_plan(spark, folder).units)
+    return units.working_proprietors(_plan(spark, folder, period=period).units)
 
 
-def units_from_links(spark: SparkSession, folder: str) -> DataFrame:
+def units_from_links(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Legal units decoded from last period's hierarchy links."""
-    return _plan(spark, folder).links
+    return _plan(spark, folder, period=period).links
 
 
-def link_units(spark: SparkSession, folder: str) -> DataFrame:
+def link_units(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Each unit's enterprise from last period's links (null when unlinked)."""
-    return units.link_units(_plan(spark, folder).units_with_ern)
+    return units.link_units(_plan(spark, folder, period=period).units_with_ern)
 
 
-def assign_unit_ids(spark: SparkSession, folder: str) -> DataFrame:
+def assign_unit_ids(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Each unit's enterprise: the linked ern or a repeatable new id."""
-    return units.assign_unit_ids(_plan(spark, folder).units_with_ern)
+    return units.assign_unit_ids(_plan(spark, folder, period=period).units_with_ern)
 
 
-def assign_sequential_ids(spark: SparkSession, folder: str, last: int = 0) -> DataFrame:
+def assign_sequential_ids(spark: SparkSession, folder: str, last: int = 0,
+                          period: str = RUN_PERIOD) -> DataFrame:
     """Number the unlinked units after ``last`` in the 11-prefixed format."""
-    unlinked = _plan(spark, folder).units_with_ern.where(~F.col("linked"))
+    unlinked = _plan(spark, folder, period=period).units_with_ern.where(~F.col("linked"))
     return units.assign_sequential_ids(unlinked, last)
 
 
-def missing_paye_refs(spark: SparkSession, folder: str) -> DataFrame:
+def missing_paye_refs(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """PAYE references that units list but payroll lacks."""
-    return _plan(spark, folder).missing_paye_refs
+    return _plan(spark, folder, period=period).missing_paye_refs
 
 
 # -- measures --------------------------------------------------------------
 
-def paye_summary(spark: SparkSession, folder: str) -> DataFrame:
+def paye_summary(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Payroll employees and December jobs per enterprise."""
-    return _plan(spark, folder).payroll
+    return _plan(spark, folder, period=period).payroll
 
 
-def paye_employees(spark: SparkSession, folder: str) -> DataFrame:
+def paye_employees(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Payroll employees per enterprise."""
-    return _plan(spark, folder).payroll.select("ern", "paye_empees")
+    return _plan(spark, folder, period=period).payroll.select("ern", "paye_empees")
 
 
-def paye_jobs(spark: SparkSession, folder: str, quarter: str = "dec_jobs") -> DataFrame:
+def paye_jobs(spark: SparkSession, folder: str, quarter: str = "dec_jobs",
+              period: str = RUN_PERIOD) -> DataFrame:
     """Jobs in one quarter per enterprise."""
-    return payroll.paye_jobs(_plan(spark, folder).matched_paye, quarter)
+    return payroll.paye_jobs(_plan(spark, folder, period=period).matched_paye, quarter)
 
 
-def vat_lines(spark: SparkSession, folder: str) -> DataFrame:
+def vat_lines(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Units' VAT references matched to VAT records and their enterprise's employees."""
-    return _plan(spark, folder, share=True).lines.drop("paye_jobs")
+    return _plan(spark, folder, share=True, period=period).lines.drop("paye_jobs")
 
 
-def vat_group_stats(spark: SparkSession, folder: str) -> DataFrame:
+def vat_group_stats(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Per VAT group: distinct enterprises with lines and their total employees."""
-    return turnover.vat_group_stats(turnover.group_members(_plan(spark, folder, share=True).lines))
+    plan = _plan(spark, folder, share=True, period=period)
+    return turnover.vat_group_stats(turnover.group_members(plan.lines))
 
 
-def group_turnover(spark: SparkSession, folder: str) -> DataFrame:
+def group_turnover(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Representative turnover of the shared VAT groups of each enterprise."""
-    return turnover.group_turnover(_plan(spark, folder, share=True).turnover_parts)
+    plan = _plan(spark, folder, share=True, period=period)
+    return turnover.group_turnover(plan.turnover_parts)
 
 
-def contained_turnover(spark: SparkSession, folder: str) -> DataFrame:
+def contained_turnover(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Representative turnover in VAT groups held by one enterprise."""
-    return turnover.contained_turnover(_plan(spark, folder, share=True).turnover_parts)
+    plan = _plan(spark, folder, share=True, period=period)
+    return turnover.contained_turnover(plan.turnover_parts)
 
 
-def standard_turnover(spark: SparkSession, folder: str) -> DataFrame:
+def standard_turnover(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Own (type 0 and 2) turnover in VAT groups held by one enterprise."""
-    return turnover.standard_turnover(_plan(spark, folder, share=True).turnover_parts)
+    plan = _plan(spark, folder, share=True, period=period)
+    return turnover.standard_turnover(plan.turnover_parts)
 
 
-def apportioned_turnover(spark: SparkSession, folder: str) -> DataFrame:
+def apportioned_turnover(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Each enterprise's headcount share of its shared groups' turnover."""
-    return turnover.apportioned_turnover(_plan(spark, folder, share=True).turnover_parts)
+    plan = _plan(spark, folder, share=True, period=period)
+    return turnover.apportioned_turnover(plan.turnover_parts)
 
 
-def enterprise_turnover(spark: SparkSession, folder: str) -> DataFrame:
+def enterprise_turnover(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """All turnover components and the total per enterprise with VAT lines."""
-    return turnover.enterprise_turnover(_plan(spark, folder, share=True).turnover_parts)
+    plan = _plan(spark, folder, share=True, period=period)
+    return turnover.enterprise_turnover(plan.turnover_parts)
 
 
-def admin_measures(spark: SparkSession, folder: str) -> DataFrame:
+def admin_measures(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """The seven measures; unknown PAYE references are logged, not fatal."""
-    plan = _plan(spark, folder, share=True)
+    plan = _plan(spark, folder, share=True, period=period)
     missing = plan.missing_paye_refs.count()
     if missing:
         log.warning(
@@ -214,16 +229,16 @@ def admin_measures(spark: SparkSession, folder: str) -> DataFrame:
     return plan.measures
 
 
-def unpivot_measures(spark: SparkSession, folder: str) -> DataFrame:
+def unpivot_measures(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Each enterprise's non-null measures as cells."""
-    return reshape.unpivot_measures(_plan(spark, folder, share=True).measures)
+    return reshape.unpivot_measures(_plan(spark, folder, share=True, period=period).measures)
 
 
 # -- regions ---------------------------------------------------------------
 
-def assign_region(spark: SparkSession, folder: str) -> DataFrame:
+def assign_region(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Each unit's region from its postcode: full match, outward code, else empty."""
-    plan = _plan(spark, folder)
+    plan = _plan(spark, folder, period=period)
     units_pc = plan.units.select("ubrn", F.col("PostCode").alias("postcode"))
     return geography.assign_region(units_pc, *plan.regions)
 
@@ -239,132 +254,134 @@ def region_lookup_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- enterprises -----------------------------------------------------------
 
-def pivot_enterprises(spark: SparkSession, folder: str) -> DataFrame:
+def pivot_enterprises(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Stored enterprise records of the register period (14 columns)."""
-    return _plan(spark, folder).stored_enterprises
+    return _plan(spark, folder, period=period).stored_enterprises
 
 
-def employment(spark: SparkSession, folder: str) -> DataFrame:
+def employment(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Stored enterprises' employment: payroll employees plus working proprietors."""
-    plan = _plan(spark, folder)
+    plan = _plan(spark, folder, period=period)
     return enterprises.stored_employment(plan.inputs.enterprise_cells, plan.register_period)
 
 
-def refresh_enterprises(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_enterprises(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Stored enterprises with this period's measures, region and employment."""
-    return _plan(spark, folder, share=True).refreshed
+    return _plan(spark, folder, share=True, period=period).refreshed
 
 
-def detect_births(spark: SparkSession, folder: str) -> DataFrame:
+def detect_births(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Units whose enterprise has no stored record, with that enterprise's measures."""
-    return _plan(spark, folder, share=True).births
+    return _plan(spark, folder, share=True, period=period).births
 
 
-def assign_prn(spark: SparkSession, folder: str) -> DataFrame:
+def assign_prn(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Repeatable sampling fraction for each birth unit."""
-    return enterprises.assign_prn(_plan(spark, folder, share=True).births)
+    return enterprises.assign_prn(_plan(spark, folder, share=True, period=period).births)
 
 
-def new_enterprises(spark: SparkSession, folder: str) -> DataFrame:
+def new_enterprises(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """One new enterprise per birth ern, from its lowest-numbered unit."""
-    return _plan(spark, folder, share=True).born
+    return _plan(spark, folder, share=True, period=period).born
 
 
-def all_enterprises(spark: SparkSession, folder: str) -> DataFrame:
+def all_enterprises(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Refreshed and newly born enterprises of the period (23 columns)."""
-    return _plan(spark, folder, share=True).enterprises
+    return _plan(spark, folder, share=True, period=period).enterprises
 
 
-def new_legal_units(spark: SparkSession, folder: str) -> DataFrame:
+def new_legal_units(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Legal-unit records for the birth units (21 columns)."""
-    plan = _plan(spark, folder, share=True)
+    plan = _plan(spark, folder, share=True, period=period)
     return enterprises.new_legal_units(plan.units_with_ern, plan.births)
 
 
-def unpivot_enterprises(spark: SparkSession, folder: str) -> DataFrame:
+def unpivot_enterprises(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """The period's enterprises as export cells under the reversed ern."""
-    return _plan(spark, folder, share=True).export
+    return _plan(spark, folder, share=True, period=period).export
 
 
-def unpivot_legal_units(spark: SparkSession, folder: str) -> DataFrame:
+def unpivot_legal_units(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """New legal units as cells keyed by reversed ern and ubrn."""
-    return reshape.unpivot_legal_units(new_legal_units(spark, folder))
+    return reshape.unpivot_legal_units(new_legal_units(spark, folder, period))
 
 
-def pivot_legal_units(spark: SparkSession, folder: str) -> DataFrame:
+def pivot_legal_units(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Round trip: legal units written as cells, read back into records."""
-    return reshape.pivot_legal_units(unpivot_legal_units(spark, folder))
+    return reshape.pivot_legal_units(unpivot_legal_units(spark, folder, period))
 
 
-def run_period(spark: SparkSession, folder: str) -> DataFrame:
+def run_period(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """The whole period job; unknown PAYE references are reported, not fatal."""
     root = fixed_folder(spark, f"register-{_dataset_tag(folder)}")
-    return run_period_plan(spark, RegisterInputs(spark, folder), RUN_PERIOD, root,
+    return run_period_plan(spark, RegisterInputs(spark, folder), period, root,
                            on_missing_paye="continue")
 
 
 # -- stored units and links ------------------------------------------------
 
-def unpivot_local_units(spark: SparkSession, folder: str) -> DataFrame:
+def unpivot_local_units(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Stored local units written as cells with required and default attributes."""
-    plan = _plan(spark, folder)
+    plan = _plan(spark, folder, period=period)
     wide = reshape.read_wide_units(plan.inputs.local_unit_cells, plan.register_period,
                                    schemas.LOCAL_UNIT_COLUMNS)
     return reshape.unpivot_local_units(wide)
 
 
-def unpivot_reporting_units(spark: SparkSession, folder: str) -> DataFrame:
+def unpivot_reporting_units(spark: SparkSession, folder: str,
+                            period: str = RUN_PERIOD) -> DataFrame:
     """Stored reporting units written as cells with required and default attributes."""
-    plan = _plan(spark, folder)
+    plan = _plan(spark, folder, period=period)
     wide = reshape.read_wide_units(plan.inputs.reporting_unit_cells, plan.register_period,
                                    schemas.REPORTING_UNIT_COLUMNS)
     return reshape.unpivot_reporting_units(wide)
 
 
-def pivot_reporting_units(spark: SparkSession, folder: str) -> DataFrame:
+def pivot_reporting_units(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Stored reporting-unit cells as 19-column records."""
-    plan = _plan(spark, folder)
+    plan = _plan(spark, folder, period=period)
     return reshape.pivot_reporting_units(plan.inputs.reporting_unit_cells,
                                          plan.register_period)
 
 
-def collect_records(spark: SparkSession, folder: str) -> DataFrame:
+def collect_records(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Current link records as one attribute map per key."""
-    return reshape.collect_records(_current(_plan(spark, folder), "link_cells"))
+    return reshape.collect_records(_current(_plan(spark, folder, period=period), "link_cells"))
 
 
-def legal_unit_links(spark: SparkSession, folder: str) -> DataFrame:
+def legal_unit_links(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Two-way links of this period's legal units to enterprise, company and tax references."""
-    return links.legal_unit_links(_plan(spark, folder).units_with_ern)
+    return links.legal_unit_links(_plan(spark, folder, period=period).units_with_ern)
 
 
-def local_unit_links(spark: SparkSession, folder: str) -> DataFrame:
+def local_unit_links(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Links of stored local units to their enterprise and reporting unit, both ways."""
-    plan = _plan(spark, folder)
+    plan = _plan(spark, folder, period=period)
     return links.local_unit_links(plan.inputs.local_unit_cells, plan.register_period)
 
 
-def reporting_unit_links(spark: SparkSession, folder: str) -> DataFrame:
+def reporting_unit_links(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Links of stored reporting units to their enterprise, both ways."""
-    plan = _plan(spark, folder)
+    plan = _plan(spark, folder, period=period)
     return links.reporting_unit_links(plan.inputs.reporting_unit_cells,
                                       plan.register_period)
 
 
-def enterprise_link_markers(spark: SparkSession, folder: str) -> DataFrame:
+def enterprise_link_markers(spark: SparkSession, folder: str,
+                            period: str = RUN_PERIOD) -> DataFrame:
     """One marker link per stored enterprise, keyed by the reversed ern."""
-    plan = _plan(spark, folder)
+    plan = _plan(spark, folder, period=period)
     return links.enterprise_link_markers(plan.inputs.enterprise_cells, plan.register_period)
 
 
-def link_consistency(spark: SparkSession, folder: str) -> DataFrame:
+def link_consistency(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Stored links whose reverse link is missing."""
-    return links.link_consistency(_current(_plan(spark, folder), "link_cells"))
+    return links.link_consistency(_current(_plan(spark, folder, period=period), "link_cells"))
 
 
-def hierarchy_counts(spark: SparkSession, folder: str) -> DataFrame:
+def hierarchy_counts(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Legal, local and reporting units below each stored enterprise."""
-    plan = _plan(spark, folder)
+    plan = _plan(spark, folder, period=period)
     i = plan.inputs
     return links.hierarchy_counts(i.enterprise_cells, i.link_cells, i.local_unit_cells,
                                   i.reporting_unit_cells, plan.register_period)
@@ -372,15 +389,16 @@ def hierarchy_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- validation ------------------------------------------------------------
 
-def orphan_returns(spark: SparkSession, folder: str) -> DataFrame:
+def orphan_returns(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Payroll and VAT references in the returns that no unit lists."""
-    plan = _plan(spark, folder)
+    plan = _plan(spark, folder, period=period)
     return validation.orphan_returns(plan.units, plan.inputs.paye, plan.inputs.vat)
 
 
-def enterprise_period_change(spark: SparkSession, folder: str) -> DataFrame:
+def enterprise_period_change(spark: SparkSession, folder: str,
+                             period: str = RUN_PERIOD) -> DataFrame:
     """Stored employees and turnover of each enterprise in two consecutive periods."""
-    plan = _plan(spark, folder)
+    plan = _plan(spark, folder, period=period)
     after = plan.register_period
     return validation.enterprise_period_change(plan.inputs.enterprise_cells,
                                                sink.previous_period(after), after)
@@ -388,22 +406,24 @@ def enterprise_period_change(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- change sets -----------------------------------------------------------
 
-def retract_attributes_except(spark: SparkSession, folder: str) -> DataFrame:
+def retract_attributes_except(spark: SparkSession, folder: str,
+                              period: str = RUN_PERIOD) -> DataFrame:
     """Change set deleting stored enterprise attributes outside the keep-list."""
-    return changes.retract_attributes_except(_current(_plan(spark, folder), "enterprise_cells"))
+    current = _current(_plan(spark, folder, period=period), "enterprise_cells")
+    return changes.retract_attributes_except(current)
 
 
-def retract_records(spark: SparkSession, folder: str) -> DataFrame:
+def retract_records(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Change set deleting enterprise records no unit links to any more."""
-    plan = _plan(spark, folder)
+    plan = _plan(spark, folder, period=period)
     keys = cell_source.record_keys(plan.inputs.enterprise_cells, plan.register_period)
     linked = units.link_units(plan.units_with_ern).where(F.col("ern").isNotNull())
     return changes.retract_records(keys, linked)
 
 
-def retract_links(spark: SparkSession, folder: str) -> DataFrame:
+def retract_links(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Change set retracting the links of legal units that left the index."""
-    plan = _plan(spark, folder)
+    plan = _plan(spark, folder, period=period)
     return changes.retract_links(_current(plan, "link_cells"),
                                  index_ids(plan.inputs.business_index))
 
@@ -415,22 +435,23 @@ def _register_changes(spark: SparkSession, folder: str, period: str) -> DataFram
     return df.where(F.col("period") == F.lit(period)).select(*schemas.CHANGES.fieldNames())
 
 
-def apply_changes(spark: SparkSession, folder: str) -> DataFrame:
+def apply_changes(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """The register period after applying the change feed as one batch."""
-    plan = _plan(spark, folder)
+    plan = _plan(spark, folder, period=period)
     batch = _register_changes(spark, folder, plan.register_period)
     return changes.apply_changes(_current(plan, "enterprise_cells"), batch)
 
 
-def period_change_set(spark: SparkSession, folder: str) -> DataFrame:
+def period_change_set(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Change set turning the stored enterprises into this period's export."""
-    plan = _plan(spark, folder, share=True)
+    plan = _plan(spark, folder, share=True, period=period)
     return changes.period_change_set(_current(plan, "enterprise_cells"), plan.export)
 
 
-def stream_register_changes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_register_changes(spark: SparkSession, folder: str,
+                            period: str = RUN_PERIOD) -> DataFrame:
     """The register period after applying the change feed as a stream."""
-    plan = _plan(spark, folder)
+    plan = _plan(spark, folder, period=period)
     state = fixed_folder(
         spark, f"register-{_dataset_tag(folder)}/change-stream/{plan.register_period}")
     return change_stream.stream_register_changes(

@@ -181,3 +181,14 @@ def test_command_line_runs_the_period(spark, small, scratch_dir, capsys):
                  "--continue-on-missing-paye"]) == 0
     published = spark.read.parquet(f"{out}/enterprise_export/period=201809")
     assert f"published {published.count()} enterprise cells" in capsys.readouterr().out
+
+
+def test_jobs_take_the_run_period(spark, small):
+    import hashlib
+
+    # The stored register holds 201807 and 201808, so a 201810 run finds no links.
+    rows = jobs.assign_unit_ids(spark, small, period="201810").collect()
+    assert rows and not any(r["linked"] for r in rows)
+    for r in rows[:20]:
+        seed = f"ern:201810:{r['ubrn']}".encode()
+        assert r["ern"] == "N" + hashlib.md5(seed).hexdigest()[:17]
