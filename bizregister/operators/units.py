@@ -77,8 +77,14 @@ def attach_enterprises(units: DataFrame, links: DataFrame, period: str) -> DataF
     repeatable new id from :func:`new_ern`; any ern the unit itself
     carries is ignored.
     """
-    known = links.select("ubrn", F.col("ern").alias("_linked_ern"))
-    joined = units.join(known, "ubrn", "left")
+    # Join on the numeric id: the deduplicated units are already hash
+    # partitioned by it, so only the links shuffle. A unit's ubrn is always
+    # the plain decimal form of its id, so links whose ubrn is not in that
+    # form (leading zeros, letters) can match no unit and are left out.
+    as_id = F.col("ubrn").try_cast("bigint")
+    known = (links.where(as_id.cast("string") == F.col("ubrn"))
+             .select(as_id.alias("id"), F.col("ern").alias("_linked_ern")))
+    joined = units.join(known, "id", "left")
     return (joined
             .withColumn("linked", F.col("_linked_ern").isNotNull())
             .withColumn("ern", F.coalesce(F.col("_linked_ern"), new_ern("ubrn", period)))

@@ -175,3 +175,13 @@ def test_measure_cells_can_name_employees_as_units_do(spark):
                      ("321", "ent_turnover", "1")}
     assert named == {("321", "employees", "7"), ("321", "cntd_turnover", "1"),
                      ("321", "ent_turnover", "1")}
+
+
+def test_units_link_only_by_exact_ubrn(spark):
+    unit_rows = spark.createDataFrame([(123, "123"), (456, "456")], "id bigint, ubrn string")
+    links = spark.createDataFrame([("0123", "E1"), ("456", "E2"), ("ABC", "E3")],
+                                  "ubrn string, ern string")
+    got = {r["ubrn"]: (r["ern"], r["linked"])
+           for r in units.attach_enterprises(unit_rows, links, "201809").collect()}
+    assert got["456"] == ("E2", True)
+    assert got["123"][1] is False and got["123"][0].startswith("N")
