@@ -1,9 +1,10 @@
 """The period job: from delivered inputs to the published enterprise register.
 
 :class:`RegisterInputs` names the input tables of a run; :class:`PeriodPlan`
-builds the lazy DataFrames of one period from them, each once, so that
-every step of the job and every report reuses the same plan. Only
-:func:`run_period` performs actions and writes.
+builds the DataFrames of one period from them, each once, so that every
+step of the job and every report reuses the same plan. The plan writes only
+the intermediate tables it shares between steps; :func:`run_period` runs
+the whole job and publishes its outputs.
 """
 
 from __future__ import annotations
@@ -252,6 +253,7 @@ def run_period(spark: SparkSession, inputs: RegisterInputs, period: str,
     if missing:
         message = f"{missing} unit PAYE references are not in payroll; see {missing_path}"
         if on_missing_paye == "fail":
+            plan.release()
             raise MissingPayeReferences(message)
         log.warning(message)
 
