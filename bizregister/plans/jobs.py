@@ -220,12 +220,19 @@ def enterprise_turnover(spark: SparkSession, folder: str, period: str = RUN_PERI
 
 
 def admin_measures(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
-    """The seven measures; unknown PAYE references are logged, not fatal."""
+    """The seven measures; unknown PAYE references are reported, not fatal.
+
+    The references units list but payroll lacks are published as this
+    period's ``missing_paye_refs`` report next to the register, and counted
+    in the log.
+    """
     plan = _plan(spark, folder, share=True, period=period)
-    missing = plan.missing_paye_refs.count()
+    root = fixed_folder(spark, f"register-{_dataset_tag(folder)}")
+    report = sink.publish_period(spark, plan.missing_paye_refs,
+                                 f"{root}/missing_paye_refs", period)
+    missing = spark.read.parquet(report).count()
     if missing:
-        log.warning(
-            "%d unit PAYE references are not in payroll", missing)
+        log.warning("%d unit PAYE references are not in payroll; see %s", missing, report)
     return plan.measures
 
 
