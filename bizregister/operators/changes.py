@@ -89,7 +89,9 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     record is ever gathered whole.
     """
     cell = ["row_key", "family", "qualifier"]
-    changes = addressable(changes).distinct()
+    # Repeated events need no dedup pass: deletes reduce to distinct keys and
+    # puts to a maximum, neither of which a copy can change.
+    changes = addressable(changes)
     op = F.col("op")
     dropped_records = changes.where(op == DELETE_RECORD).select("row_key").distinct()
     dropped_cells = changes.where(op == DELETE_ATTRIBUTE).select(*cell).distinct()
