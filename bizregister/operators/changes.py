@@ -34,14 +34,14 @@ def retract_records(record_keys: DataFrame, linked_erns: DataFrame,
                     family: str = "d") -> DataFrame:
     """Delete whole enterprise records whose ern no unit links to any more.
 
-    ``record_keys`` holds stored ``row_key``s (reversed erns); ``linked_erns``
-    the erns units still link to.
+    ``record_keys`` holds distinct stored ``row_key``s (reversed erns);
+    ``linked_erns`` the erns units still link to.
     """
     keys = record_keys.select("row_key", F.reverse("row_key").alias("ern"))
-    return (keys.join(linked_erns.select("ern").distinct(), "ern", "left_anti")
+    # Record keys are distinct already, so each selected record gives one row.
+    return (keys.join(linked_erns.select("ern"), "ern", "left_anti")
             .select(F.col("row_key").alias("key"), F.lit(family).alias("family"),
-                    F.lit(DELETE_RECORD).alias("op"))
-            .distinct())
+                    F.lit(DELETE_RECORD).alias("op")))
 
 
 def retract_links(current_links: DataFrame, index_ids: DataFrame) -> DataFrame:
@@ -67,7 +67,9 @@ def retract_links(current_links: DataFrame, index_ids: DataFrame) -> DataFrame:
                   .select(F.col("row_key").alias("key"), "family",
                           F.lit(None).cast("string").alias("attribute"),
                           F.lit(DELETE_RECORD).alias("op")))
-    return attributes.unionByName(back_links).distinct()
+    # Current cells are unique per coordinate and a reference record holds
+    # one p_LEU cell, so neither part repeats a row.
+    return attributes.unionByName(back_links)
 
 
 def addressable(changes: DataFrame) -> DataFrame:
