@@ -25,6 +25,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from bizregister import schemas
@@ -70,13 +71,16 @@ def merge_summaries(snapshot: DataFrame, summaries: DataFrame) -> DataFrame:
                     F.col("_final.ts").alias("ts")))
 
 
-def run_change_stream(spark: SparkSession, source_dir: str, period: str,
-                      state_dir: str, file_glob: str | None = None,
-                      max_files_per_trigger: int | None = None) -> None:
-    """Consume every change file available under ``source_dir`` and stop.
+def start_change_stream(spark: SparkSession, source_dir: str, period: str, state_dir: str,
+                        file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                        every: str | None = None) -> StreamingQuery:
+    """Start the change stream and return the running query.
 
-    Progress is kept in ``state_dir/_checkpoint``: a rerun reads only files
-    it has not committed, so nothing is lost or applied twice.
+    With ``every`` (such as "5 minutes") the query keeps running and picks
+    up new change files on that schedule; without it, it consumes what is
+    available and stops. Progress is kept in ``state_dir/_checkpoint``: a
+    restart reads only files it has not committed, so nothing is lost or
+    applied twice.
     """
     reader = spark.readStream.schema(schemas.CHANGES)
     if file_glob:
@@ -92,13 +96,20 @@ def run_change_stream(spark: SparkSession, source_dir: str, period: str,
         folder = f"{state_dir}/summaries/batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
         batch.write.mode("errorifexists").parquet(folder)
 
-    query = (summaries.writeStream
-             .outputMode("update")
-             .option("checkpointLocation", f"{state_dir}/_checkpoint")
-             .foreachBatch(write_batch)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    writer = (summaries.writeStream
+              .outputMode("update")
+              .option("checkpointLocation", f"{state_dir}/_checkpoint")
+              .foreachBatch(write_batch))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_change_stream(spark: SparkSession, source_dir: str, period: str,
+                      state_dir: str, file_glob: str | None = None,
+                      max_files_per_trigger: int | None = None) -> None:
+    """Consume every change file available under ``source_dir`` and stop."""
+    start_change_stream(spark, source_dir, period, state_dir, file_glob,
+                        max_files_per_trigger).awaitTermination()
 
 
 def read_summaries(spark: SparkSession, state_dir: str) -> DataFrame | None:
@@ -114,9 +125,11 @@ def read_summaries(spark: SparkSession, state_dir: str) -> DataFrame | None:
 def stream_register_changes(spark: SparkSession, snapshot: DataFrame, source_dir: str,
                             period: str, state_dir: str,
                             file_glob: str | None = None) -> DataFrame:
-    """Run the change stream, then the cells that result from it.
+    """Run the change stream to the end of its input, then the resulting cells.
 
-    ``snapshot`` holds the current cells the feed applies to.
+    ``snapshot`` holds the current cells the feed applies to. The same
+    state folder serves a long-running :func:`start_change_stream`; the
+    cells can be read at any time with :func:`merge_summaries`.
     """
     run_change_stream(spark, source_dir, period, state_dir, file_glob)
     summaries = read_summaries(spark, state_dir)

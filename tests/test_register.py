@@ -192,3 +192,25 @@ def test_jobs_take_the_run_period(spark, small):
     for r in rows[:20]:
         seed = f"ern:201810:{r['ubrn']}".encode()
         assert r["ern"] == "N" + hashlib.md5(seed).hexdigest()[:17]
+
+
+def test_running_change_stream_picks_up_new_files(spark, small, scratch_dir):
+    events = spark.read.parquet(f"{small}/register_changes.parquet")
+    first, second = events.randomSplit([1.0, 1.0], seed=3)
+    source, state = f"{scratch_dir}/feed", f"{scratch_dir}/state"
+    first.write.parquet(f"{source}/batch=0")
+    query = stream.start_change_stream(spark, f"{source}/*", "201808", state, every="1 second")
+    try:
+        query.processAllAvailable()
+        second.write.parquet(f"{source}/batch=1")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    snapshot = cell_source.current_cells(
+        cell_source.read_cells(spark, f"{small}/enterprise_cells.parquet"), "201808")
+    running = stream.merge_summaries(snapshot, stream.read_summaries(spark, state))
+    whole = f"{scratch_dir}/whole"
+    events.write.parquet(f"{whole}/all")
+    direct = stream.stream_register_changes(spark, snapshot, f"{whole}/*", "201808",
+                                            f"{scratch_dir}/state-whole")
+    assert _rows(running) == _rows(direct)
