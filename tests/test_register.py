@@ -214,3 +214,17 @@ def test_running_change_stream_picks_up_new_files(spark, small, scratch_dir):
     direct = stream.stream_register_changes(spark, snapshot, f"{whole}/*", "201808",
                                             f"{scratch_dir}/state-whole")
     assert _rows(running) == _rows(direct)
+
+
+def test_archive_files_are_sorted_by_key_and_qualifier(spark, small, scratch_dir):
+    tables = {name: cell_source.read_cells(spark, f"{small}/{table}.parquet")
+              for name, table in (("enterprise", "enterprise_cells"), ("links", "link_cells"))}
+    archived = sink.archive_previous_period(spark, tables, "201809", f"{scratch_dir}/archive")
+    for name in tables:
+        pairs = []
+        for f in sorted(glob.glob(f"{scratch_dir}/archive/201808/{name}/part-*.parquet")):
+            t = pq.read_table(f, columns=["row_key", "qualifier"])
+            pairs += list(zip(t.column("row_key").to_pylist(), t.column("qualifier").to_pylist()))
+        encoded = [(k.encode(), q.encode()) for k, q in pairs]
+        assert encoded == sorted(encoded)
+        assert len(pairs) == archived.where(F.col("source") == name).count()
