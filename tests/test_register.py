@@ -228,3 +228,18 @@ def test_archive_files_are_sorted_by_key_and_qualifier(spark, small, scratch_dir
         encoded = [(k.encode(), q.encode()) for k, q in pairs]
         assert encoded == sorted(encoded)
         assert len(pairs) == archived.where(F.col("source") == name).count()
+
+
+def test_failed_publish_leaves_the_period_untouched(spark, small, scratch_dir):
+    cells = cell_source.read_cells(spark, f"{small}/enterprise_cells.parquet")
+    target = f"{scratch_dir}/register"
+    cells.write.partitionBy("period").parquet(target)
+    cols = schemas.CELLS.fieldNames()
+    before = _rows(sink.read_published(spark, target, schemas.CELLS).select(*cols))
+    # Division by zero fails the write job part-way (ANSI mode, Spark's default, raises).
+    broken = cell_source.current_cells(cells, "201808").withColumn(
+        "value", (F.length("value") / F.lit(0)).cast("string"))
+    with pytest.raises(Exception):
+        sink.publish_period(spark, broken, target, "201808")
+    after = _rows(sink.read_published(spark, target, schemas.CELLS).select(*cols))
+    assert after == before
