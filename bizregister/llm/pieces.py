@@ -83,7 +83,6 @@ class PieceCodec:
                  for i in range(size)]
         self.texts = pa.array(texts, pa.large_binary())
         self.silent = np.array([not t for t in texts])
-        self.is_byte = np.array([m.is_byte(i) for i in range(size)])
         self.spaced = np.array([pieces[i].startswith(SPACE) for i in range(size)])
         self.drops_space = m.decode(m.encode("a")) == "a" and m.encode("a", out_type=str)[0].startswith(SPACE)
 
@@ -208,18 +207,19 @@ class PieceCodec:
             at = np.searchsorted(heard, ends[:-1])
             has = at < np.searchsorted(heard, ends[1:])
             first[has] += self.spaced[ids[heard[at[has]]]]
+        # Byte pieces that are no valid UTF-8, or that a control id keeps apart, are left to the library.
+        inner = self.silent[ids]
+        inner[ends[:-1][totals > 0]] = inner[ends[1:][totals > 0] - 1] = False
+        apart = np.diff(np.append(0, np.cumsum(inner))[ends]) > 0
         out = []
         for i, (a, b) in enumerate(zip(first.tolist(), past.tolist())):
             try:
-                out.append(str(raw[a:b], "utf-8") if b > a else "")
+                text = None if apart[i] else str(raw[a:b], "utf-8") if b > a else ""
             except UnicodeDecodeError:
-                out.append(self._decode_damaged(ids[ends[i]:ends[i + 1]]))
+                text = None
+            out.append(self.model.decode(ids[ends[i]:ends[i + 1]].tolist()) if text is None else text)
         return pa.array(out, pa.string())
 
-    def _decode_damaged(self, ids: np.ndarray) -> str:
-        """Decode ids whose byte pieces are no valid UTF-8: each stray byte becomes U+FFFD."""
-        return self.model.decode(ids.tolist())
-
 
 @cache
 def _codec(path: str) -> PieceCodec:
