@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bizregister.llm.language_model import text_scores, train_bigrams
 from bizregister.llm.passages import remove_repeated_passages
 from bizregister.llm.pieces import decode_pieces, encode_pieces
 from bizregister.llm.quality import fit, quality_scores
@@ -32,6 +33,15 @@ def fold(parts: int, id_col: str = "doc_id"):
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % parts
 
 
+def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document; a tenth of the documents is held out from training."""
+    docs = read_table(spark, folder, "documents")
+    model = train_bigrams(docs.where(fold(10) != 0))
+    return text_scores(docs, model).select(
+        "doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score", "perplexity")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return near_duplicates(read_table(spark, folder, "documents"), shingle=3, distance=2)

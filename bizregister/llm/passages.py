@@ -9,8 +9,8 @@ minimizer) are one path, so a path takes one row in place of up to ``window``.
    the document with the smallest id is the path's source, and every later
    copy of the path is a repeat.
 2. Only where two different paths hold the same minimizer can they share some
-   of their windows: there the graph branches. Those paths are opened into
-   their windows, which are compared in the same way.
+   of their windows: there the graph branches. Those paths, repeats aside, are
+   opened into their windows, which are compared in the same way.
 3. Each repeat is kept as source coordinates (document, first word, last
    word), checked with a second hash. Coordinates of one document merge into
    the spans that are cut from its text.
@@ -30,14 +30,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bizregister.llm.arrays import SharedKeys, share_keys
 from bizregister.llm.storage import materialise
 from bizregister.llm.words import BASE_INVERSE, U64, by_size, mix, powers, prefix_sums, split_words
 
 WINDOW = 50
 #: Words in a minimizer. Longer ones meet by chance less often, shorter ones give longer paths.
-MINIMIZER = 12
-#: Branching minimizers that are broadcast (16 bytes each); more are joined by a shuffle.
-BROADCAST_LIMIT = 2_000_000
+MINIMIZER = 16
 
 
 class _Paths(NamedTuple):
@@ -90,81 +89,62 @@ def _path_rows(window: int, minimizer: int):
             for part in by_size(batch, "text"):
                 p = _paths(part["text"], window, minimizer)
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc"].take(pa.array(p.text)), pa.array(p.first), pa.array(p.windows),
+                    [part["id"].take(pa.array(p.text)), pa.array(p.first), pa.array(p.windows),
                      _signed(p.minimizer), _signed(p.key), _signed(p.proof)],
-                    ["doc", "first", "windows", "minimizer", "key", "proof"])
+                    ["id", "first", "windows", "minimizer", "key", "proof"])
     return rows
 
 
-def _window_rows(window: int, minimizer: int):
-    """The paths again, each with the hashes of its windows packed as bytes."""
+def _window_rows(window: int, minimizer: int, branching: SharedKeys, repeated: SharedKeys):
+    """One row for each window of the paths that branch and aren't repeats."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in by_size(batch, "text"):
                 p = _paths(part["text"], window, minimizer)
-                past = np.cumsum(p.windows)
-                inside = np.repeat(p.at - (past - p.windows), p.windows) + np.arange(past[-1] if len(past) else 0)
-                ends = pa.py_buffer(np.append(0, past * 8).astype(np.int32))
-                packed = lambda h: pa.BinaryArray.from_buffers(
-                    pa.binary(), len(past), [None, ends, pa.py_buffer(h[inside])])
+                opened = np.flatnonzero(branching.contains(p.minimizer))
+                names = p.key[opened] ^ part["id_hash"].to_numpy().view(U64)[p.text[opened]]
+                opened = opened[~repeated.contains(names)]
+                path = np.repeat(opened, p.windows[opened])
+                past = np.cumsum(p.windows[opened])
+                within = np.arange(len(path)) - np.repeat(past - p.windows[opened], p.windows[opened])
+                at = p.at[path] + within
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc"].take(pa.array(p.text)), pa.array(p.first), _signed(p.minimizer),
-                     packed(p.edges), packed(p.checks)],
-                    ["doc", "first", "minimizer", "edges", "checks"])
+                    [part["id"].take(pa.array(p.text[path])), pa.array(p.first[path] + within),
+                     pa.array(np.ones(len(path), np.int64)), _signed(p.edges[at]), _signed(p.checks[at])],
+                    ["id", "first", "windows", "key", "proof"])
     return rows
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each window of the opened paths."""
-    for batch in batches:
-        for part in (batch.slice(i, 20_000) for i in range(0, batch.num_rows, 20_000)):
-            lengths = np.array([len(x) // 8 for x in part["edges"].to_pylist()], np.int64)
-            row = np.repeat(np.arange(part.num_rows), lengths)
-            within = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            flat = lambda name: pa.array(np.frombuffer(b"".join(part[name].to_pylist()), np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [part["doc"].take(pa.array(row)), pa.array(part["first"].to_numpy()[row] + within),
-                 pa.array(np.ones(len(row), np.int64)), flat("edges"), flat("checks")],
-                ["doc", "first", "windows", "key", "proof"])
-
-
 def _repeats(rows: DataFrame) -> DataFrame:
-    """Rows whose key stands in a document with a smaller id too, as coordinates in their document."""
-    sources = (rows.groupBy("key").agg(F.min(F.struct("doc.id", "proof")).alias("source"),
-                                       F.max("doc.id").alias("latest"))
+    """Rows whose key stands in a document with a smaller id too."""
+    sources = (rows.groupBy("key").agg(F.min(F.struct("id", "proof")).alias("source"), F.max("id").alias("latest"))
                .where("latest > source.id"))
-    return (rows.join(sources, "key").where("doc.id > source.id and proof = source.proof")
-            .select("doc", "first", "windows"))
+    return (rows.join(sources, "key").where("id > source.id and proof = source.proof")
+            .select("id", "first", "windows", "key"))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      window: int = WINDOW, minimizer: int = MINIMIZER,
-                      broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+                      window: int = WINDOW, minimizer: int = MINIMIZER) -> DataFrame:
     """Runs of windows that also start in a document with a smaller id.
 
-    Returns ``doc`` (a struct of id and text hash), ``first`` (the first word,
-    from 0) and ``windows`` (how many consecutive windows repeat). Texts that
-    are null or shorter than the window have none; rows without an id neither
-    lose words nor serve as a source.
+    Returns ``id``, ``first`` (the first word, from 0) and ``windows`` (how many
+    consecutive windows repeat). Texts that are null or shorter than the window
+    have none; rows without an id neither have repeats nor serve as a source.
     """
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash")).alias("doc"),
-        F.col(text_col).alias("text"))
-    doc = texts.schema["doc"].dataType.simpleString()
-    paths = materialise(texts.mapInArrow(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("id_hash"))
+    kind = texts.schema["id"].dataType.simpleString()
+    paths = materialise(texts.select("id", "text").mapInArrow(
         _path_rows(window, minimizer),
-        f"doc {doc}, first long, windows long, minimizer long, key long, proof long"), "paths")
-    branching = materialise(
-        paths.groupBy("key").agg(F.min("minimizer").alias("minimizer"))
-        .groupBy("minimizer").count().where("count > 1").select("minimizer"), "branches")
-    opened = texts.mapInArrow(
-        _window_rows(window, minimizer),
-        f"doc {doc}, first long, minimizer long, edges binary, checks binary")
-    if branching.count() <= broadcast_limit:
-        branching = F.broadcast(branching)
-    windows = materialise(opened.join(branching, "minimizer", "left_semi").mapInArrow(
-        _unpack, f"doc {doc}, first long, windows long, key long, proof long"), "windows")
-    return _repeats(paths.drop("minimizer")).unionByName(_repeats(windows))
+        f"id {kind}, first long, windows long, minimizer long, key long, proof long"), "paths")
+    repeats = materialise(_repeats(paths.drop("minimizer")), "repeats")
+    branches = (paths.groupBy("minimizer").agg(F.min("key").alias("one"), F.max("key").alias("other"))
+                .where("one != other").select("minimizer"))
+    windows = materialise(texts.mapInArrow(
+        _window_rows(window, minimizer, share_keys(branches, "branches"),
+                     share_keys(repeats.select(F.col("key").bitwiseXOR(F.xxhash64("id"))), "repeated")),
+        f"id {kind}, first long, windows long, key long, proof long"), "windows")
+    return repeats.union(_repeats(windows)).drop("key")
 
 
 def _cut(window: int):
@@ -176,10 +156,10 @@ def _cut(window: int):
                     words = (text or "").encode().split()
                     total.append(len(words))
                     if spans:
-                        gone = np.zeros(len(words) + 1, np.int64)
                         first, windows = np.array([(s["first"], s["windows"]) for s in spans]).T
-                        np.add.at(gone, first, 1)
-                        np.add.at(gone, first + windows + window - 1, -1)
+                        gone = np.zeros(len(words) + 1, np.int64)
+                        np.add.at(gone, np.minimum(first, len(words)), 1)
+                        np.add.at(gone, np.minimum(first + windows + window - 1, len(words)), -1)
                         words = [w for w, covered in zip(words, np.cumsum(gone)) if not covered]
                     removed.append(total[-1] - len(words))
                     kept.append(b" ".join(words))
@@ -196,16 +176,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     A window repeats if the same words also start in a document with a smaller
     id; all windows are judged on the input. Returns one row per input row:
     the id, ``kept_text`` (the words that stay, joined by one space),
-    ``n_words`` and ``n_removed``. A null text has no words. Rows that repeat
-    an id never count as each other's source.
+    ``n_words`` and ``n_removed``. A null text has no words. Copies of a row
+    are cut alike; ids must otherwise be unique, since texts that share one are
+    cut at each other's places.
     """
     spans = (repeated_passages(docs, id_col, text_col, window, **options)
-             .groupBy("doc").agg(F.collect_list(F.struct("first", "windows")).alias("spans")))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                        F.xxhash64(text_col).alias("hash"))
+             .groupBy("id").agg(F.collect_list(F.struct("first", "windows")).alias("spans")))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    return (texts.join(spans.select(F.col("doc.id").alias("id"), F.col("doc.hash").alias("hash"), "spans"),
-                       ["id", "hash"], "left")
-            .select("id", "text", "spans")
+    return (texts.join(spans, "id", "left")
             .mapInArrow(_cut(window), f"id {id_type}, kept_text string, n_words long, n_removed long")
             .withColumnRenamed("id", id_col))

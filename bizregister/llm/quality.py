@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bizregister.llm.words import BASE_INVERSE, SPACES, U64, by_size, mix, powers, prefix_sums, split_words
@@ -130,22 +130,17 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_i
     return train([bags[i] for i in order], label[order], bits)
 
 
-def _score_rows(model: Model, bits: int, grams):
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in by_size(batch, "text", 1 << 20):
-                yield pa.RecordBatch.from_arrays(
-                    [part["id"], pa.array(model.score(*features(part["text"], bits, grams)))], ["id", "score"])
-    return rows
+def quality_score(text: Column, model: Model, bits: int = BITS, grams=GRAMS) -> Column:
+    """Score of a whole text, from 0 to 1. Null and empty texts have no features and score one half."""
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = by_size(pa.RecordBatch.from_arrays([texts], ["text"]), "text", 1 << 20)
+        return pa.array(np.concatenate([np.zeros(0), *(model.score(*features(p["text"], bits, grams)) for p in parts)]))
+    return score(text)
 
 
 def quality_scores(docs: DataFrame, model: Model, threshold: float = 0.3, id_col: str = "doc_id",
-                   text_col: str = "text", bits: int = BITS, grams=GRAMS) -> DataFrame:
-    """Score every whole text: the id, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on).
-
-    One row per input row. Null and empty texts have no features and score one half.
-    """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return (texts.mapInArrow(_score_rows(model, bits, grams),
-                             f"id {texts.schema['id'].dataType.simpleString()}, score double")
-            .withColumn("predicted", (F.col("score") >= threshold).cast("int")).withColumnRenamed("id", id_col))
+                   text_col: str = "text") -> DataFrame:
+    """One row per input row: the id, ``score`` and ``predicted`` (1 from ``threshold`` on)."""
+    return (docs.select(id_col, quality_score(F.col(text_col), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= threshold).cast("int")))

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from bizregister.llm.jobs import read_table, tokenizer_file
 from bizregister.llm.pieces import decode_pieces, encode_pieces
-from bizregister.llm.quality import fit, quality_scores
+from bizregister.llm.quality import fit, quality_score
 from bizregister.llm.simhash import near_duplicates
 from bizregister.llm.storage import materialise
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    scores = quality_scores(docs, fit(docs, read_table(spark, folder, "labels"), "quality"))
-    return docs.join(scores.where("predicted = 1").select("doc_id"), "doc_id", "left_semi")
+    model = fit(docs, read_table(spark, folder, "labels"), "quality")
+    return docs.where(quality_score(F.col("text"), model) >= 0.3)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

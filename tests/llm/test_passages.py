@@ -51,10 +51,6 @@ def test_equals_brute_force(spark):
         assert sum(r[2] for r in got.values()) > 300
 
 
-def test_shuffled_branches_give_the_same(spark):
-    check(spark, made_up_corpus(5), window=8, minimizer=3, broadcast_limit=0)
-
-
 def test_empty_table_and_clashing_columns(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, doc string, key string")
     assert remove_repeated_passages(empty).count() == 0
