@@ -1,20 +1,26 @@
 """Jobs over a folder of corpus tables, one function of (spark, folder) each.
 
-``documents`` holds (doc_id, text, lang, source), ``labels`` holds (doc_id,
-quality). Tokenizer files are looked up in the folder that the environment
-variable TOKENIZER_DIR names.
+``documents`` holds (doc_id, text, lang, source), ``labels`` (doc_id, quality),
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding). Tokenizer
+files are looked up in the folder that the environment variable TOKENIZER_DIR
+names. Pseudonyms are made with the key in PSEUDONYM_KEY; without it each job
+draws its own, and pseudonyms then link values within that job only.
 """
 
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bizregister.llm.contamination import contaminated_documents
 from bizregister.llm.language_model import text_scores, train_bigrams
+from bizregister.llm.nearest import top_k
 from bizregister.llm.passages import remove_repeated_passages
 from bizregister.llm.pieces import decode_pieces, encode_pieces
+from bizregister.llm.pseudonyms import pseudonymise
 from bizregister.llm.quality import fit, quality_scores
 from bizregister.llm.simhash import near_duplicates
 from bizregister.llm.token_counts import token_counts
@@ -33,6 +39,16 @@ def fold(parts: int, id_col: str = "doc_id"):
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % parts
 
 
+def pseudonym_key() -> str:
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with personal data replaced, and how many values were."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return pseudonymise(docs, pseudonym_key(), count_col="n_replaced")
+
+
 def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model score of every document; a tenth of the documents is held out from training."""
     docs = read_table(spark, folder, "documents")
@@ -62,6 +78,18 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
                        F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best inner products for every twentieth embedding, on components in 64ths."""
+    vectors = read_table(spark, folder, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double")).alias("embedding"))
+    return top_k(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, with those items."""
+    return contaminated_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text decoded from them."""
     model = tokenizer_file("piece_bpe_32k.model")

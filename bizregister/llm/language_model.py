@@ -227,15 +227,11 @@ def train_bigrams(docs: DataFrame, text_col: str = "text") -> BigramModel:
         write_array(folder, f"pairs-{shard}.keys", keys)
         write_array(folder, f"pairs-{shard}.counts", counts)
         pairs = _unmix(keys)
-        before, after = pairs >> U64(32), pairs & U64(0xFFFFFFFF)
-        starts = draft.word_starts
-        stats = np.zeros((draft.words, 4), np.uint32)
-        stats[:, 0] = np.bincount(after.astype(np.int64), minlength=draft.words)
-        for k in (1, 2, 3):
-            seen = before[counts == k] if k < 3 else before[counts >= 3]
-            stats[:, k] = np.bincount(seen.astype(np.int64), minlength=draft.words)
-        used = np.flatnonzero(stats.any(axis=1))
-        rows = _pack(used.astype(np.uint32), stats[used], np.searchsorted(used, starts))
+        # One row for the second word of each pair, one for the first by how often the pair was seen.
+        ones = np.zeros((2 * len(pairs), 4), np.uint32)
+        ones[np.arange(len(ones)), np.append(np.zeros(len(pairs), int), np.minimum(counts, 3))] = 1
+        used, stats = _sum_by_key(np.append(pairs & U64(0xFFFFFFFF), pairs >> U64(32)).astype(np.uint32), ones)
+        rows = _pack(used, stats, np.searchsorted(used, draft.word_starts))
         return pa.Table.from_batches([rows]).append_column("n", pa.array(
             [_histogram(counts) if i == 0 else None for i in range(rows.num_rows)], pa.list_(pa.int64())))
 
@@ -252,7 +248,6 @@ def train_bigrams(docs: DataFrame, text_col: str = "text") -> BigramModel:
     totals = np.sum([r.n for r in texts.mapInArrow(count_pairs, PACKED).groupBy("shard")
                      .applyInArrow(merge_pairs, PACKED + ", n array<long>").groupBy("shard")
                      .applyInArrow(merge_stats, HISTOGRAM).collect()] or [[0] * 12], axis=0)
-    # Every pair shard holds pairs only if texts exist; an absent one is an empty array.
     words, pairs = totals[:6], totals[6:]
     discounts = _discounts(words[:4])
     types = int(words[5])

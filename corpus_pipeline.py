@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizregister.llm.jobs import read_table, tokenizer_file
+from bizregister.llm.contamination import contaminated_documents
+from bizregister.llm.jobs import pseudonym_key, read_table, tokenizer_file
 from bizregister.llm.pieces import decode_pieces, encode_pieces
+from bizregister.llm.pseudonyms import pseudonymise
 from bizregister.llm.quality import fit, quality_score
 from bizregister.llm.simhash import near_duplicates
 from bizregister.llm.storage import materialise
@@ -29,6 +31,19 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
 
 
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that hold a passage of the benchmark."""
+    leaks = contaminated_documents(docs, read_table(spark, folder, "benchmark"))
+    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+
+
+def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Replace personal data in all texts by pseudonyms."""
+    columns = docs.columns
+    docs = pseudonymise(docs, pseudonym_key())
+    return docs.withColumn("n_chars", F.length("text").cast("long")).select(columns) if "n_chars" in columns else docs
+
+
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
     model = tokenizer_file("piece_bpe_32k.model")
@@ -39,6 +54,8 @@ def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 STAGES = [
     ("quality", keep_good_documents),
     ("near duplicates", keep_one_of_each_group),
+    ("benchmark leaks", drop_benchmark_leaks),
+    ("pseudonyms", replace_personal_data),
     ("pieces", encode_documents),
 ]
 
