@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from bizregister.llm.storage import materialise
 
 #: Vectors in a shard, and in a leaf of its tree.
-SHARD, LEAF = 20_000, 128
+SHARD, LEAF = 20_000, 512
 #: Queries that a task searches for together.
 TOGETHER = 512
 LOWEST = -np.iinfo(np.int64).max
@@ -77,7 +77,9 @@ def search(tree: Tree, vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray
         for group in np.split(order, np.flatnonzero(np.diff(leaf[order])) + 1):
             at, here = active[group], leaf[group[0]]
             rows = tree.rows[tree.starts[here]:tree.starts[here + 1]]
-            scores = (queries[at] @ vectors[rows].T).astype(np.int64)
+            scores = queries[at] @ vectors[rows].T
+            hopeful = (scores >= least[at, None]).any(axis=1)  # after a few leaves, most queries find nothing better
+            at, scores = at[hopeful], scores[hopeful].astype(np.int64)
             found = np.broadcast_to(ids[rows], scores.shape)
             scores = np.where((found == own[at, None]) | (scores < least[at, None]), LOWEST, scores)
             scores = np.hstack([best_scores[at], scores])
