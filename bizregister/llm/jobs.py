@@ -19,7 +19,7 @@ from bizregister.llm.contamination import contaminated_documents
 from bizregister.llm.language_model import text_scores, train_bigrams
 from bizregister.llm.nearest import top_k
 from bizregister.llm.passages import remove_repeated_passages
-from bizregister.llm.pieces import decode_pieces, encode_pieces
+from bizregister.llm.pieces import encode_pieces
 from bizregister.llm.pseudonyms import pseudonymise
 from bizregister.llm.quality import fit, quality_scores
 from bizregister.llm.simhash import near_duplicates
@@ -93,7 +93,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text decoded from them."""
     model = tokenizer_file("piece_bpe_32k.model")
-    rows = decode_pieces(encode_pieces(read_table(spark, folder, "documents"), model), model)
+    rows = encode_pieces(read_table(spark, folder, "documents"), model, decode=True)
     return rows.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"),
                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

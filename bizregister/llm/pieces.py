@@ -28,8 +28,8 @@ from bizregister.llm.words import BASE_INVERSE, U64, by_size, mix, powers, prefi
 
 SPACE = "▁"
 NO_RANK = np.int32(2**31 - 1)
-#: Bytes of text encoded together: more share more words, fewer take less memory.
-BLOCK = 1 << 22
+#: Bytes of text encoded together: more share more words, fewer take less memory (about 50 bytes for each).
+BLOCK = 1 << 20
 
 
 def _ragged(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -226,7 +226,7 @@ def _codec(path: str) -> PieceCodec:
     return PieceCodec(path)
 
 
-def _encode_rows(name: str):
+def _encode_rows(name: str, decode: bool):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(SparkFiles.get(name))
         for batch in batches:
@@ -235,7 +235,8 @@ def _encode_rows(name: str):
                 ends = np.append(0, np.cumsum(totals * 4)).astype(np.int32)
                 packed = pa.BinaryArray.from_buffers(pa.binary(), len(totals), [
                     None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4"))])
-                yield pa.RecordBatch.from_arrays([part["id"], packed], ["id", "ids"])
+                texts = [codec.decode(ids, totals)] if decode else []
+                yield pa.RecordBatch.from_arrays([part["id"], packed, *texts], ["id", "ids", "decoded"][:2 + decode])
     return rows
 
 
@@ -257,17 +258,19 @@ def _ship(df: DataFrame, model_path: str) -> str:
     return model_path.rstrip("/").rpartition("/")[2]
 
 
-def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text",
+                  decode: bool = False) -> DataFrame:
     """Encode each whole text with a SentencePiece BPE model.
 
     Returns one row per input row: the id and ``ids``, the token ids with begin
     and end ids as little-endian unsigned 32-bit integers. A null text is
-    encoded as an empty one.
+    encoded as an empty one. ``decode`` adds ``decoded``, the text that the ids
+    give again, in the same pass and the same Python process.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(_encode_rows(_ship(docs, model_path)), f"id {kind}, ids binary") \
-        .withColumnRenamed("id", id_col)
+    return texts.mapInArrow(_encode_rows(_ship(docs, model_path), decode),
+                            f"id {kind}, ids binary" + ", decoded string" * decode).withColumnRenamed("id", id_col)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:

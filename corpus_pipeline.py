@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bizregister.llm.contamination import contaminated_documents
 from bizregister.llm.jobs import pseudonym_key, read_table, tokenizer_file
-from bizregister.llm.pieces import decode_pieces, encode_pieces
+from bizregister.llm.pieces import encode_pieces
 from bizregister.llm.pseudonyms import pseudonymise
 from bizregister.llm.quality import fit, quality_score
 from bizregister.llm.simhash import near_duplicates
@@ -47,7 +47,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
     model = tokenizer_file("piece_bpe_32k.model")
-    return decode_pieces(encode_pieces(docs, model), model).withColumn(
+    return encode_pieces(docs, model, decode=True).withColumn(
         "n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 

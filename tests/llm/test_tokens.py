@@ -31,6 +31,8 @@ def test_pieces_equal_the_library(spark, tokenizer_dir):
         want = model.encode(text or "", add_bos=True, add_eos=True)
         assert np.frombuffer(got[i].ids, "<u4").tolist() == want
         assert got[i].decoded == model.decode(want)
+    at_once = encode_pieces(docs, path, decode=True).collect()
+    assert {r.doc_id: (r.ids, r.decoded) for r in at_once} == {i: (r.ids, r.decoded) for i, r in got.items()}
 
 
 def test_decoding_any_ids_equals_the_library(tokenizer_dir):
