@@ -73,12 +73,14 @@ def retract_links(current_links: DataFrame, index_ids: DataFrame) -> DataFrame:
 
 
 def addressable(changes: DataFrame) -> DataFrame:
-    """Drop puts and attribute deletes that name no qualifier.
+    """Drop events that can't set or delete a cell.
 
-    Such events cannot address a cell; only whole-record deletes go
-    without a qualifier.
+    The register holds no cell without a qualifier or a value, so puts that
+    lack either, and attribute deletes without a qualifier, mean nothing.
     """
-    return changes.where((F.col("op") == DELETE_RECORD) | F.col("qualifier").isNotNull())
+    op = F.col("op")
+    return changes.where((op == DELETE_RECORD) | (
+        F.col("qualifier").isNotNull() & ((op != PUT) | F.col("value").isNotNull())))
 
 
 def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
@@ -87,8 +89,8 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     ``snapshot``: ``row_key, family, qualifier, value``. ``changes``:
     ``row_key, family, qualifier, value, op, ts``. Deletes apply first
     regardless of time; then, per cell, the put with the latest ``ts``
-    sets the value, a null value included. Everything is anti joins and one aggregate, so no
-    record is ever gathered whole.
+    sets the value. Everything is anti joins and one aggregate, so no record
+    is ever gathered whole.
     """
     cell = ["row_key", "family", "qualifier"]
     # Repeated events need no dedup pass: deletes reduce to distinct keys and

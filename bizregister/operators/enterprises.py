@@ -45,11 +45,15 @@ def refresh_enterprises(stored: DataFrame, measures: DataFrame,
     return x.select(*schemas.ENTERPRISE_COLUMNS)
 
 
-def detect_births(units_with_ern: DataFrame, existing: DataFrame,
-                  measures: DataFrame) -> DataFrame:
+def birth_units(units_with_ern: DataFrame, existing: DataFrame) -> DataFrame:
+    """Units, with all columns, whose enterprise has no stored record."""
+    return units_with_ern.join(existing, "ern", "left_anti")
+
+
+def detect_births(births: DataFrame, measures: DataFrame) -> DataFrame:
     """Birth units with their ern's seven measures (null when it has none)."""
-    births = units_with_ern.select("ubrn", "ern").join(existing, "ern", "left_anti")
-    return _with_measures(births, measures).select("ubrn", "ern", *schemas.MEASURES)
+    return _with_measures(births.select("ubrn", "ern"), measures).select(
+        "ubrn", "ern", *schemas.MEASURES)
 
 
 def assign_prn(births: DataFrame, salt: str = PRN_SALT) -> DataFrame:
@@ -57,17 +61,17 @@ def assign_prn(births: DataFrame, salt: str = PRN_SALT) -> DataFrame:
     return births.select("ubrn", sampling_prn("ubrn", salt).alias("prn"))
 
 
-def first_units(units_with_ern: DataFrame, births: DataFrame) -> DataFrame:
+def first_units(units_with_ern: DataFrame, existing: DataFrame) -> DataFrame:
     """For each birth ern, its clean unit with the lowest id.
 
-    ``min`` over a struct led by ``id`` is a partial aggregate, so an ern
-    with a very large number of units is reduced map-side.
+    The units of each ern are reduced to one by a partial aggregate before
+    the stored enterprises are taken out, so a very large enterprise enters
+    the join as a single row.
     """
-    birth_erns = births.select("ern").distinct()
-    units = units_with_ern.join(birth_erns, "ern", "left_semi")
-    fields = [c for c in units.columns if c not in ("ern", "id")]
+    fields = [c for c in units_with_ern.columns if c not in ("ern", "id")]
     first = F.min(F.struct("id", *fields)).alias("_first")
-    return (units.groupBy("ern").agg(first)
+    return (units_with_ern.groupBy("ern").agg(first)
+            .join(existing, "ern", "left_anti")
             .select("ern", "_first.id", *[f"_first.{c}" for c in fields]))
 
 
@@ -97,11 +101,10 @@ def new_enterprises(first: DataFrame, measures: DataFrame, full: DataFrame,
     return x.select(*schemas.ENTERPRISE_COLUMNS)
 
 
-def new_legal_units(units_with_ern: DataFrame, births: DataFrame,
+def new_legal_units(births: DataFrame, measures: DataFrame,
                     salt: str = PRN_SALT) -> DataFrame:
     """21-column legal-unit records for birth units."""
-    x = (births.select("ubrn", "ern", "paye_jobs")
-         .join(units_with_ern.drop("ern", "linked"), "ubrn"))
+    x = births.join(measures.select("ern", "paye_jobs"), "ern", "left")
     null = F.lit(None).cast("string")
     return x.select(
         "ubrn", "ern",

@@ -1,10 +1,8 @@
 """Regions from postcodes: exact full-postcode match, else outward-code match.
 
-The two lookups are dimension tables whose size is fixed by the postcode
-system, not by the number of units. They are deduplicated to one row per
-code, counted, and broadcast only when the count is within a limit; past
-it the joins fall back to shuffle joins, where adaptive execution splits
-the partition of a very common postcode.
+The two lookups are reduced to one row per code. Spark chooses the join from
+their measured size. Where it shuffles, it can split the partition of a very
+common postcode, provided that the lookups were written as tables first.
 """
 
 from __future__ import annotations
@@ -14,36 +12,16 @@ from pyspark.sql import functions as F
 
 from bizregister.functions.columns import col_or_name, outward_code
 
-# Largest lookup (rows, one per code) that is broadcast to every executor.
-BROADCAST_ROW_LIMIT = 3_000_000
-
-
 def region_lookup(lookup: DataFrame) -> DataFrame:
     """``code, region`` with one row per code and its smallest non-null region."""
     return lookup.groupBy("code").agg(F.min("region").alias("region"))
 
 
-def prepare_lookups(full: DataFrame, outward: DataFrame,
-                    max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, DataFrame]:
-    """Deduplicate both raw lookups (``code, region``) and decide on broadcasting.
-
-    Both are counted in one small job (two numbers reach the driver); each
-    is broadcast only when its count is within the limit. Prepare the
-    lookups once per job and pass them to every :func:`assign_region`.
-    """
-    f, o = region_lookup(full), region_lookup(outward)
-    sizes = dict(f.select(F.lit("full").alias("lookup"))
-                 .unionByName(o.select(F.lit("outward").alias("lookup")))
-                 .groupBy("lookup").count().collect())
-    pick = lambda df, n: F.broadcast(df) if n <= max_broadcast_rows else df
-    return pick(f, sizes.get("full", 0)), pick(o, sizes.get("outward", 0))
-
-
 def assign_region(df: DataFrame, full: DataFrame, outward: DataFrame,
                   postcode: str = "postcode", out: str = "region") -> DataFrame:
     """Add column ``out``: the region for ``postcode``, or "" when none matches.
 
-    ``full`` and ``outward`` are prepared lookups (:func:`prepare_lookups`).
+    ``full`` and ``outward`` hold one row per code (:func:`region_lookup`).
     Matching is exact; the outward code is the first four characters,
     trimmed.
     """

@@ -65,6 +65,14 @@ def legal_unit_links(units_with_ern: DataFrame) -> DataFrame:
     return _links_frame(units_with_ern, links)
 
 
+def birth_links(births: DataFrame) -> DataFrame:
+    """:func:`legal_unit_links` of birth units, and one marker per new enterprise."""
+    markers = births.select("ern").distinct().select(
+        F.reverse("ern").alias("row_key"), F.lit(LINK_FAMILY).alias("family"),
+        F.lit("ern").alias("qualifier"), F.lit("ENT").alias("value"))
+    return legal_unit_links(births).unionByName(markers)
+
+
 def _unit_ids(cells: DataFrame, period: str, names: list[str]) -> DataFrame:
     """Per stored unit record, the trimmed values of a few id attributes."""
     current = (cells.where(F.col("period") == F.lit(period))

@@ -13,14 +13,15 @@ distinct enterprises and ``t`` their total payroll employees:
   as apportioned turnover, ``e`` being its own employees.
 
 Type 3 records only make an enterprise a member of a group. Lines are first
-reduced to one row per (group, enterprise) with partial aggregation, so a
-group holding a large share of all lines never lands whole in one task;
-group figures then come from a window over those reduced rows.
+reduced by partial aggregation to one row per group, enterprise and
+representative record. Payroll joins those reduced rows. ``n``, ``t`` and
+``G`` are aggregated to one row per shared group and joined back to the
+members, so no step gathers a group's enterprises.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizregister.operators.units import vat_items
@@ -29,73 +30,78 @@ REPRESENTATIVE = 1
 OWN_TURNOVER_TYPES = [0, 2]
 
 
+def matched_records(units_with_ern: DataFrame, vat: DataFrame) -> DataFrame:
+    """Units' VAT references with their VAT records; ``vat`` has padded references."""
+    return vat_items(units_with_ern).join(vat.select("vatref", "turnover", "record_type"), "vatref")
+
+
 def vat_lines(units_with_ern: DataFrame, vat: DataFrame, payroll: DataFrame) -> DataFrame:
     """Lines: ``ern, ubrn, vatref, vat_group, turnover, record_type,
     paye_empees, paye_jobs``.
 
-    ``vat`` has padded references; ``payroll`` is one row per enterprise
-    (``ern, paye_empees, paye_jobs``). References with no VAT record drop
-    out silently, as do enterprises without payroll.
+    ``payroll`` is one row per enterprise (``ern, paye_empees, paye_jobs``).
+    References with no VAT record drop out silently, as do enterprises
+    without payroll.
     """
-    records = vat.select("vatref", "turnover", "record_type")
-    return (vat_items(units_with_ern)
-            .join(records, "vatref")
+    return (matched_records(units_with_ern, vat)
             .join(payroll.select("ern", "paye_empees", "paye_jobs"), "ern")
             .select("ern", "ubrn", "vatref", "vat_group", "turnover",
                     "record_type", "paye_empees", "paye_jobs"))
 
 
-def group_members(lines: DataFrame) -> DataFrame:
-    """One row per (vat_group, ern) with the enterprise's own sums in the group.
+def group_records(matched: DataFrame, payroll: DataFrame) -> DataFrame:
+    """Matched records reduced to one row per group, enterprise and
+    representative record, with the enterprise's payroll.
 
-    ``reps`` holds the distinct representative records (vatref, turnover)
-    the enterprise's lines touch; a group has very few of them.
+    ``rep_ref`` and ``rep_turnover`` are null on the row of an enterprise's
+    other records; ``rep`` and ``own`` sum the turnover of its lines.
     """
     rtype = F.col("record_type")
-    rep_record = F.when(rtype == REPRESENTATIVE, F.struct("vatref", "turnover"))
-    return (lines.groupBy("vat_group", "ern")
-            .agg(F.max("paye_empees").alias("e"),
-                 F.max("paye_jobs").alias("paye_jobs"),
-                 F.sum(F.when(rtype == REPRESENTATIVE, F.col("turnover"))).alias("rep"),
-                 F.sum(F.when(rtype.isin(OWN_TURNOVER_TYPES), F.col("turnover"))).alias("own"),
-                 F.collect_set(rep_record).alias("reps")))
-
-
-def with_group_figures(members: DataFrame) -> DataFrame:
-    """Add ``n``, ``t`` and ``g`` of each member's group.
-
-    The window runs over (group, enterprise) rows, never over raw lines,
-    so even a group with a very large number of lines is a handful of
-    rows here. ``g`` sums the group's distinct representative records,
-    so a representative listed by two enterprises counts once.
-    """
-    group = Window.partitionBy("vat_group")
-    reps = F.array_distinct(F.flatten(F.collect_list("reps").over(group)))
-    turnovers = F.filter(F.transform(reps, lambda r: r["turnover"]), lambda x: x.isNotNull())
-    g = F.when(F.size(turnovers) > 0,
-               F.aggregate(turnovers, F.lit(0).cast("bigint"), lambda acc, x: acc + x))
-    return (members
-            .withColumn("n", F.count(F.lit(1)).over(group).cast("bigint"))
-            .withColumn("t", F.sum("e").over(group).cast("bigint"))
-            .withColumn("g", g))
-
-
-def vat_group_stats(members: DataFrame) -> DataFrame:
+    reduced = (matched
+               .groupBy("vat_group", "ern",
+                        F.when(rtype == REPRESENTATIVE, F.col("vatref")).alias("rep_ref"),
+                        F.when(rtype == REPRESENTATIVE, F.col("turnover")).alias("rep_turnover"))
+               .agg(F.sum(F.when(rtype == REPRESENTATIVE, F.col("turnover"))).alias("rep"),
+                    F.sum(F.when(rtype.isin(OWN_TURNOVER_TYPES), F.col("turnover"))).alias("own")))
+    return reduced.join(payroll.select("ern", F.col("paye_empees").alias("e"), "paye_jobs"), "ern")
+
+
+def group_members(records: DataFrame) -> DataFrame:
+    """One row per (vat_group, ern) with the enterprise's own sums in the group."""
+    return (records.groupBy("vat_group", "ern")
+            .agg(F.max("e").alias("e"), F.max("paye_jobs").alias("paye_jobs"),
+                 F.sum("rep").alias("rep"), F.sum("own").alias("own")))
+
+
+def vat_group_stats(records: DataFrame) -> DataFrame:
     """``vat_group, n, t``: distinct enterprises of a group and their employees."""
-    return (members.groupBy("vat_group")
+    return (records.groupBy("vat_group", "ern").agg(F.max("e").alias("e"))
+            .groupBy("vat_group")
             .agg(F.count(F.lit(1)).cast("bigint").alias("n"),
                  F.sum("e").cast("bigint").alias("t")))
 
 
-def enterprise_turnover_parts(lines: DataFrame) -> DataFrame:
+def shared_groups(records: DataFrame) -> DataFrame:
+    """``vat_group, n, t, g`` of the groups with several enterprises.
+
+    ``g`` sums the group's distinct representative records, so one that two
+    enterprises list counts once.
+    """
+    g = (records.where(F.col("rep_ref").isNotNull())
+         .select("vat_group", "rep_ref", "rep_turnover").distinct()
+         .groupBy("vat_group").agg(F.sum("rep_turnover").cast("bigint").alias("g")))
+    return vat_group_stats(records).where(F.col("n") > 1).join(g, "vat_group", "left")
+
+
+def enterprise_turnover_parts(records: DataFrame, groups: DataFrame) -> DataFrame:
     """Per enterprise with a line: every turnover component, payroll figures,
     and ``in_shared`` (whether it belongs to a shared group).
 
-    Lines are read once: a partial aggregate to (group, enterprise), a
-    window over the group, and a partial aggregate to the enterprise.
+    ``records`` and ``groups`` come from :func:`group_records` and
+    :func:`shared_groups`.
     """
-    x = with_group_figures(group_members(lines))
-    shared = F.col("n") > 1
+    x = group_members(records).join(groups, "vat_group", "left")
+    shared = F.col("n").isNotNull()
     ratio = F.try_divide(F.col("e"), F.col("t"))
     share = F.when(shared, F.round(F.col("g").cast("double") * ratio).cast("bigint"))
     parts = x.groupBy("ern").agg(

@@ -41,6 +41,12 @@ def quarantine_summary(bi: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).cast("bigint").alias("variants")))
 
 
+def references_only(delivered: DataFrame) -> DataFrame:
+    """:func:`deliveries` without the columns that the measures don't need."""
+    needed = ["id", "ubrn", "ern", "linked", "PayeRefs", "VatRefs", _COPIES, _VARIANTS]
+    return delivered.select(*needed)
+
+
 def quarantined_rows_of(delivered: DataFrame) -> DataFrame:
     """Each distinct conflicting row of :func:`deliveries`, with its copy count."""
     extra = [c for c in ("ubrn", "ern", "linked") if c in delivered.columns]

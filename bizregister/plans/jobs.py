@@ -32,9 +32,9 @@ RUN_PERIOD = "201809"
 
 
 def _plan(spark: SparkSession, folder: str, share: bool = False,
-          period: str = RUN_PERIOD) -> PeriodPlan:
+          period: str = RUN_PERIOD, narrow: bool = False) -> PeriodPlan:
     """The period plan; ``share`` materialises frames that several steps read."""
-    return PeriodPlan(RegisterInputs(spark, folder), period, share=share)
+    return PeriodPlan(RegisterInputs(spark, folder), period, share=share, narrow=narrow)
 
 
 def _dataset_tag(folder: str) -> str:
@@ -180,42 +180,42 @@ def paye_jobs(spark: SparkSession, folder: str, quarter: str = "dec_jobs",
 
 def vat_lines(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Units' VAT references matched to VAT records and their enterprise's employees."""
-    return _plan(spark, folder, share=True, period=period).lines.drop("paye_jobs")
+    return _plan(spark, folder, share=True, period=period, narrow=True).lines.drop("paye_jobs")
 
 
 def vat_group_stats(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Per VAT group: distinct enterprises with lines and their total employees."""
-    plan = _plan(spark, folder, share=True, period=period)
-    return turnover.vat_group_stats(turnover.group_members(plan.lines))
+    plan = _plan(spark, folder, share=True, period=period, narrow=True)
+    return turnover.vat_group_stats(plan.group_records)
 
 
 def group_turnover(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Representative turnover of the shared VAT groups of each enterprise."""
-    plan = _plan(spark, folder, share=True, period=period)
+    plan = _plan(spark, folder, share=True, period=period, narrow=True)
     return turnover.group_turnover(plan.turnover_parts)
 
 
 def contained_turnover(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Representative turnover in VAT groups held by one enterprise."""
-    plan = _plan(spark, folder, share=True, period=period)
+    plan = _plan(spark, folder, share=True, period=period, narrow=True)
     return turnover.contained_turnover(plan.turnover_parts)
 
 
 def standard_turnover(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Own (type 0 and 2) turnover in VAT groups held by one enterprise."""
-    plan = _plan(spark, folder, share=True, period=period)
+    plan = _plan(spark, folder, share=True, period=period, narrow=True)
     return turnover.standard_turnover(plan.turnover_parts)
 
 
 def apportioned_turnover(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Each enterprise's headcount share of its shared groups' turnover."""
-    plan = _plan(spark, folder, share=True, period=period)
+    plan = _plan(spark, folder, share=True, period=period, narrow=True)
     return turnover.apportioned_turnover(plan.turnover_parts)
 
 
 def enterprise_turnover(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """All turnover components and the total per enterprise with VAT lines."""
-    plan = _plan(spark, folder, share=True, period=period)
+    plan = _plan(spark, folder, share=True, period=period, narrow=True)
     return turnover.enterprise_turnover(plan.turnover_parts)
 
 
@@ -226,7 +226,7 @@ def admin_measures(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -
     period's ``missing_paye_refs`` report next to the register, and counted
     in the log.
     """
-    plan = _plan(spark, folder, share=True, period=period)
+    plan = _plan(spark, folder, share=True, period=period, narrow=True)
     root = fixed_folder(spark, f"register-{_dataset_tag(folder)}")
     report = sink.publish_period(spark, plan.missing_paye_refs,
                                  f"{root}/missing_paye_refs", period)
@@ -238,7 +238,7 @@ def admin_measures(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -
 
 def unpivot_measures(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Each enterprise's non-null measures as cells."""
-    return reshape.unpivot_measures(_plan(spark, folder, share=True, period=period).measures)
+    return reshape.unpivot_measures(_plan(spark, folder, share=True, period=period, narrow=True).measures)
 
 
 # -- regions ---------------------------------------------------------------
@@ -284,7 +284,7 @@ def detect_births(spark: SparkSession, folder: str, period: str = RUN_PERIOD) ->
 
 def assign_prn(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Repeatable sampling fraction for each birth unit."""
-    return enterprises.assign_prn(_plan(spark, folder, share=True, period=period).births)
+    return enterprises.assign_prn(_plan(spark, folder, period=period).birth_units)
 
 
 def new_enterprises(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
@@ -300,7 +300,7 @@ def all_enterprises(spark: SparkSession, folder: str, period: str = RUN_PERIOD)
 def new_legal_units(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Legal-unit records for the birth units (21 columns)."""
     plan = _plan(spark, folder, share=True, period=period)
-    return enterprises.new_legal_units(plan.units_with_ern, plan.births)
+    return enterprises.new_legal_units(plan.birth_units, plan.shared_measures)
 
 
 def unpivot_enterprises(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
@@ -381,6 +381,14 @@ def enterprise_link_markers(spark: SparkSession, folder: str,
     return links.enterprise_link_markers(plan.inputs.enterprise_cells, plan.register_period)
 
 
+def birth_links(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
+    """Links and enterprise markers of the newly born enterprises, for loading into the links table.
+
+    With them the next period's run finds the same enterprise for these units.
+    """
+    return links.birth_links(_plan(spark, folder, period=period).birth_units)
+
+
 def link_consistency(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Stored links whose reverse link is missing."""
     return links.link_consistency(_current(_plan(spark, folder, period=period), "link_cells"))

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from bizregister import schemas
 from bizregister.operators import enterprises as ent
-from bizregister.operators.geography import prepare_lookups
+from bizregister.operators.geography import region_lookup
 from bizregister.operators import payroll, turnover, units
 from bizregister.operators.links import units_from_links
 from bizregister.operators.reshape import pivot_enterprises, unpivot_enterprises
 from bizregister.sources import cells as cell_source
 from bizregister.sources import inputs as input_source
-from bizregister.session import run_folder
+from bizregister.session import temporary_folder
 from bizregister.sources.export import previous_period, publish_period, sorted_export
 
 log = logging.getLogger(__name__)
@@ -96,21 +96,26 @@ class PeriodPlan:
     Frames consumed by several later steps (units with their ern, and the
     measures that refreshed and newly born enterprises share) are
     materialised once on first use; ``share=False`` keeps them lazy for
-    jobs that read them only once.
+    jobs that read them only once. ``narrow=True`` is for jobs that only
+    need the measures: units then keep their ids and references alone.
+    The tables are removed by :meth:`release`, or when the session's JVM ends.
     """
 
-    def __init__(self, inputs: RegisterInputs, period: str, share: bool = True):
+    def __init__(self, inputs: RegisterInputs, period: str, share: bool = True,
+                 narrow: bool = False):
         self.inputs = inputs
         self.spark = inputs.spark
         self.period = period
         self.register_period = previous_period(period)
         self.share = share
+        self.narrow = narrow
         self._written: list[str] = []
 
     def _shared(self, df: DataFrame, name: str) -> DataFrame:
-        if not self.share:
-            return df
-        path = run_folder(self.spark, name)
+        return self._table(df, name) if self.share else df
+
+    def _table(self, df: DataFrame, name: str) -> DataFrame:
+        path = temporary_folder(self.spark, name)
         self._written.append(path)
         return materialise(df, path)
 
@@ -140,6 +145,8 @@ class PeriodPlan:
         rows = units.deliveries(self.inputs.business_index).withColumn(
             "ubrn", F.col("id").cast("string"))
         linked = units.attach_enterprises(rows, self.links, self.period)
+        if self.narrow:
+            linked = units.references_only(linked)
         return self._shared(linked, "deliveries")
 
     @cached_property
@@ -167,11 +174,19 @@ class PeriodPlan:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return turnover.vat_lines(self.units_with_ern, self.inputs.vat, self.payroll)
+        """VAT lines; payroll is a table, so that Spark can split a hot enterprise."""
+        return turnover.vat_lines(self.units_with_ern, self.inputs.vat,
+                                  self._shared(self.payroll, "payroll"))
+
+    @cached_property
+    def group_records(self) -> DataFrame:
+        matched = turnover.matched_records(self.units_with_ern, self.inputs.vat)
+        return self._shared(turnover.group_records(matched, self.payroll), "group-records")
 
     @cached_property
     def turnover_parts(self) -> DataFrame:
-        return turnover.enterprise_turnover_parts(self.lines)
+        groups = self._shared(turnover.shared_groups(self.group_records), "shared-groups")
+        return turnover.enterprise_turnover_parts(self.group_records, groups)
 
     @cached_property
     def measures(self) -> DataFrame:
@@ -184,16 +199,21 @@ class PeriodPlan:
 
     @cached_property
     def regions(self) -> tuple[DataFrame, DataFrame]:
-        """Full-postcode and outward-code lookups, prepared once."""
-        return prepare_lookups(self.inputs.full_regions, self.inputs.outward_regions)
+        """Full-postcode and outward-code lookups, one row per code."""
+        return (self._table(region_lookup(self.inputs.full_regions), "postcode-regions"),
+                self._table(region_lookup(self.inputs.outward_regions), "outward-regions"))
 
     @cached_property
     def existing(self) -> DataFrame:
         return ent.existing_erns(self.inputs.enterprise_cells, self.register_period)
 
+    @cached_property
+    def birth_units(self) -> DataFrame:
+        return ent.birth_units(self.units_with_ern, self._shared(self.existing, "existing"))
+
     @cached_property
     def births(self) -> DataFrame:
-        return ent.detect_births(self.units_with_ern, self.existing, self.shared_measures)
+        return ent.detect_births(self.birth_units, self.shared_measures)
 
     @cached_property
     def stored_enterprises(self) -> DataFrame:
@@ -206,7 +226,7 @@ class PeriodPlan:
 
     @cached_property
     def born(self) -> DataFrame:
-        first = ent.first_units(self.units_with_ern, self.births)
+        first = ent.first_units(self.units_with_ern, self.existing)
         return ent.new_enterprises(first, self.shared_measures, *self.regions)
 
     @cached_property
@@ -244,22 +264,20 @@ def run_period(spark: SparkSession, inputs: RegisterInputs, period: str,
     if on_missing_paye not in ("fail", "continue"):
         raise ValueError("on_missing_paye must be 'fail' or 'continue'")
     plan = PeriodPlan(inputs, period)
-
-    publish_period(spark, plan.quarantined, f"{register_root}/quarantine", period)
-
-    missing_path = publish_period(spark, plan.missing_paye_refs,
-                                  f"{register_root}/missing_paye_refs", period)
-    missing = spark.read.parquet(missing_path).count()
-    if missing:
-        message = f"{missing} unit PAYE references are not in payroll; see {missing_path}"
-        if on_missing_paye == "fail":
-            plan.release()
-            raise MissingPayeReferences(message)
-        log.warning(message)
-
-    published = publish_period(spark, sorted_export(plan.export),
-                               f"{register_root}/enterprise_export", period)
-    plan.release()
+    try:
+        publish_period(spark, plan.quarantined, f"{register_root}/quarantine", period)
+        missing_path = publish_period(spark, plan.missing_paye_refs,
+                                      f"{register_root}/missing_paye_refs", period)
+        missing = spark.read.parquet(missing_path).count()
+        if missing:
+            message = f"{missing} unit PAYE references are not in payroll; see {missing_path}"
+            if on_missing_paye == "fail":
+                raise MissingPayeReferences(message)
+            log.warning(message)
+        published = publish_period(spark, sorted_export(plan.export),
+                                   f"{register_root}/enterprise_export", period)
+    finally:
+        plan.release()
     return spark.read.parquet(published).select(*schemas.EXPORT_COLUMNS)
 
 

@@ -510,11 +510,11 @@ ENTERPRISE_LINK_MARKERS = r"""
 SELECT DISTINCT row_key, 'l' AS family, 'ern' AS qualifier, 'ENT' AS value
 FROM enterprise_cells WHERE period = '201808'"""
 
-LEGAL_UNIT_LINKS = _with(*_UNIT_CHAIN, r"""paye AS (SELECT DISTINCT ubrn, p FROM (SELECT ubrn, unnest(PayeRefs) AS p FROM units_with_ern)
+_LINKED_REFERENCES = r"""paye AS (SELECT DISTINCT ubrn, p FROM (SELECT ubrn, unnest(PayeRefs) AS p FROM units_with_ern)
            WHERE p IS NOT NULL AND NOT regexp_matches(p, '^\s*$')),
 vat AS (SELECT DISTINCT ubrn, """ + _PAD.format(x="CAST(v AS VARCHAR)") + r""" AS v
-        FROM (SELECT ubrn, unnest(VatRefs) AS v FROM units_with_ern) WHERE v IS NOT NULL)""",
-    body=r"""SELECT row_key, 'l' AS family, qualifier, value FROM (
+        FROM (SELECT ubrn, unnest(VatRefs) AS v FROM units_with_ern) WHERE v IS NOT NULL)"""
+_LINKS_OF_UNITS = r"""SELECT row_key, 'l' AS family, qualifier, value FROM (
   SELECT 'LEU~' || ubrn AS row_key, 'p_ENT' AS qualifier, ern AS value FROM units_with_ern
   UNION ALL SELECT 'ENT~' || ern, 'c_' || ubrn, 'LEU' FROM units_with_ern
   UNION ALL SELECT 'LEU~' || ubrn, 'c_' || CompanyNo, 'CH' FROM units_with_ern
@@ -524,7 +524,14 @@ vat AS (SELECT DISTINCT ubrn, """ + _PAD.format(x="CAST(v AS VARCHAR)") + r""" A
   UNION ALL SELECT 'LEU~' || ubrn, 'c_' || p, 'PAYE' FROM paye
   UNION ALL SELECT 'PAYE~' || p, 'p_LEU', ubrn FROM paye
   UNION ALL SELECT 'LEU~' || ubrn, 'c_' || v, 'VAT' FROM vat
-  UNION ALL SELECT 'VAT~' || v, 'p_LEU', ubrn FROM vat)""")
+  UNION ALL SELECT 'VAT~' || v, 'p_LEU', ubrn FROM vat)"""
+LEGAL_UNIT_LINKS = _with(*_UNIT_CHAIN, _LINKED_REFERENCES, body=_LINKS_OF_UNITS)
+
+BIRTH_LINKS = _with(*_UNIT_CHAIN, r"""birth_units AS (SELECT * FROM units_with_ern WHERE ern NOT IN (
+  SELECT reverse(row_key) FROM enterprise_cells WHERE period = '201808'))""",
+    _LINKED_REFERENCES.replace("units_with_ern", "birth_units"),
+    body=_LINKS_OF_UNITS.replace("units_with_ern", "birth_units") + r"""
+UNION ALL SELECT DISTINCT reverse(ern), 'l', 'ern', 'ENT' FROM birth_units""")
 
 LINK_CONSISTENCY = _with(_current("link_cells", "cur"), r"""expected AS (
   SELECT row_key, qualifier, value,
@@ -626,7 +633,7 @@ RETRACT_LINKS = _with(_current("link_cells", "cur"), r"""gone AS (
     AND value IN (SELECT ubrn FROM gone))""")
 
 APPLY_CHANGES = _with(_current("enterprise_cells", "cur"), r"""ch AS (SELECT DISTINCT * FROM register_changes WHERE period = '201808'
-            AND (op = 'delete_record' OR qualifier IS NOT NULL)),
+            AND (op = 'delete_record' OR (qualifier IS NOT NULL AND (op <> 'put' OR value IS NOT NULL)))),
 puts AS (SELECT row_key, family, qualifier, value FROM ch WHERE op = 'put'
          QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier
                                     ORDER BY ts DESC, value DESC NULLS LAST) = 1)""",
@@ -639,7 +646,7 @@ WHERE row_key NOT IN (SELECT row_key FROM ch WHERE op = 'delete_record')
 UNION ALL SELECT row_key, family, qualifier, value FROM puts""")
 
 STREAM_REGISTER_CHANGES = _with(_current("enterprise_cells", "cur"), r"""ch AS (SELECT DISTINCT * FROM register_changes WHERE period = '201808'
-            AND (op = 'delete_record' OR qualifier IS NOT NULL)),
+            AND (op = 'delete_record' OR (qualifier IS NOT NULL AND (op <> 'put' OR value IS NOT NULL)))),
 versions AS (
   SELECT row_key, family, qualifier, value, ts FROM cur
   UNION ALL SELECT row_key, family, qualifier, value, ts FROM ch WHERE op = 'put'),
@@ -721,6 +728,7 @@ BY_QUERY = {
     "reporting_unit_links": REPORTING_UNIT_LINKS,
     "enterprise_link_markers": ENTERPRISE_LINK_MARKERS,
     "legal_unit_links": LEGAL_UNIT_LINKS,
+    "birth_links": BIRTH_LINKS,
     "link_consistency": LINK_CONSISTENCY,
     "hierarchy_counts": HIERARCHY_COUNTS,
     "orphan_returns": ORPHAN_RETURNS,

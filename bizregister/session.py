@@ -35,6 +35,20 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def temporary_folder(spark: SparkSession, name: str) -> str:
+    """A new shared folder that Hadoop deletes when this application's JVM ends."""
+    folder = run_folder(spark, name)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return folder
+
+
 def fixed_folder(spark: SparkSession, name: str) -> str:
-    """A stable folder under the work folder, shared by reruns of one job."""
-    return f"{work_dir(spark)}/{name}"
+    """A folder for lasting tables and stream progress, the same in every session.
+
+    It lies under ``spark.bizregister.dir``, or else directly under the folder
+    that ``spark.checkpoint.dir`` names (Spark's own checkpoints go to a new
+    subfolder of it in each session).
+    """
+    root = spark.conf.get("spark.bizregister.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    return f"{(root or work_dir(spark)).rstrip('/')}/{name}"

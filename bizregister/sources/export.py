@@ -1,12 +1,12 @@
 """Writing the register: sorted exports, period publishing and archives.
 
-Register tables are Parquet folders partitioned by ``period=yyyyMM``.
-Publishing a period writes the new content to a hidden staging folder
-first and then swaps it in with file-system renames, so a reader sees the
-old period or the new one, never a half-written one, and a job stopped
-part-way leaves the published period untouched. The replaced folder is
-kept under ``_superseded`` (hidden from readers) rather than deleted, so
-a bad publish can be rolled back.
+A register table keeps each version of a period in a folder of its own,
+``period=yyyyMM/version=…``. A version is published by one last step: an
+empty marker file, whose name gives the version's number, is created under
+``_versions``. Readers take the highest-numbered version of each period, so
+they see the old period or the new one, never a half-written one or none,
+and a job stopped at any point leaves the published period as it was.
+Earlier versions stay, for rollback and for readers that still hold them.
 """
 
 from __future__ import annotations
@@ -53,36 +53,40 @@ def _hadoop(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _markers(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder in order; none if it doesn't exist."""
+    path, fs = _hadoop(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+
+
 def publish_period(spark: SparkSession, content: DataFrame, target: str, period: str,
                    partition: str = "period") -> str:
     """Replace one period of the table at ``target`` with ``content``.
 
-    Other periods are not touched. ``content`` must not be read from the
-    period it replaces unless it was materialised first. A DataFrame read
-    from the target before publishing keeps its old file listing; read the
-    target again afterwards. Returns the published folder.
+    Other periods are not touched. A DataFrame read from the target before
+    keeps the version it was read from; read the target again afterwards.
+    Returns the folder of the published version.
     """
-    tag = uuid.uuid4().hex[:12]
     folder = f"{partition}={period}"
-    staging = f"{target}/_staging/{folder}-{tag}"
-    content.drop(partition).write.mode("errorifexists").parquet(staging)
-
-    final, fs = _hadoop(spark, f"{target}/{folder}")
-    staged, _ = _hadoop(spark, staging)
-    if fs.exists(final):
-        retired, _ = _hadoop(spark, f"{target}/_superseded/{folder}-{tag}")
-        fs.mkdirs(retired.getParent())
-        if not fs.rename(final, retired):
-            raise IOError(f"could not retire {final}")
-    fs.mkdirs(final.getParent())
-    if not fs.rename(staged, final):
-        raise IOError(f"could not publish {staged} as {final}")
-    return f"{target}/{folder}"
+    versions = _markers(spark, f"{target}/_versions/{folder}")
+    number = int(versions[-1].split("-")[0]) + 1 if versions else 1
+    version = f"{number:08d}-{uuid.uuid4().hex[:12]}"
+    path = f"{target}/{folder}/version={version}"
+    content.drop(partition).write.mode("errorifexists").parquet(path)
+
+    marker, fs = _hadoop(spark, f"{target}/_versions/{folder}/{version}")
+    fs.create(marker, False).close()
+    return path
 
 
 def read_published(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """Read a period-partitioned register table; ``period`` stays a string."""
-    return spark.read.schema(schema).parquet(target)
+    """The current version of every period of a register table, in the schema's column order."""
+    current = [f"{target}/{folder}/version={_markers(spark, f'{target}/_versions/{folder}')[-1]}"
+               for folder in _markers(spark, f"{target}/_versions")]
+    if not current:
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).option("basePath", target).parquet(*current)
+            .select(*schema.fieldNames()))
 
 
 def archive_previous_period(spark: SparkSession, tables: dict[str, DataFrame],

@@ -12,10 +12,10 @@ A value survives when its time is after every delete that covers it (a
 delete wins a tie), and the cell's final value is its latest survivor.
 These maxima are idempotent and commutative, so repeated events and late
 events change nothing beyond what they must, and no watermark is needed to
-drop late data: the streaming state holds one row per touched cell.
+drop late data.
 
-The streaming aggregate runs in update mode; each micro-batch writes the
-changed summaries to a new folder. A restart resumes from the checkpoint,
+The stream keeps no state: each micro-batch writes the summaries of its own
+events to a new folder. A restart resumes from the checkpoint,
 and a batch written twice is harmless because the final merge takes maxima
 again.
 """
@@ -88,16 +88,13 @@ def start_change_stream(spark: SparkSession, source_dir: str, period: str, state
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     events = reader.parquet(source_dir).where(F.col("period") == F.lit(period))
-    # No dropDuplicates: repeated events cannot change a maximum, and
-    # deduplicating a stream without a watermark would keep every event in state.
-    summaries = change_summaries(addressable(events))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         folder = f"{state_dir}/summaries/batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
-        batch.write.mode("errorifexists").parquet(folder)
+        # No dropDuplicates: repeated events cannot change a maximum.
+        change_summaries(addressable(batch)).write.mode("errorifexists").parquet(folder)
 
-    writer = (summaries.writeStream
-              .outputMode("update")
+    writer = (events.writeStream
               .option("checkpointLocation", f"{state_dir}/_checkpoint")
               .foreachBatch(write_batch))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

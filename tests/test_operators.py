@@ -18,7 +18,10 @@ LINE = "ern string, ubrn string, vatref string, vat_group string, turnover bigin
 
 def _parts(spark, lines):
     df = spark.createDataFrame(lines, LINE)
-    return {r["ern"]: r.asDict() for r in turnover.enterprise_turnover_parts(df).collect()}
+    payroll = df.select("ern", "paye_empees", "paye_jobs").distinct()
+    records = turnover.group_records(df.drop("paye_empees", "paye_jobs"), payroll)
+    parts = turnover.enterprise_turnover_parts(records, turnover.shared_groups(records))
+    return {r["ern"]: r.asDict() for r in parts.collect()}
 
 
 def test_share_is_rounded_in_double_precision(spark):

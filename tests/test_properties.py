@@ -28,7 +28,8 @@ def test_total_is_the_sum_of_its_parts(spark, folder):
 
 def test_shares_add_up_to_the_group_turnover(spark, folder):
     plan = PeriodPlan(RegisterInputs(spark, folder), "201809", share=False)
-    members = turnover.with_group_figures(turnover.group_members(plan.lines))
+    members = turnover.group_members(plan.group_records).join(
+        turnover.shared_groups(plan.group_records), "vat_group")
     share = F.round(F.col("g").cast("double") * F.try_divide(F.col("e"), F.col("t")))
     groups = (members.where((F.col("n") > 1) & F.col("g").isNotNull() & (F.col("t") > 0))
               .groupBy("vat_group")

@@ -14,6 +14,7 @@ from bizregister.plans import jobs
 from bizregister.plans.period import PeriodPlan, RegisterInputs
 from bizregister.sources import cells as cell_source
 from bizregister.sources import export as sink
+from bizregister.session import fixed_folder
 from bizregister.streaming import register_changes as stream
 
 
@@ -63,7 +64,8 @@ def test_period_change_set_turns_old_into_new(spark, small):
 def test_publish_replaces_one_period_only(spark, small, scratch_dir):
     cells = cell_source.read_cells(spark, f"{small}/enterprise_cells.parquet")
     target = f"{scratch_dir}/register"
-    cells.write.partitionBy("period").parquet(target)
+    for period in ("201807", "201808"):
+        sink.publish_period(spark, cells.where(F.col("period") == period), target, period)
     before = _rows(cells.where(F.col("period") == "201807"))
     content = cell_source.current_cells(cells, "201808")
 
@@ -138,13 +140,12 @@ def _scans(plan: str, table: str) -> int:
 
 
 def test_measures_read_each_input_once(spark, small):
-    """The measures read the shared units table, not the raw index again,
-    and the turnover steps read the VAT records once."""
+    """The measures read tables of reduced records, no input a second time."""
     plan = jobs.admin_measures(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert _scans(plan, "business_index") == 0
     assert _scans(plan, "link_cells") == 0
-    assert _scans(plan, "vat_returns") == 1
-    assert _scans(plan, "paye_returns") == 1
+    assert _scans(plan, "vat_returns") == 0
+    assert _scans(plan, "paye_returns") == 0
 
 
 def test_change_set_reads_the_stored_register_once(spark, small):
@@ -233,7 +234,8 @@ def test_archive_files_are_sorted_by_key_and_qualifier(spark, small, scratch_dir
 def test_failed_publish_leaves_the_period_untouched(spark, small, scratch_dir):
     cells = cell_source.read_cells(spark, f"{small}/enterprise_cells.parquet")
     target = f"{scratch_dir}/register"
-    cells.write.partitionBy("period").parquet(target)
+    for period in ("201807", "201808"):
+        sink.publish_period(spark, cells.where(F.col("period") == period), target, period)
     cols = schemas.CELLS.fieldNames()
     before = _rows(sink.read_published(spark, target, schemas.CELLS).select(*cols))
     # Division by zero fails the write job part-way (ANSI mode, Spark's default, raises).
@@ -243,3 +245,19 @@ def test_failed_publish_leaves_the_period_untouched(spark, small, scratch_dir):
         sink.publish_period(spark, broken, target, "201808")
     after = _rows(sink.read_published(spark, target, schemas.CELLS).select(*cols))
     assert after == before
+
+
+def test_a_stop_before_the_last_step_leaves_the_old_period(spark, small, scratch_dir):
+    cells = cell_source.read_cells(spark, f"{small}/enterprise_cells.parquet")
+    target = f"{scratch_dir}/register"
+    sink.publish_period(spark, cells.where(F.col("period") == "201808"), target, "201808")
+    before = _rows(sink.read_published(spark, target, schemas.CELLS))
+    # A version whose files are complete, but which no marker names yet.
+    cells.limit(5).drop("period").write.parquet(f"{target}/period=201808/version=00000002-stopped")
+    after = sink.read_published(spark, target, schemas.CELLS)
+    assert after.columns == schemas.CELLS.fieldNames() and _rows(after) == before
+
+
+def test_lasting_tables_stay_in_one_folder_across_sessions(spark):
+    root = spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    assert fixed_folder(spark, "register") == f"{root}/register"

@@ -1,4 +1,4 @@
-"""Hand-derived results for eight legal units, in two register scenarios.
+"""Hand-derived results for six legal units, in two register scenarios.
 
 The units, payroll and VAT rows below are made up for the test; the
 expected figures were worked out by hand from the measure rules.
@@ -17,19 +17,14 @@ from bizregister.plans.period import MissingPayeReferences, RegisterInputs, run_
 
 # name, ubrn, legal status, payroll returns, VAT records (turnover, type)
 UNITS = [
-    ("a", 100002826247, "4", {"1151L": (1, 2, 3, 4)}, {123123123000: (390, 0)}),
-    ("b", 100000246017, "2", {"1152L": (5, 6, None, 8), "1153L": (9, 1, 2, 3)},
-     {111222333000: (585, 1)}),
-    ("c", 100000827984, "1", {"1154L": (4, None, 6, 7), "1155L": (8, 9, 1, 2)},
-     {111222333001: (590, 3)}),
-    ("d", 100000459235, "2", {"1166L": (1, 1, 2, 3), "1177L": (None,) * 4},
-     {555666777000: (1000, 1), 555666777001: (320, 3)}),
-    ("e", 100000508723, "3", {"1188L": (2, 2, 2, 2), "1199L": (None,) * 4},
-     {555666777002: (340, 3)}),
-    ("f", 100000508724, "4", {"5555L": (None,) * 4, "3333L": (1, 1, 2, 3)},
-     {999888777000: (260, 0)}),
-    ("g", 100000601835, "1", {"9876L": (6, 5, 4, 5)}, {555666777003: (260, 3)}),
-    ("h", 999000508999, "1", {"1999Z": (1, 3, 4, 5)}, {919100010000: (85, 1)}),
+    ("p", 300000001001, "2", {"QX101": (10, 12, 14, 16)}, {410000000001: (900, 0)}),
+    ("q", 300000001002, "3", {"QX102": (3, None, 5, 4), "QX103": (None, 2, None, None)},
+     {420000000007: (1200, 1)}),
+    ("r", 300000001003, "1", {"QX104": (20, 22, None, 24)},
+     {430000000001: (5000, 1), 430000000002: (70, 0)}),
+    ("s", 300000001004, "4", {"QX105": (7, 7, 7, 6)}, {430000000003: (410, 3)}),
+    ("t", 300000001005, "2", {"QX106": (1, 2, 2, 2)}, {420000000008: (333, 2)}),
+    ("u", 300000001006, "3", {"QX107": (2, 2, 2, 2)}, {440000000001: (650, 2)}),
 ]
 UBRN = {name: str(ubrn) for name, ubrn, *_ in UNITS}
 LOAD_TIME = dt.datetime(2018, 8, 1, 2, 0)
@@ -67,35 +62,32 @@ def _measures(spark, folder):
 
 
 def test_grouped_units(spark, scratch_dir):
-    groups = {"a": "E1", "b": "E2", "c": "E2", "d": "E3", "e": "E3", "f": "E3",
-              "g": "E4", "h": "E5"}
+    groups = {"p": "E1", "q": "E2", "t": "E2", "r": "E3", "s": "E4", "u": "E4"}
     _write_inputs(spark, scratch_dir, groups)
     got = _measures(spark, scratch_dir)
     assert got == {
-        "E1": (2, 4, None, None, 390, None, 390),
-        "E2": (17, 20, 585, None, None, None, 585),
-        "E3": (5, 8, None, 500, 260, 1000, 760),
-        "E4": (5, 5, None, 500, None, 1000, 500),
-        "E5": (3, 5, 85, None, None, None, 85),
+        "E1": (13, 16, None, None, 900, None, 900),
+        "E2": (5, 6, 1200, None, 333, None, 1533),
+        # 22 and 8 of 30 employees share 5000; the type 0 record of a shared group counts for nobody.
+        "E3": (22, 24, None, 3667, None, 5000, 3667),
+        "E4": (8, 8, None, 1333, 650, 5000, 1983),
     }
 
 
 def test_empty_register(spark, scratch_dir):
     _write_inputs(spark, scratch_dir, {})
     expected = {
-        "a": (2, 4, None, None, 390, None, 390, 0, 2),
-        "b": (8, 11, None, 275, None, 585, 275, 1, 9),
-        "c": (9, 9, None, 310, None, 585, 310, 0, 9),
-        "d": (1, 3, None, 125, None, 1000, 125, 1, 2),
-        "e": (2, 2, None, 250, None, 1000, 250, 2, 4),
-        "f": (1, 3, None, None, 260, None, 260, 0, 1),
-        "g": (5, 5, None, 625, None, 1000, 625, 0, 5),
-        "h": (3, 5, 85, None, None, None, 85, 0, 3),
+        "p": (13, 16, None, None, 900, None, 900, 1, 14),
+        "q": (3, 4, None, 900, None, 1200, 900, 2, 5),
+        "r": (22, 24, None, 3929, None, 5000, 3929, 0, 22),
+        "s": (6, 6, None, 1071, None, 5000, 1071, 0, 6),
+        "t": (1, 2, None, 300, None, 1200, 300, 1, 2),
+        "u": (2, 2, None, None, 650, None, 650, 2, 4),
     }
     cols = ["paye_empees", "paye_jobs", "cntd_turnover", "app_turnover", "std_turnover",
             "grp_turnover", "ent_turnover", "working_props", "employment"]
     rows = {r["ern"]: r for r in jobs.all_enterprises(spark, scratch_dir).collect()}
-    assert len(rows) == 8
+    assert len(rows) == len(UNITS)
     for unit, figures in expected.items():
         row = rows[_new_ern(UBRN[unit])]
         assert tuple(row[c] for c in cols) == figures, unit
@@ -122,3 +114,11 @@ def test_run_period_on_unknown_paye(spark, scratch_dir, on_missing):
     again = sorted(map(tuple, run_period(spark, inputs, "201809", root,
                                          on_missing_paye="continue").collect()))
     assert first == again and len(first) > 0
+
+
+def test_birth_links_keep_the_enterprise_ids_of_the_next_period(spark, scratch_dir):
+    _write_inputs(spark, scratch_dir, {"p": "E1"})
+    links = jobs.birth_links(spark, scratch_dir).select(F.lit("201809").alias("period"), "*", F.lit(LOAD_TIME).alias("ts"))
+    links.write.mode("append").parquet(f"{scratch_dir}/link_cells.parquet")
+    erns = {r["ubrn"]: r["ern"] for r in jobs.link_units(spark, scratch_dir, "201810").collect()}
+    assert erns == {UBRN[u]: "E1" if u == "p" else _new_ern(UBRN[u]) for u in UBRN}

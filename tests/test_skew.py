@@ -5,11 +5,14 @@ All rows are made up for the test.
 
 import datetime as dt
 import random
+import time
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from bizregister import schemas
+from bizregister.operators import turnover
 from bizregister.plans import jobs
 from bizregister.plans.reference_sql import BY_QUERY
 from compare import compare
@@ -71,3 +74,17 @@ def test_skewed_inputs_give_exact_results(spark, skewed, name):
 def test_the_hot_enterprise_is_one_row(spark, skewed):
     rows = jobs.admin_measures(spark, skewed).where(f"ern = '{HOT_ERN}'").collect()
     assert len(rows) == 1 and rows[0]["paye_empees"] is not None
+
+
+def test_a_group_of_many_enterprises_takes_linear_work(spark):
+    n = 20_000
+    each = spark.range(n).select(F.col("id").cast("string").alias("ern"))
+    matched = each.select(F.lit("955555").alias("vat_group"), "ern", F.concat(F.lit("955555"), F.lpad("ern", 6, "0")).alias("vatref"),
+                          F.lit(10).cast("long").alias("turnover"), F.lit(1).alias("record_type"))
+    payroll = each.select("ern", F.lit(2).cast("long").alias("paye_empees"), F.lit(3).cast("long").alias("paye_jobs"))
+    records = turnover.group_records(matched, payroll)
+    started = time.monotonic()
+    rows = turnover.enterprise_turnover_parts(records, turnover.shared_groups(records)).groupBy(
+        "grp_turnover", "app_turnover").count().collect()
+    assert [tuple(r) for r in rows] == [(10 * n, 10, n)]
+    assert time.monotonic() - started < 60
