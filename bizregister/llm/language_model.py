@@ -29,10 +29,12 @@ from bizregister.llm.words import U64, by_size, mix, split_words
 
 #: Stands for the end of a text, and before its first word.
 END = U64(0x656E64)
-#: Bytes of text whose words, or pairs, share a shard. A pair shard then merges some 10 million counts.
-WORD_SHARD, PAIR_SHARD = 400_000_000, 100_000_000
+#: Bytes of text whose words, or pairs, share a shard. A pair shard then merges some 3 million counts.
+WORD_SHARD, PAIR_SHARD = 250_000_000, 30_000_000
 #: Different keys a task gathers before it sends them on.
-GATHERED = 8_000_000
+GATHERED = 4_000_000
+#: Pairs whose words are summed at once.
+SUMMED = 1_000_000
 PACKED = "shard int, keys binary, counts binary"
 
 
@@ -226,11 +228,14 @@ def train_bigrams(docs: DataFrame, text_col: str = "text") -> BigramModel:
         keys, counts = _unpacked(table, U64)
         write_array(folder, f"pairs-{shard}.keys", keys)
         write_array(folder, f"pairs-{shard}.counts", counts)
-        pairs = _unmix(keys)
-        # One row for the second word of each pair, one for the first by how often the pair was seen.
-        ones = np.zeros((2 * len(pairs), 4), np.uint32)
-        ones[np.arange(len(ones)), np.append(np.zeros(len(pairs), int), np.minimum(counts, 3))] = 1
-        used, stats = _sum_by_key(np.append(pairs & U64(0xFFFFFFFF), pairs >> U64(32)).astype(np.uint32), ones)
+        used, stats = np.zeros(0, np.uint32), np.zeros((0, 4), np.uint32)
+        for i in range(0, len(keys), SUMMED):
+            pairs, seen = _unmix(keys[i:i + SUMMED]), np.minimum(counts[i:i + SUMMED], 3)
+            # One row for the second word of each pair, one for the first by how often the pair was seen.
+            ones = np.zeros((2 * len(pairs), 4), np.uint32)
+            ones[np.arange(len(ones)), np.append(np.zeros(len(pairs), int), seen)] = 1
+            ids = np.append(pairs & U64(0xFFFFFFFF), pairs >> U64(32)).astype(np.uint32)
+            used, stats = _sum_by_key(np.append(used, ids), np.concatenate([stats, ones]))
         rows = _pack(used, stats, np.searchsorted(used, draft.word_starts))
         return pa.Table.from_batches([rows]).append_column("n", pa.array(
             [_histogram(counts) if i == 0 else None for i in range(rows.num_rows)], pa.list_(pa.int64())))
