@@ -29,7 +29,7 @@ def current_cells(cells: DataFrame, period: str, *,
     """Current cells of one period: ``row_key, family, qualifier, value, ts``.
 
     The period filter reaches the Parquet scan. Versions are resolved with
-    one hash aggregate on the cell coordinates, which spreads even a very
+    one aggregate on the cell coordinates, which spreads even a very
     large record over many tasks. ``cluster_by_record`` instead shuffles on
     ``row_key`` alone, so that a following per-record aggregate reuses the
     same partitioning; use it only where records are known to be small.
