@@ -78,11 +78,15 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
                        F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
 
 
+def in_64ths(embeddings: DataFrame) -> DataFrame:
+    """Components as whole numbers of 64ths, rounded down; null where they are not finite."""
+    finite = lambda x: F.when(F.abs(x) < float("inf"), F.floor(x * 64).cast("double"))  # floor() alone makes NaN 0
+    return embeddings.select("vec_id", F.transform("embedding", lambda x: finite(x.cast("double"))).alias("embedding"))
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best inner products for every twentieth embedding, on components in 64ths."""
-    vectors = read_table(spark, folder, "embeddings").select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double")).alias("embedding"))
-    return top_k(vectors, F.col("vec_id") % 20 == 0, k=20)
+    return top_k(in_64ths(read_table(spark, folder, "embeddings")), F.col("vec_id") % 20 == 0, k=20)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

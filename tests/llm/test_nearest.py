@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bizregister.llm.jobs import in_64ths
 from bizregister.llm.nearest import top_k
 
 
@@ -34,3 +35,11 @@ def test_few_rows(spark):
     one = spark.createDataFrame([(0, [1.0])], "vec_id long, embedding array<double>")
     assert top_k(one, F.lit(True)).count() == 0
     assert top_k(one.limit(0), F.lit(True)).count() == 0
+
+
+def test_components_that_are_not_finite_take_no_part(spark):
+    nan, inf = float("nan"), float("inf")
+    rows = [(0, [0.5, -0.01]), (1, [nan, 1.0]), (2, [inf, 1.0]), (3, [-inf, 1.0]), (4, [None, 1.0]), (5, None), (6, [0.999, 0.0])]
+    frame = in_64ths(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    assert frame.first().embedding == [32.0, -1.0]
+    assert [tuple(r) for r in top_k(frame, F.col("vec_id") == 0).collect()] == [(0, 1, 6, 32 * 63)]
