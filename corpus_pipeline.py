@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, folder) and keeps, changes or encodes all
 documents that its predecessor left. Between stages the documents are written
 as Parquet, so a lost executor repeats no earlier stage.
+
+Null and empty texts pass every stage like other texts. Documents without an id
+can be neither compared nor reported, so only the quality stage can drop them.
+Rows that repeat an id are one document: they stay or go together.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near duplicates keep the document with the smallest id."""
     groups = near_duplicates(docs, shingle=3, distance=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
