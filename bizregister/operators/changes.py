@@ -144,3 +144,42 @@ def period_change_set(old: DataFrame, new: DataFrame, family: str = "d") -> Data
         F.when(F.col("op") != DELETE_RECORD, F.col("attribute")).alias("attribute"),
         F.when(F.col("op") == PUT, F.col("value")).alias("value"),
         "op")
+
+
+def compare_links(current_links: DataFrame, new_links: DataFrame) -> DataFrame:
+    """One row per link cell: its ``old`` and ``new`` value, and whether it is ``untouched``.
+
+    Only the links of legal units are replaced. Enterprise markers and the
+    links of local and reporting units are untouched.
+    """
+    rk = F.col("row_key")
+    replaced = rk.rlike("^(LEU|CH|VAT|PAYE)~") | (rk.startswith("ENT~") & (F.col("value") == "LEU"))
+    null = F.lit(None).cast("string")
+    old = current_links.where(F.col("family") == "l").select(
+        rk.alias("key"), F.col("qualifier").alias("attribute"),
+        F.when(replaced, F.col("value")).alias("old"), null.alias("new"), (~replaced).alias("untouched"))
+    new = new_links.select(rk.alias("key"), F.col("qualifier").alias("attribute"), null.alias("old"),
+                           F.col("value").alias("new"), F.lit(False).alias("untouched"))
+    return old.unionByName(new).groupBy("key", "attribute").agg(
+        F.max("old").alias("old"), F.min("new").alias("new"), F.max("untouched").alias("untouched"))
+
+
+def surviving_records(compared: DataFrame) -> DataFrame:
+    """Keys of :func:`compare_links` that keep or gain a cell."""
+    return compared.where("new is not null or untouched").select("key").distinct()
+
+
+def link_period_change_set(compared: DataFrame, surviving: DataFrame) -> DataFrame:
+    """Changes that replace the old legal-unit links by the new ones, deletes to apply first.
+
+    Both inputs are read more than once, and an enterprise may have very many
+    links: write them as tables, so that Spark can split its join.
+    """
+    null = F.lit(None).cast("string")
+    row = lambda df, attribute, value, op: df.select(
+        "key", F.lit("l").alias("family"), attribute.alias("attribute"), value.alias("value"), F.lit(op).alias("op"))
+    puts = compared.where("new is not null and (old is null or old != new)")
+    lost = compared.where("old is not null and new is null").select("key", "attribute")
+    return (row(puts, F.col("attribute"), F.col("new"), PUT)
+            .unionByName(row(lost.join(surviving, "key", "left_semi"), F.col("attribute"), null, DELETE_ATTRIBUTE))
+            .unionByName(row(lost.select("key").distinct().join(surviving, "key", "left_anti"), null, null, DELETE_RECORD)))

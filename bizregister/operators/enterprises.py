@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bizregister import schemas
 from bizregister.functions.columns import (
-    DEFAULT_ADDRESS1, DEFAULT_POSTCODE, employment, sampling_prn, whole_int,
+    DEFAULT_ADDRESS1, DEFAULT_POSTCODE, blank_to_null, employment, sampling_prn, whole_int,
     whole_number, working_props,
 )
 from bizregister.operators.geography import assign_region
@@ -25,6 +25,9 @@ from bizregister.sources.cells import latest_value, record_keys
 # Salt of the sampling fraction given to newly born units.
 PRN_SALT = "prn"
 
+# Legal-unit fields that no delivery holds; the register keeps them.
+LEGAL_UNIT_KEPT = ["prn", "trading_style", "birth_date", "death_date", "death_code"]
+
 
 def existing_erns(enterprise_cells: DataFrame, period: str) -> DataFrame:
     """``ern`` of every enterprise record stored for the period."""
@@ -130,6 +133,25 @@ def new_legal_units(births: DataFrame, measures: DataFrame,
     )
 
 
+def all_legal_units(units_with_ern: DataFrame, measures: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every unit of the index as a legal-unit record, with what only the register knows.
+
+    ``stored`` has one row per ``row_key`` with the fields of
+    :data:`LEGAL_UNIT_KEPT`. A unit without a stored sampling fraction gets a
+    repeatable new one.
+    """
+    kept = stored.select(F.col("row_key").alias("_key"), *(
+        F.col(c).alias(f"_{c}") for c in LEGAL_UNIT_KEPT))
+    x = (new_legal_units(units_with_ern, measures)
+         .withColumn("_key", F.concat(F.reverse("ern"), F.lit("~"), F.col("ubrn")))
+         .join(kept, "_key", "left"))
+    for c in ("trading_style", "death_date", "death_code"):
+        x = x.withColumn(c, blank_to_null(f"_{c}"))
+    return (x.withColumn("birth_date", F.coalesce("_birth_date", F.lit("")))
+            .withColumn("prn", F.coalesce(blank_to_null("_prn"), "prn"))
+            .select(*schemas.LEGAL_UNIT_COLUMNS))
+
+
 def all_enterprises(refreshed: DataFrame, born: DataFrame) -> DataFrame:
     return refreshed.unionByName(born)
 

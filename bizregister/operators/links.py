@@ -67,10 +67,14 @@ def legal_unit_links(units_with_ern: DataFrame) -> DataFrame:
 
 def birth_links(births: DataFrame) -> DataFrame:
     """:func:`legal_unit_links` of birth units, and one marker per new enterprise."""
-    markers = births.select("ern").distinct().select(
+    return legal_unit_links(births).unionByName(markers_of(births.select("ern").distinct()))
+
+
+def markers_of(enterprises: DataFrame) -> DataFrame:
+    """The marker link of each row's ``ern``."""
+    return enterprises.select(
         F.reverse("ern").alias("row_key"), F.lit(LINK_FAMILY).alias("family"),
         F.lit("ern").alias("qualifier"), F.lit("ENT").alias("value"))
-    return legal_unit_links(births).unionByName(markers)
 
 
 def _unit_ids(cells: DataFrame, period: str, names: list[str]) -> DataFrame:
@@ -81,9 +85,13 @@ def _unit_ids(cells: DataFrame, period: str, names: list[str]) -> DataFrame:
 
 
 def local_unit_links(local_cells: DataFrame, period: str) -> DataFrame:
-    """Four links per local unit: to its enterprise and reporting unit, both ways."""
-    ids = _unit_ids(local_cells, period, ["lurn", "ern", "rurn"]).where(
-        F.col("lurn").isNotNull() & F.col("ern").isNotNull() & F.col("rurn").isNotNull())
+    """Four links per stored local unit: to its enterprise and reporting unit, both ways."""
+    return links_of_local_units(_unit_ids(local_cells, period, ["lurn", "ern", "rurn"]))
+
+
+def links_of_local_units(units: DataFrame) -> DataFrame:
+    """The four links of each local unit with all of ``lurn, ern, rurn``."""
+    ids = units.dropna(subset=["lurn", "ern", "rurn"])
     lou = F.concat(F.lit("LOU~"), F.col("lurn"))
     child = F.concat(F.lit("c_"), F.col("lurn"))
     links = F.array(
@@ -95,9 +103,13 @@ def local_unit_links(local_cells: DataFrame, period: str) -> DataFrame:
 
 
 def reporting_unit_links(reporting_cells: DataFrame, period: str) -> DataFrame:
-    """Two links per reporting unit: to its enterprise, both ways."""
-    ids = _unit_ids(reporting_cells, period, ["rurn", "ern"]).where(
-        F.col("rurn").isNotNull() & F.col("ern").isNotNull())
+    """Two links per stored reporting unit: to its enterprise, both ways."""
+    return links_of_reporting_units(_unit_ids(reporting_cells, period, ["rurn", "ern"]))
+
+
+def links_of_reporting_units(units: DataFrame) -> DataFrame:
+    """The two links of each reporting unit with both ``rurn`` and ``ern``."""
+    ids = units.dropna(subset=["rurn", "ern"])
     links = F.array(
         _link(F.concat(F.lit("REU~"), F.col("rurn")), F.lit("p_ENT"), F.col("ern")),
         _link(F.concat(F.lit("ENT~"), F.col("ern")),

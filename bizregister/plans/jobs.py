@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from bizregister import schemas
 from bizregister.operators import changes, enterprises, geography, links, payroll
-from bizregister.operators import reshape, turnover, units, validation
+from bizregister.operators import reshape, statistics, turnover, units, validation
 from bizregister.plans.period import PeriodPlan, RegisterInputs, index_ids
+from bizregister.plans.period import publish_register as publish_register_plan
 from bizregister.plans.period import run_period as run_period_plan
 from bizregister.session import fixed_folder, run_folder
 from bizregister.sources import cells as cell_source
@@ -325,6 +326,43 @@ def run_period(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> Da
                            on_missing_paye="continue")
 
 
+def publish_register(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
+    """Publish all five register tables of the period; sampling fractions have a column of their own."""
+    root = fixed_folder(spark, f"register-{_dataset_tag(folder)}")
+    cells = publish_register_plan(spark, RegisterInputs(spark, folder), period, root,
+                                  on_missing_paye="continue")
+    is_prn = F.col("qualifier") == "prn"
+    return (cells.withColumn("prn", F.when(is_prn, F.col("value")))
+            .withColumn("value", F.when(~is_prn, F.col("value"))))
+
+
+def all_legal_units(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
+    """Every unit of the index as a legal-unit record, with what only the register knows."""
+    return _plan(spark, folder, share=True, period=period).legal_units
+
+
+def refresh_local_units(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
+    """Stored local units with this period's region and their enterprise's size."""
+    return _plan(spark, folder, share=True, period=period).local_units
+
+
+def new_sub_units(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
+    """The first reporting unit and local unit of each newly born enterprise."""
+    return _plan(spark, folder, share=True, period=period).new_sub_units
+
+
+# -- statistics ------------------------------------------------------------
+
+def business_demography(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
+    """Births, deaths and continuing enterprises by region and industry division, with totals."""
+    return _plan(spark, folder, share=True, period=period).demography
+
+
+def select_survey_sample(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
+    """Ten stored enterprises of each industry division by sampling fraction, with weights."""
+    return statistics.survey_sample(_plan(spark, folder, period=period).stored_enterprises)
+
+
 # -- stored units and links ------------------------------------------------
 
 def unpivot_local_units(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
@@ -463,6 +501,11 @@ def period_change_set(spark: SparkSession, folder: str, period: str = RUN_PERIOD
     return changes.period_change_set(_current(plan, "enterprise_cells"), plan.export)
 
 
+def link_period_change_set(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
+    """Change set turning the stored links of legal units into this period's."""
+    return _plan(spark, folder, share=True, period=period).link_changes
+
+
 def stream_register_changes(spark: SparkSession, folder: str,
                             period: str = RUN_PERIOD) -> DataFrame:
     """The register period after applying the change feed as a stream."""

@@ -10,7 +10,7 @@ the whole job and publishes its outputs.
 from __future__ import annotations
 
 import logging
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,23 +18,36 @@ from pyspark.sql import functions as F
 from bizregister import schemas
 from bizregister.operators import enterprises as ent
 from bizregister.operators.geography import region_lookup
-from bizregister.operators import payroll, turnover, units
+from bizregister.operators import changes, links, payroll, sub_units, turnover, units
 from bizregister.operators.links import units_from_links
-from bizregister.operators.reshape import pivot_enterprises, unpivot_enterprises
+from bizregister.operators.reshape import (
+    pivot_cells, pivot_enterprises, read_wide_units, unpivot_enterprises, unpivot_legal_units,
+    unpivot_local_units, unpivot_reporting_units,
+)
+from bizregister.operators.statistics import business_demography
 from bizregister.sources import cells as cell_source
 from bizregister.sources import inputs as input_source
 from bizregister.session import temporary_folder
-from bizregister.sources.export import previous_period, publish_period, sorted_export
+from bizregister.sources.export import (
+    previous_period, publish_period, read_published, sorted_export,
+)
 
 log = logging.getLogger(__name__)
 
+REGISTER_CELL = ["row_key", "family", "qualifier", "value"]
+
 
 class RegisterInputs:
-    """Input tables of a run, each ``<folder>/<name>.parquet``."""
+    """Input tables of a run, each ``<folder>/<name>.parquet``.
+
+    With ``register``, the stored register is read from the table that
+    :func:`publish_register` keeps there.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, register: str | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.register = register
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -60,6 +73,10 @@ class RegisterInputs:
         return input_source.read_region_lookup(self.spark, self.path("outward_regions"))
 
     def cells(self, name: str) -> DataFrame:
+        if self.register:
+            published = read_published(self.spark, self.register, schemas.REGISTER)
+            table = "links" if name == "link_cells" else name.removesuffix("_cells")
+            return published.where(F.col("register_table") == table).drop("register_table")
         return cell_source.read_cells(self.spark, self.path(name))
 
     @cached_property
@@ -70,6 +87,10 @@ class RegisterInputs:
     def link_cells(self) -> DataFrame:
         return self.cells("link_cells")
 
+    @cached_property
+    def legal_unit_cells(self) -> DataFrame:
+        return self.cells("legal_unit_cells")
+
     @cached_property
     def local_unit_cells(self) -> DataFrame:
         return self.cells("local_unit_cells")
@@ -233,6 +254,69 @@ class PeriodPlan:
     def enterprises(self) -> DataFrame:
         return ent.all_enterprises(self.refreshed, self.born)
 
+    @cached_property
+    def legal_units(self) -> DataFrame:
+        """All units of the index as legal-unit records."""
+        cells = self.inputs.legal_unit_cells.where(F.col("period") == self.register_period)
+        stored = pivot_cells(cells, "row_key", dict.fromkeys(ent.LEGAL_UNIT_KEPT))
+        return ent.all_legal_units(self.units_with_ern, self.shared_measures, stored)
+
+    @cached_property
+    def local_units(self) -> DataFrame:
+        """Stored local units with this period's figures."""
+        stored = read_wide_units(self.inputs.local_unit_cells, self.register_period,
+                                 schemas.LOCAL_UNIT_COLUMNS)
+        sizes = self.enterprises.select("ern", "paye_empees", "employment")
+        return sub_units.refresh_local_units(stored, self._shared(sizes, "sizes"), *self.regions)
+
+    @cached_property
+    def new_sub_units(self) -> DataFrame:
+        return sub_units.new_sub_units(self.born, self.period)
+
+    @cached_property
+    def demography(self) -> DataFrame:
+        linked = units.link_units(self.units_with_ern).where(F.col("ern").isNotNull())
+        return business_demography(self.refreshed, self.born, linked)
+
+    @cached_property
+    def link_changes(self) -> DataFrame:
+        current = cell_source.current_cells(self.inputs.link_cells, self.register_period)
+        compared = self._shared(
+            changes.compare_links(current, links.legal_unit_links(self.units_with_ern)), "compared-links")
+        return changes.link_period_change_set(
+            compared, self._shared(changes.surviving_records(compared), "surviving-links"))
+
+    @cached_property
+    def register(self) -> DataFrame:
+        """All cells of the period's five register tables."""
+        enterprises = self._shared(self.enterprises, "enterprises")
+        local = self._shared(self.local_units, "local-units")
+        new = self._shared(self.new_sub_units, "new-sub-units")
+        new_local, new_reporting = new.where("unit_type = 'LOU'"), new.where("unit_type = 'REU'")
+        for c in set(schemas.LOCAL_UNIT_COLUMNS) - set(new.columns):
+            new_local = new_local.withColumn(c, F.lit(None).cast("string"))
+        for c in set(schemas.REPORTING_UNIT_COLUMNS) - set(new.columns):
+            new_reporting = new_reporting.withColumn(c, F.lit(None).cast("string"))
+        local = local.unionByName(new_local.select(local.columns))
+        stored = cell_source.current_cells(self.inputs.reporting_unit_cells, self.register_period)
+        link_rows = [
+            links.legal_unit_links(self.units_with_ern), links.links_of_local_units(local),
+            links.reporting_unit_links(self.inputs.reporting_unit_cells, self.register_period),
+            links.links_of_reporting_units(new_reporting), links.markers_of(enterprises)]
+        linked = (reduce(DataFrame.unionByName, link_rows)
+                  .groupBy("row_key", "family", "qualifier").agg(F.min("value").alias("value")))
+        tables = [
+            ("enterprise", unpivot_enterprises(enterprises)),
+            ("legal_unit", unpivot_legal_units(self.legal_units)),
+            ("local_unit", unpivot_local_units(local)),
+            ("reporting_unit", stored.drop("ts")),
+            ("reporting_unit", unpivot_reporting_units(new_reporting)),
+            ("links", linked)]
+        return reduce(DataFrame.unionByName, (
+            cells.withColumnsRenamed({"key": "row_key", "attribute": "qualifier"})
+            .where("value is not null").select(F.lit(name).alias("register_table"), *REGISTER_CELL)
+            for name, cells in tables))
+
     @cached_property
     def export(self) -> DataFrame:
         return unpivot_enterprises(self.enterprises)
@@ -246,6 +330,41 @@ class MissingPayeReferences(RuntimeError):
     """Units name PAYE references that the payroll returns lack."""
 
 
+def _report_problems(plan: PeriodPlan, register_root: str, on_missing_paye: str) -> None:
+    """Publish conflicting deliveries and unknown PAYE references; stop for the latter on "fail"."""
+    if on_missing_paye not in ("fail", "continue"):
+        raise ValueError("on_missing_paye must be 'fail' or 'continue'")
+    publish_period(plan.spark, plan.quarantined, f"{register_root}/quarantine", plan.period)
+    missing_path = publish_period(plan.spark, plan.missing_paye_refs,
+                                  f"{register_root}/missing_paye_refs", plan.period)
+    missing = plan.spark.read.parquet(missing_path).count()
+    if missing:
+        message = f"{missing} unit PAYE references are not in payroll; see {missing_path}"
+        if on_missing_paye == "fail":
+            raise MissingPayeReferences(message)
+        log.warning(message)
+
+
+def publish_register(spark: SparkSession, inputs: RegisterInputs, period: str,
+                     register_root: str, on_missing_paye: str = "fail") -> DataFrame:
+    """Publish all five register tables of a period, for the next period to read.
+
+    They are written as one table, ``register_root/register``, with a folder
+    for each ``register_table``, and become visible together. Pass that path as
+    ``register`` to the next period's :class:`RegisterInputs`. Problems are
+    reported as by :func:`run_period`. Returns the published cells.
+    """
+    plan = PeriodPlan(inputs, period)
+    try:
+        _report_problems(plan, register_root, on_missing_paye)
+        cells = plan.register.withColumn("ts", F.current_timestamp())
+        published = publish_period(spark, cells, f"{register_root}/register", period,
+                                   folders_by=("register_table",))
+    finally:
+        plan.release()
+    return spark.read.parquet(published).select("register_table", *REGISTER_CELL)
+
+
 def run_period(spark: SparkSession, inputs: RegisterInputs, period: str,
                register_root: str, on_missing_paye: str = "fail") -> DataFrame:
     """Run one period and publish its enterprise export.
@@ -261,19 +380,9 @@ def run_period(spark: SparkSession, inputs: RegisterInputs, period: str,
     intermediate tables the run materialised are removed once the export
     is published.
     """
-    if on_missing_paye not in ("fail", "continue"):
-        raise ValueError("on_missing_paye must be 'fail' or 'continue'")
     plan = PeriodPlan(inputs, period)
     try:
-        publish_period(spark, plan.quarantined, f"{register_root}/quarantine", period)
-        missing_path = publish_period(spark, plan.missing_paye_refs,
-                                      f"{register_root}/missing_paye_refs", period)
-        missing = spark.read.parquet(missing_path).count()
-        if missing:
-            message = f"{missing} unit PAYE references are not in payroll; see {missing_path}"
-            if on_missing_paye == "fail":
-                raise MissingPayeReferences(message)
-            log.warning(message)
+        _report_problems(plan, register_root, on_missing_paye)
         published = publish_period(spark, sorted_export(plan.export),
                                    f"{register_root}/enterprise_export", period)
     finally:

@@ -58,6 +58,9 @@ CELLS = T.StructType([
     T.StructField("ts", T.TimestampType()),
 ])
 
+# The five register tables of a period, published as one.
+REGISTER = T.StructType([T.StructField("register_table", T.StringType()), *CELLS.fields])
+
 # Change feed against the register: puts and two kinds of delete.
 CHANGES = T.StructType([
     T.StructField("period", T.StringType()),

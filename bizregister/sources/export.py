@@ -60,11 +60,12 @@ def _markers(spark: SparkSession, folder: str) -> list[str]:
 
 
 def publish_period(spark: SparkSession, content: DataFrame, target: str, period: str,
-                   partition: str = "period") -> str:
+                   partition: str = "period", folders_by: tuple[str, ...] = ()) -> str:
     """Replace one period of the table at ``target`` with ``content``.
 
     Other periods are not touched. A DataFrame read from the target before
     keeps the version it was read from; read the target again afterwards.
+    ``folders_by`` names columns that get a folder for each of their values.
     Returns the folder of the published version.
     """
     folder = f"{partition}={period}"
@@ -72,7 +73,7 @@ def publish_period(spark: SparkSession, content: DataFrame, target: str, period:
     number = int(versions[-1].split("-")[0]) + 1 if versions else 1
     version = f"{number:08d}-{uuid.uuid4().hex[:12]}"
     path = f"{target}/{folder}/version={version}"
-    content.drop(partition).write.mode("errorifexists").parquet(path)
+    content.drop(partition).write.partitionBy(*folders_by).mode("errorifexists").parquet(path)
 
     marker, fs = _hadoop(spark, f"{target}/_versions/{folder}/{version}")
     fs.create(marker, False).close()

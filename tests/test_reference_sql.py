@@ -8,8 +8,7 @@ from bizregister.plans import jobs
 from bizregister.plans.reference_sql import BY_QUERY
 from compare import compare
 
-# These read their input in another form (CSV, catalog tables, a partitioned
-# target) that the checking harness prepares; the library reads tested here.
+# These read their input in another form: CSV, catalog tables, a partitioned target.
 NEEDS_PREPARED_INPUT = {"read_regions_csv", "read_regions_table", "publish_period"}
 QUERIES = sorted(set(BY_QUERY) - NEEDS_PREPARED_INPUT)
 
