@@ -19,10 +19,28 @@ from pyspark.sql import functions as F
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 TOKEN = r"(?<![A-Za-z0-9])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,128}(?![A-Za-z0-9])"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
-PHONE = r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)"
 DATE = r"(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\d-])"
-CARD = r"(?<![\d.+-])\d(?:[ -]?\d){12,18}(?!\d)"
-ANY = "|".join((EMAIL, TOKEN, ADDRESS, PHONE, DATE, CARD))
+# Nor may it end in a short group of digits with which a date, time, decimal or address begins.
+END = r"(?!\d|(?<=[ -]\d{1,3})[./:]\d)"
+# Values that a phone number before them leaves alone. CARDS stands for the text's own card numbers.
+BYTE, DAY, MONTH = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)", r"(?:0[1-9]|[12]\d|3[01])", r"(?:0[1-9]|1[0-2])"
+NEXT = (rf"(?! (?:{BYTE}(?:\.{BYTE}){{3}}(?!\d|\.\d)|\d{{4}}-{MONTH}-{DAY}(?![\d-])|{DAY}[./]{MONTH}[./]\d{{4}}(?!\d)"
+        rf"|(?:CARDS)(?!\d)))")
+# Numbers with a fixed length (+1) or a hyphen before the last four digits end there; others take in all short groups.
+PHONE = (r"(?<![\d+])\+(?:1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+         r"|\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}-\d{4}(?![\d-])"
+         rf"|\d{{1,3}}{NEXT}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:{NEXT}[ .-]?\d{{2,4}}){{1,3}}{END})")
+#: Where a card number may begin: at a group of digits, but not inside a decimal, date, time or phone number.
+CARD_START = r"(?<![\d.+]|\d[/:]|(?<!\d)-|\+\d{1,3}[ .-])"
+#: Digits of card numbers, the likelier lengths first.
+CARD_SIZES = (16, 15, 14, 13, 19, 18, 17)
+#: First digits and lengths of the large card networks.
+NETWORKS = r"^(?:4\d{12}(?:\d{3}){0,2}|5[1-5]\d{14}|2[2-7]\d{14}|3[47]\d{13}|30[0-5]\d{11}|3[689]\d{12}|35\d{14}|6\d{15})$"
+LONG_RUN = r"\d(?:[ -]?\d){12}"
+ANY = "|".join((EMAIL, TOKEN, ADDRESS, PHONE, DATE, CARD_START + r"(?:CARDS|OTHERS)(?!\d)"))
+#: Texts without a match of this hold no personal data.
+MAYBE = "|".join((EMAIL, TOKEN, ADDRESS, r"\+\d", DATE, LONG_RUN))
+NOTHING = "(?!)"
 
 ROUNDS = 8
 #: Dates are permuted among the 72,900 days from this one on (until 4 August 2099).
@@ -74,6 +92,37 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), size - 1), F.lit(0), add)
 
 
+def _numbers_in(text: Column) -> Column:
+    """Card numbers in a text, as written: those of the large networks (``cards``) and ``others``.
+
+    Runs of whole groups of digits are tried at every group, so a number beside a
+    card does not hide it. Where a run of the others overlaps a card of a large
+    network, its check digit fits by chance, and it is left out.
+    """
+    runs = F.array_distinct(F.flatten(F.array(*(
+        F.regexp_extract_all(text, F.lit(rf"{CARD_START}(?=(\d(?:[ -]?\d){{{n - 1}}}){END})"), F.lit(1)) for n in CARD_SIZES))))
+    digits = lambda run: F.regexp_replace(run, "[^0-9]", "")
+    valid = F.filter(runs, lambda run: luhn_sum(digits(run)) % 10 == 0)
+
+    def overlaps(run: Column, cards: Column) -> Column:
+        ends = F.regexp_extract_all(run, F.lit("(?<=[ -])(?=(.+))"), F.lit(1))
+        return F.exists(cards, lambda card: run.startswith(card) | F.exists(ends, lambda end: end.startswith(card) | (
+            card.startswith(end) & text.contains(F.concat(run, F.substr(card, F.length(end) + 1))))))
+
+    split = F.transform(F.array(valid), lambda all_runs: F.struct(
+        F.filter(all_runs, lambda run: digits(run).rlike(NETWORKS)).alias("cards"),
+        F.filter(all_runs, lambda run: ~digits(run).rlike(NETWORKS)).alias("others")))
+    return F.transform(split, lambda x: F.struct(
+        x["cards"].alias("cards"), F.filter(x["others"], lambda run: ~overlaps(run, x["cards"])).alias("others")))[0]
+
+
+def _pattern(numbers: Column) -> Column:
+    """``ANY`` with a text's own card numbers."""
+    either = lambda runs: F.when(F.size(runs) > 0, F.array_join(runs, "|")).otherwise(NOTHING)
+    full = F.replace(F.replace(F.lit(ANY), F.lit("CARDS"), either(numbers["cards"])), F.lit("OTHERS"), either(numbers["others"]))
+    return F.when(numbers.isNull(), ANY.replace("CARDS", NOTHING).replace("OTHERS", NOTHING)).otherwise(full)
+
+
 def _in_layout(layout: Column, digits: Column) -> Column:
     """Write ``digits`` over the digits of ``layout``, keeping its other characters."""
     def put(done: Column, char: Column) -> Column:
@@ -140,12 +189,14 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     same key gives the same pseudonyms in every run; keep it secret.
     """
     text = F.col(text_col)
+    name, pattern = "found in " + text_col, "pattern for " + text_col
+    out = docs.withColumn(name, F.when(text.rlike(LONG_RUN), _numbers_in(text)))
+    out = out.withColumn(pattern, F.when(text.rlike(MAYBE), _pattern(F.col(name))))
     # The parts between the matches, and the matches, in turn.
-    values = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda v: F.struct(
+    values = F.transform(F.regexp_extract_all(text, F.col(pattern), F.lit(0)), lambda v: F.struct(
         v.alias("old"), pseudonym(v, key).alias("new")))
-    found = F.when(text.rlike(ANY), F.struct(F.split(text, ANY, -1).alias("parts"), values.alias("values")))
-    name = "found in " + text_col
-    out = docs.withColumn(name, found)
+    found = F.when(F.col(pattern).isNotNull(), F.struct(F.split(text, F.col(pattern), -1).alias("parts"), values.alias("values")))
+    out = out.withColumn(name, found).drop(pattern)
     joined = F.array_join(F.zip_with(F.col(name)["parts"], F.col(name)["values"],
                                      lambda part, v: F.concat(part, F.coalesce(v["new"], F.lit("")))), "")
     if count_col:

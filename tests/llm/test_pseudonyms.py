@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +58,26 @@ def test_mail_and_tokens(replaced):
     assert "04dbebab" not in replaced[4].text
 
 
+# Values that stand side by side, all made up for the test.
+PHONE, CARD, ADDRESS = "+1 (826) 555-4081", "4111 1111 1111 1111", "190.137.223.204"
+NEIGHBOURS = [
+    *(" ".join(order) for order in permutations((PHONE, CARD, ADDRESS))),
+    f"{CARD} 12/27", f"{CARD.replace(' ', '')} 123", f"12 {CARD.replace(' ', '')}", f"1234 {CARD} 5678", f"{CARD} {CARD}",
+    f"{PHONE} 2024", f"{PHONE} 1985-03-09", f"+44 20 7946 0958 {ADDRESS}", f"+44 20 7946 0958 {CARD}", "+44 20 7946 0958 12:30",
+    f"1985-03-09 {CARD} 09.03.1985", f"{ADDRESS} {PHONE} {PHONE}",
+]
+
+
+def test_neighbouring_values_are_told_apart(spark):
+    known = (PHONE, CARD, CARD.replace(" ", ""), ADDRESS, "+44 20 7946 0958", "1985-03-09", "09.03.1985")
+    rows = list(enumerate([*known, *NEIGHBOURS]))
+    got = [r.text for r in pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "secret").orderBy("doc_id").collect()]
+    alone = dict(zip(known, got))
+    assert all(old != new for old, new in alone.items())
+    for text, new in zip(NEIGHBOURS, got[len(known):]):
+        assert new == re.sub("|".join(map(re.escape, known)), lambda m: alone[m[0]], text)
+
+
 def test_other_text_is_left_alone(replaced):
     assert [replaced[i].text for i in (5, 6, 7)] == [TEXTS[i] for i in (5, 6, 7)]
     assert [replaced[i].n for i in (5, 6, 7)] == [0, 0, 0]
