@@ -135,7 +135,11 @@ def links(nodes: DataFrame, distance: int = 2, codes=CODES, crowd: int = CROWD)
     at most one bit from it: two fingerprints share such a word exactly if they
     differ in two bits or fewer, and no word has more than 65 of them. The
     links then lead to the smallest of those, which gives the same components.
+    For a distance of 1 only words that are fingerprints themselves count, and
+    the links lead to those.
     """
+    if distance == 0:  # different fingerprints have no links
+        return nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     node = nodes.schema["node"].dataType.simpleString()
     spread = nodes.mapInArrow(_anchor_rows(distance, codes), f"anchor long, home boolean, print long, node {node}")
     if distance > 2:
@@ -152,11 +156,15 @@ def links(nodes: DataFrame, distance: int = 2, codes=CODES, crowd: int = CROWD)
     if crowded is None or crowded.isEmpty():
         return found
     flips = F.array(F.lit(0).cast("long"), *(F.lit(1 << b if b < 63 else -(1 << 63)) for b in range(64)))
+    own = F.max(F.when(F.col("flip") == 0, F.col("node"))).alias("own")
     between = (spread.join(crowded, "anchor", "left_semi").select("print", "node").distinct()
                .select("node", F.explode(flips).alias("flip"), "print")
                .groupBy(F.col("print").bitwiseXOR(F.col("flip")).alias("word"))
-               .agg(F.collect_set("node").alias("nodes")).where("size(nodes) > 1"))
-    return found.union(between.select(F.array_min("nodes").alias("a"), F.explode("nodes").alias("b")).where("a != b"))
+               .agg(F.collect_set("node").alias("nodes"), *([own] if distance == 1 else [])).where("size(nodes) > 1"))
+    centre = F.array_min("nodes")
+    if distance == 1:
+        between, centre = between.where("own is not null"), F.col("own")
+    return found.union(between.select(centre.alias("a"), F.explode("nodes").alias("b")).where("a != b"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,

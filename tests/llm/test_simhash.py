@@ -68,6 +68,18 @@ def test_crowded_anchors_give_the_same_groups(spark, crowd):
     assert {i: found.get(i, i) for i in by_id} == want
 
 
+@pytest.mark.parametrize("distance", [0, 1])
+def test_crowds_keep_to_smaller_distances(spark, distance):
+    rng = random.Random(4)
+    centre = rng.getrandbits(63)
+    prints = list({centre ^ (1 << rng.randrange(63)) ^ (1 << rng.randrange(63)) ^ (1 << rng.randrange(63)) for _ in range(150)})
+    nodes = spark.createDataFrame(list(enumerate(prints)), "node long, print long")
+    found = links(nodes, distance=distance, crowd=0).collect()
+    assert all((prints[r.a] ^ prints[r.b]).bit_count() <= distance for r in found)
+    got = {r.node: r.component for r in components(links(nodes, distance=distance, crowd=0)).collect()}
+    assert {i: got.get(i, i) for i in range(len(prints))} == groups(dict(enumerate(prints)), distance)
+
+
 def test_components_of_chains_and_repeats(spark):
     pairs = [(i, i + 1) for i in range(40)] + [(100, 50), (50, 100), (7, 7), (60, 100)]
     got = {r.node: r.component for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()}
