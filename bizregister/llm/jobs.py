@@ -12,17 +12,19 @@ from __future__ import annotations
 import os
 import secrets
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizregister.llm.contamination import contaminated_documents
 from bizregister.llm.language_model import text_scores, train_bigrams
+from bizregister.llm.mixing import mix_sources
 from bizregister.llm.nearest import top_k
 from bizregister.llm.passages import remove_repeated_passages
 from bizregister.llm.pieces import encode_pieces
 from bizregister.llm.pseudonyms import pseudonymise
 from bizregister.llm.quality import fit, quality_scores
 from bizregister.llm.simhash import near_duplicates
+from bizregister.llm.spelling import spelling_variants
 from bizregister.llm.token_counts import token_counts
 
 
@@ -106,3 +108,16 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 2048 tokens."""
     return token_counts(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), limit=2048)
+
+
+def spelling_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of the corpus with their more common spelling."""
+    return spelling_variants(read_table(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """A mix of all documents in which the sources, in order of their names, weigh 1, 2, 3, 1, 2, 3 and so on."""
+    docs = read_table(spark, folder, "documents")
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    weights = docs.select("source").distinct().select("source", (1 + (place - 1) % 3).alias("weight"))
+    return mix_sources(docs, weights)
