@@ -60,27 +60,24 @@ def number(rows: DataFrame, group: str, *order: str) -> DataFrame:
 
 
 def tree_nodes(leaves: DataFrame) -> DataFrame:
-    """All nodes, leaves included, of trees given by ``tree, position, digest``.
+    """All nodes, leaves included, of trees given by ``tree, size, position, digest``.
 
-    Level by level, FAN neighbours become one node until a tree has one left.
-    The frame has columns ``tree, level, position, digest``; each level is a table.
+    ``size`` is the number of leaves of the tree. Level by level, FAN neighbours
+    become one node until a tree has one left. The frame has columns ``tree,
+    level, position, digest``; each level above the leaves is a table.
     """
-    level, nodes = 0, leaves.select("tree", F.lit(0).alias("level"), "position", "digest")
-    levels = [nodes]
-    while True:
-        # A tree's last position is above 0 exactly while several nodes remain.
-        open_trees = nodes.groupBy("tree").agg(F.max("position").alias("_last")).where("_last > 0")
-        if open_trees.isEmpty():
-            return reduce(DataFrame.union, levels)
-        level += 1
+    nodes, largest = leaves, leaves.agg(F.max("size")).first()[0] or 0
+    levels = [nodes.select("tree", F.lit(0).alias("level"), "position", "digest")]
+    while largest > 1:
         children = F.array_sort(F.collect_list(F.struct("position", "digest")))
         joined = F.array_join(F.transform(children, lambda child: child["digest"]), "")
         nodes = materialise(
-            nodes.join(open_trees, "tree", "left_semi")
-            .groupBy("tree", F.floor(F.col("position") / FAN).alias("parent")).agg(joined.alias("_joined"))
-            .select("tree", F.lit(level).alias("level"), F.col("parent").alias("position"),
-                    F.sha2(F.col("_joined").cast("binary"), 256).alias("digest")), "nodes")
-        levels.append(nodes)
+            nodes.where("size > 1").groupBy("tree", F.ceil(F.col("size") / FAN).alias("size"),
+                                            F.floor(F.col("position") / FAN).alias("parent"))
+            .agg(F.sha2(joined.cast("binary"), 256).alias("digest")).withColumnRenamed("parent", "position"), "nodes")
+        levels.append(nodes.select("tree", F.lit(len(levels)).alias("level"), "position", "digest"))
+        largest = -(-largest // FAN)
+    return reduce(DataFrame.union, levels)
 
 
 def missing_nodes(known: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -188,14 +185,15 @@ def verify_rows(docs: DataFrame, received: str = "text", block: int = BLOCK, wit
     sources = leaves.groupBy("source").agg(F.count("*").alias("size")).withColumn("_all", F.lit(0))
     sources = materialise(number(sources, "_all", "source").select(
         F.col("source").alias("_source"), "size", F.col("position").alias("tree")), "sources")
+    count = sources.count()
     leaves = materialise(leaves.join(sources, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "tree", "size", F.lit(sources.count()).cast("long").alias("sources"), "position",
+        "tree", "size", F.lit(count).cast("long").alias("sources"), "position",
         F.floor(F.col("position") / block).alias("block"), "doc_id", "leaf", "received"), "leaves")
 
-    nodes = tree_nodes(leaves.select("tree", "position", F.col("leaf").alias("digest")))
+    nodes = tree_nodes(leaves.select("tree", "size", "position", F.col("leaf").alias("digest")))
     last = nodes.groupBy("tree").agg(F.max_by("digest", "level").alias("digest"))
-    top = tree_nodes(materialise(last.select(F.lit(TOP).cast("long").alias("tree"), F.col("tree").alias("position"),
-                                             "digest"), "subroots"))
+    top = tree_nodes(materialise(last.select(F.lit(TOP).cast("long").alias("tree"), F.lit(count).alias("size"),
+                                             F.col("tree").alias("position"), "digest"), "subroots"))
     key = ["tree", "level", "position"]
     wanted = leaves.groupBy("tree", "block").applyInArrow(
         _missing, "for_tree long, block long, tree long, level int, position long")

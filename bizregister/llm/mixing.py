@@ -10,6 +10,7 @@ source has sent about its share.
 from __future__ import annotations
 
 from functools import reduce
+from math import isqrt
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,8 +19,6 @@ from pyspark.sql import functions as F
 from bizregister.llm.storage import materialise
 
 SPACE = " \t\n\x0b\f\r"
-#: Documents that one window sorts, about.
-BUCKET = 20_000
 
 
 def word_count(text: str) -> Column:
@@ -73,7 +72,7 @@ def send_order(sizes: DataFrame, targets: DataFrame, buckets: int) -> DataFrame:
             .select("doc_id", "size", "source_size", "target", (F.col("_start") + F.col("_sum")).alias("sent")))
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, repeats: int = 3, bucket: int = BUCKET) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: DataFrame, repeats: int = 3) -> DataFrame:
     """How often a mix of the corpus's own size takes each document.
 
     ``docs`` has ``doc_id, source, text``; ``weights`` has ``source, weight``.
@@ -89,7 +88,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, repeats: int = 3, bucket: i
     sizes = materialise(docs.select("doc_id", "source", word_count("text").alias("size"),
                                     F.xxhash64("doc_id", "text").alias("turn")), "document-sizes")
     budget, rows = sizes.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
-    buckets = 1 + rows // bucket
+    buckets = 1 + isqrt(rows)  # as many as documents in each, so both kinds of window stay small
     sent = materialise(send_order(sizes, source_targets(sizes, weights, repeats), buckets), "send-order")
     finishes = [F.try_divide(i * F.col("source_size") + F.col("sent"), "target") for i in range(repeats)]
     slot = lambda finish: F.least(F.floor(finish * buckets), F.lit(2 * buckets))

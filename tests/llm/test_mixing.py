@@ -29,7 +29,7 @@ def test_each_source_gives_its_target(spark):
             for i, s in enumerate(s for s, n in per_source.items() for _ in range(n))]
     weights = {"a": 1, "b": 2, "c": 3, None: 1}
     frame = spark.createDataFrame(list(weights.items()), "source string, weight int")
-    mixed = mix_sources(corpus(spark, rows), frame, bucket=50).collect()
+    mixed = mix_sources(corpus(spark, rows), frame).collect()
     sizes = {s: sum(len(t.split()) for _, x, t, _ in rows if x == s) for s in weights}
     want = allot(sizes, weights, 3)
     sources = {i: s for i, s, _, _ in rows}
@@ -44,7 +44,7 @@ def test_each_source_gives_its_target(spark):
     for s in weights:
         assert abs(taken[s] - want[s]) <= 80  # two documents at most
     assert sum(sizes.values()) - 40 <= sum(taken.values()) <= sum(sizes.values())
-    again = mix_sources(corpus(spark, rows[::-1]).repartition(7), frame, bucket=50).collect()
+    again = mix_sources(corpus(spark, rows[::-1]).repartition(7), frame).collect()
     assert sorted(again) == sorted(mixed)
 
 
