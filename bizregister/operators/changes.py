@@ -44,26 +44,30 @@ def retract_records(record_keys: DataFrame, linked_erns: DataFrame,
                     F.lit(DELETE_RECORD).alias("op")))
 
 
-def retract_links(current_links: DataFrame, index_ids: DataFrame) -> DataFrame:
-    """Retract the links of legal units that are no longer in the index.
+def departed_units(current_links: DataFrame, index_ids: DataFrame) -> DataFrame:
+    """``ubrn`` of the legal units that have links but are no longer in the index (``index_ids``)."""
+    linked = current_links.where(F.col("row_key").startswith("LEU~")).select(F.substring("row_key", 5, 1 << 30).alias("ubrn"))
+    return linked.distinct().join(index_ids.select("ubrn"), "ubrn", "left_anti")
+
+
+def retract_links(current_links: DataFrame, departed: DataFrame) -> DataFrame:
+    """Retract the links of legal units that left the index.
 
     For each such unit, every qualifier of its ``LEU~`` record but ``p_ENT``
     is deleted, and each ``CH~``, ``VAT~`` or ``PAYE~`` record pointing back
-    to it is deleted whole. ``index_ids`` has one column, ``ubrn``.
+    to it is deleted whole. ``departed`` comes from :func:`departed_units` and
+    is read twice: pass it as a table.
     """
-    leu = (current_links.where(F.col("row_key").startswith("LEU~"))
-           .withColumn("ubrn", F.substring("row_key", 5, 1 << 30)))
-    gone = (leu.select("ubrn").distinct()
-            .join(index_ids.select("ubrn").distinct(), "ubrn", "left_anti"))
-    attributes = (leu.where(F.col("qualifier") != "p_ENT")
-                  .join(gone, "ubrn", "left_semi")
+    attributes = (current_links.where(F.col("row_key").startswith("LEU~") & (F.col("qualifier") != "p_ENT"))
+                  .withColumn("ubrn", F.substring("row_key", 5, 1 << 30))
+                  .join(departed, "ubrn", "left_semi")
                   .select(F.col("row_key").alias("key"), "family",
                           F.col("qualifier").alias("attribute"),
                           F.lit(DELETE_ATTRIBUTE).alias("op")))
     back_links = (current_links
                   .where(F.col("row_key").rlike(r"^(CH|VAT|PAYE)~")
                          & (F.col("qualifier") == "p_LEU"))
-                  .join(gone.withColumnRenamed("ubrn", "value"), "value", "left_semi")
+                  .join(departed.withColumnRenamed("ubrn", "value"), "value", "left_semi")
                   .select(F.col("row_key").alias("key"), "family",
                           F.lit(None).cast("string").alias("attribute"),
                           F.lit(DELETE_RECORD).alias("op")))

@@ -36,6 +36,12 @@ def business_demography(refreshed: DataFrame, born: DataFrame, linked_erns: Data
                  total("ent_turnover").alias("turnover")))
 
 
+def survey_frame(enterprises: DataFrame) -> DataFrame:
+    """The enterprises that a survey can select, with their industry ``division``: those whose prn is a fraction above zero."""
+    return enterprises.where(F.col("prn").rlike(r"^0\.[0-9]*[1-9][0-9]*$")).withColumn(
+        "division", industry_division(F.col("sic07")))
+
+
 def survey_sample(enterprises: DataFrame, size: int = 10, start: str = "0.5") -> DataFrame:
     """``size`` enterprises of each industry division, by permanent random number.
 
@@ -50,8 +56,7 @@ def survey_sample(enterprises: DataFrame, size: int = 10, start: str = "0.5") ->
     shuffle, so a very large division is never gathered in one task.
     """
     digits = lambda c: F.regexp_replace(c, "0+$", "")
-    frame = (enterprises.where(F.col("prn").rlike(r"^0\.[0-9]*[1-9][0-9]*$"))
-             .select("ern", "prn", industry_division(F.col("sic07")).alias("division")))
+    frame = survey_frame(enterprises).select("ern", "prn", "division")
     order = Window.partitionBy("division").orderBy(
         digits(F.col("prn")) < digits(F.lit(start)), digits(F.col("prn")), "ern")
     chosen = frame.withColumn("position", F.row_number().over(order)).where(F.col("position") <= size)

@@ -174,7 +174,7 @@ def assign_sequential_ids(units: DataFrame, last: int = 0,
     bucket by a window, and shifted by the sizes of the buckets before it.
     The per-bucket counts are as many rows as buckets, so broadcasting
     them is safe. Fails before producing anything when the range would
-    pass 9,999,999.
+    pass 9,999,999. ``units`` is read three times: pass it as a table.
     """
     spark = units.sparkSession
     n = units.count()

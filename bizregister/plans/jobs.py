@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizregister import schemas
-from bizregister.operators import changes, enterprises, geography, links, payroll
-from bizregister.operators import reshape, statistics, turnover, units, validation
+from bizregister.operators import changes, disclosure, enterprises, geography, groups, history, imputation
+from bizregister.operators import links, payroll, reshape, statistics, surveys, trends, turnover, units, validation
 from bizregister.plans.period import PeriodPlan, RegisterInputs, index_ids
 from bizregister.plans.period import publish_register as publish_register_plan
 from bizregister.plans.period import run_period as run_period_plan
-from bizregister.session import fixed_folder, run_folder
+from bizregister.session import fixed_folder, run_folder, shared_table
 from bizregister.sources import cells as cell_source
 from bizregister.sources import export as sink
 from bizregister.sources import inputs as input_source
@@ -152,8 +152,8 @@ def assign_unit_ids(spark: SparkSession, folder: str, period: str = RUN_PERIOD)
 def assign_sequential_ids(spark: SparkSession, folder: str, last: int = 0,
                           period: str = RUN_PERIOD) -> DataFrame:
     """Number the unlinked units after ``last`` in the 11-prefixed format."""
-    unlinked = _plan(spark, folder, period=period).units_with_ern.where(~F.col("linked"))
-    return units.assign_sequential_ids(unlinked, last)
+    unlinked = _plan(spark, folder, period=period).units_with_ern.where(~F.col("linked")).select("ubrn")
+    return units.assign_sequential_ids(shared_table(unlinked, "unlinked-units"), last)
 
 
 def missing_paye_refs(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
@@ -363,6 +363,64 @@ def select_survey_sample(spark: SparkSession, folder: str, period: str = RUN_PER
     return statistics.survey_sample(_plan(spark, folder, period=period).stored_enterprises)
 
 
+def survey_size_strata(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
+    """Size strata of each industry division for a business survey, and their shares of the sample."""
+    return surveys.size_strata(_plan(spark, folder, share=True, period=period).enterprises)
+
+
+def calibrate_sample_weights(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
+    """Survey weights that add up to the register by industry division, region and legal status."""
+    plan = _plan(spark, folder, period=period)
+    known = ["prn", "sic07", "region", "legal_status"]
+    stored = reshape.read_wide_units(plan.inputs.enterprise_cells, plan.register_period, known)
+    stored = stored.select(F.reverse("row_key").alias("ern"), *(F.coalesce(c, F.lit("")).alias(c) for c in known))
+    frame = statistics.survey_frame(stored)
+    return surveys.calibrate_weights(frame, statistics.survey_sample(stored))
+
+
+def protect_turnover_table(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
+    """Turnover by region and industry division without the cells that reveal single enterprises."""
+    return disclosure.protect_turnover_table(_plan(spark, folder, share=True, period=period).enterprises)
+
+
+def enterprise_groups(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
+    """Groups of enterprises tied together by shared VAT groups, and their size."""
+    plan = _plan(spark, folder, share=True, period=period, narrow=True)
+    members = turnover.matched_records(plan.units_with_ern, plan.inputs.vat)
+    return groups.enterprise_groups(plan.units_with_ern, groups.tied_enterprises(members), plan.measures)
+
+
+def period_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Enterprises and their employment over every span of held periods, from stored summaries.
+
+    Each period's summary is published as a period of its own, so a rerun replaces it.
+    """
+    cells = RegisterInputs(spark, folder).enterprise_cells
+    target = fixed_folder(spark, f"register-{_dataset_tag(folder)}/trends")
+    for row in cells.select("period").distinct().collect():
+        sink.publish_period(spark, trends.period_summary(cells, row.period), target, row.period)
+    return trends.span_trends(sink.read_published(spark, target, trends.SUMMARY))
+
+
+# -- the register over time ------------------------------------------------
+
+def register_history(spark: SparkSession, folder: str) -> DataFrame:
+    """From when to when each attribute of an enterprise had which value."""
+    return history.attribute_history(RegisterInputs(spark, folder).enterprise_cells, _change_feed(spark, folder))
+
+
+def change_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of the feed with the value it replaced and the enterprise at that moment."""
+    past = shared_table(register_history(spark, folder), "history")
+    return history.change_audit(_change_feed(spark, folder), past)
+
+
+def impute_payroll(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
+    """Payroll returns with missing quarters taken from the most similar return of the industry."""
+    plan = _plan(spark, folder, period=period)
+    return imputation.impute_quarters(plan.inputs.paye, imputation.payroll_divisions(plan.units))
+
+
 # -- stored units and links ------------------------------------------------
 
 def unpivot_local_units(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
@@ -477,15 +535,19 @@ def retract_records(spark: SparkSession, folder: str, period: str = RUN_PERIOD)
 def retract_links(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Change set retracting the links of legal units that left the index."""
     plan = _plan(spark, folder, period=period)
-    return changes.retract_links(_current(plan, "link_cells"),
-                                 index_ids(plan.inputs.business_index))
+    current = _current(plan, "link_cells")
+    departed = changes.departed_units(current, index_ids(plan.inputs.business_index))
+    return changes.retract_links(current, shared_table(departed, "departed-units"))
 
 
-def _register_changes(spark: SparkSession, folder: str, period: str) -> DataFrame:
-    path = RegisterInputs(spark, folder).path("register_changes")
-    df = spark.read.parquet(path)
+def _change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    df = spark.read.parquet(RegisterInputs(spark, folder).path("register_changes"))
     input_source.check_columns(df, schemas.CHANGES, "register changes")
-    return df.where(F.col("period") == F.lit(period)).select(*schemas.CHANGES.fieldNames())
+    return df.select(*schemas.CHANGES.fieldNames())
+
+
+def _register_changes(spark: SparkSession, folder: str, period: str) -> DataFrame:
+    return _change_feed(spark, folder).where(F.col("period") == F.lit(period))
 
 
 def apply_changes(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from bizregister import schemas
 from bizregister.operators import enterprises as ent
 from bizregister.operators.geography import region_lookup
-from bizregister.operators import changes, links, payroll, sub_units, turnover, units
+from bizregister.operators import changes, links, matching, payroll, sub_units, turnover, units
 from bizregister.operators.links import units_from_links
 from bizregister.operators.reshape import (
-    pivot_cells, pivot_enterprises, read_wide_units, unpivot_enterprises, unpivot_legal_units,
+    key_tail, pivot_cells, pivot_enterprises, read_wide_units, unpivot_enterprises, unpivot_legal_units,
     unpivot_local_units, unpivot_reporting_units,
 )
 from bizregister.operators.statistics import business_demography
@@ -390,6 +390,31 @@ def run_period(spark: SparkSession, inputs: RegisterInputs, period: str,
     return spark.read.parquet(published).select(*schemas.EXPORT_COLUMNS)
 
 
+INDEX_FIELDS = {"name": "BusinessName", "address": [f"Address{i}" for i in range(1, 6)], "postcode": "PostCode",
+                "industry": "IndustryCode", "legal_status": "LegalStatus"}
+REGISTER_FIELDS = {"name": "name", "address": [f"address{i}" for i in range(1, 6)], "postcode": "postcode",
+                   "industry": "sic07", "legal_status": "legal_status"}
+
+
+def match_units(plan: PeriodPlan, delivered: DataFrame) -> DataFrame:
+    """The register's legal unit of each delivered unit that has no id, as ``record, ubrn, probability``.
+
+    ``delivered`` has the columns of the business index; its ``record`` only
+    labels the row. ``ubrn`` and ``probability`` are null where no known unit is
+    more likely right than wrong.
+    """
+    stored = plan.inputs.legal_unit_cells.where(F.col("period") == plan.register_period)
+    columns = [*REGISTER_FIELDS["address"], *(c for k, c in REGISTER_FIELDS.items() if k != "address")]
+    known = pivot_cells(stored, "row_key", dict.fromkeys(columns)).withColumn("ubrn", key_tail())
+    known = plan._table(matching.comparable(known, "ubrn", **REGISTER_FIELDS), "known-units")
+    records = plan._table(matching.comparable(delivered, "record", **INDEX_FIELDS), "records")
+    pairs = matching.candidate_pairs(records, known)
+    compared = plan._table(matching.compare(pairs, records, known), "compared-units")
+    weights = matching.learn_weights(compared, records, known)
+    odds = compared.select("record", "ubrn", matching.pair_odds(weights).alias("odds"))
+    return records.select(F.col("id").alias("record")).join(matching.best_matches(odds), "record", "left")
+
+
 def index_ids(business_index: DataFrame) -> DataFrame:
     """Every delivered id, as ``ubrn`` strings (quarantined ids included)."""
     return business_index.select(F.col("id").cast("string").alias("ubrn"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -52,3 +52,10 @@ def fixed_folder(spark: SparkSession, name: str) -> str:
     """
     root = spark.conf.get("spark.bizregister.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     return f"{(root or work_dir(spark)).rstrip('/')}/{name}"
+
+
+def shared_table(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame that several steps read to a temporary folder of its own, and read it back."""
+    folder = temporary_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
