@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bizregister.llm.storage import materialise
+
 #: Words a seed looks at (1) and ignores (0).
 SEEDS = ("110100110101", "111010010011", "1101011")
 #: Longer benchmark items are compared in passages of this many words, which overlap by half.
@@ -88,7 +90,9 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str =
     in the same order and at the same distances. Returns the document's id, the
     item's id and ``overlap``, that share in the best stretch. Items shorter than
     the shortest seed (7 words) prove nothing and are left out, as are null
-    texts and ids. ``length`` must be at least four times ``stretch``.
+    texts and ids. One changed word can hide an item of 7 or 8 words from all
+    seeds; stretches of 13 words or more are hardly ever missed. ``length`` must
+    be at least four times ``stretch``.
     """
     passages = benchmark_passages(benchmark, id_col=item_id_col, text_col=item_text_col, length=length)
     seeds = _at_each_word(passages, "item", "start").withColumnRenamed("place", "within")
@@ -97,7 +101,11 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str =
     texts = docs.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words")).where("id is not null")
     hits = (_at_each_word(texts, "id").join(seeds, "seed")
             .select("id", "item", "start", (F.col("place") - F.col("within")).alias("shift")).distinct())
-    # Only documents with hits are read again. Words before the first or past the last count as different.
+    # Only documents with hits are read again; their ids are few, and a written table tells Spark how few.
+    hits = materialise(hits, "seed-hits")
+    texts = (docs.join(hits.select(F.col("id").alias(id_col)).distinct(), id_col, "left_semi")
+             .select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words")))
+    # Words before the first or past the last count as different.
     least = F.least(F.size("passage"), F.lit(stretch))
     equal = F.transform("passage", lambda word, i: F.get(F.col("words"), F.col("shift") + i).eqNullSafe(word).cast("int"))
     enough = lambda flags: F.size(F.filter(flags, lambda x: x == 1)) >= least * share

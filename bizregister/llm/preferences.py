@@ -5,6 +5,9 @@ first turns is rendered once, as the prompt; what follows in each is its
 completion. A completion's mask tells which characters to learn from: those of
 the assistant's turns, not those of other speakers.
 
+All marks begin with "<|". Where a text or role holds that itself, it is written
+"<||", so that no text can end its turn or begin another.
+
 Everything is DataFrame work; texts never leave the JVM.
 """
 
@@ -22,9 +25,14 @@ def _heading(role: Column) -> Column:
     return F.concat(F.lit(start), role, F.lit(end))
 
 
+def escaped(text: Column) -> Column:
+    """The text without marks: each "<|" gets another bar. Replacing "<||" by "<|" restores it."""
+    return F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("<||"))
+
+
 def _turns(table: DataFrame, name: str, pair_col: str) -> DataFrame:
     """All turns of each conversation in order, as an array of (turn, role, text)."""
-    turn = F.struct(F.col("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    turn = F.struct(F.col("turn"), escaped(F.col("role")).alias("role"), escaped(F.col("text")).alias("text"))
     return (table.where(F.col(pair_col).isNotNull()).groupBy(F.col(pair_col).alias("pair"))
             .agg(F.array_sort(F.collect_set(turn)).alias(name)))
 

@@ -7,6 +7,10 @@ number with the same spacing, no two values share a pseudonym, and equal values
 stay equal in all documents. E-mail addresses and access tokens have no such
 numbering; they take a keyed digest in their format.
 
+Phone numbers are recognised with a country code, or as North American numbers
+in groups of 3, 3 and 4 digits. Other national numbers, social security and bank
+account numbers, and dates outside 1900 to 2099 are not replaced.
+
 Everything is a column expression; texts never leave the JVM.
 """
 
@@ -30,6 +34,10 @@ NEXT = (rf"(?! (?:{BYTE}(?:\.{BYTE}){{3}}(?!\d|\.\d)|\d{{4}}-{MONTH}-{DAY}(?![\d
 PHONE = (r"(?<![\d+])\+(?:1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
          r"|\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}-\d{4}(?![\d-])"
          rf"|\d{{1,3}}{NEXT}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:{NEXT}[ .-]?\d{{2,4}}){{1,3}}{END})")
+#: A North American number without its country code.
+NATIONAL = r"(?<![\d.+-]|\+1 )(?:\([2-9]\d{2}\) ?|[2-9]\d{2}-)[2-9]\d{2}-\d{4}(?![\d-]|\.\d)"
+#: Country codes by their first digits: 1 and 7 alone, the two-digit ones, and three digits for all others.
+COUNTRY = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 #: Where a card number may begin: at a group of digits, but not inside a decimal, date, time or phone number.
 CARD_START = r"(?<![\d.+]|\d[/:]|(?<!\d)-|\+\d{1,3}[ .-])"
 #: Digits of card numbers, the likelier lengths first.
@@ -37,9 +45,9 @@ CARD_SIZES = (16, 15, 14, 13, 19, 18, 17)
 #: First digits and lengths of the large card networks.
 NETWORKS = r"^(?:4\d{12}(?:\d{3}){0,2}|5[1-5]\d{14}|2[2-7]\d{14}|3[47]\d{13}|30[0-5]\d{11}|3[689]\d{12}|35\d{14}|6\d{15})$"
 LONG_RUN = r"\d(?:[ -]?\d){12}"
-ANY = "|".join((EMAIL, TOKEN, ADDRESS, PHONE, DATE, CARD_START + r"(?:CARDS|OTHERS)(?!\d)"))
+ANY = "|".join((EMAIL, TOKEN, ADDRESS, PHONE, NATIONAL, DATE, CARD_START + r"(?:CARDS|OTHERS)(?!\d)"))
 #: Texts without a match of this hold no personal data.
-MAYBE = "|".join((EMAIL, TOKEN, ADDRESS, r"\+\d", DATE, LONG_RUN))
+MAYBE = "|".join((EMAIL, TOKEN, ADDRESS, r"\+\d", NATIONAL, DATE, LONG_RUN))
 NOTHING = "(?!)"
 
 ROUNDS = 8
@@ -142,10 +150,13 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Keep the country code, permute the rest."""
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])|^\+\d", 0)
-    rest = F.substr(value, F.length(country) + 1)
-    return F.concat(country, _in_layout(rest, permute_digits(F.regexp_replace(rest, "[^0-9]", ""), key, F.concat(F.lit("phone"), country))))
+    """Keep the country code and the layout, permute the other digits; the layout plays no part in the result."""
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    abroad = value.startswith("+")
+    country = F.when(abroad, F.regexp_extract(digits, COUNTRY, 0)).otherwise("1")
+    rest = F.when(abroad, F.substr(digits, F.length(country) + 1)).otherwise(digits)
+    mixed = permute_digits(rest, key, F.concat(F.lit("phone"), country))
+    return _in_layout(value, F.when(abroad, F.concat(country, mixed)).otherwise(mixed))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -159,7 +170,8 @@ def _address(value: Column, key: str) -> Column:
 
 def _date(value: Column, key: str) -> Column:
     out = value
-    for pattern, form in ((r"^\d{4}", "yyyy-MM-dd"), (r"^\d\d\.", "dd.MM.yyyy"), (r"^\d\d/", "dd/MM/yyyy")):
+    # With slashes, the month comes first only where the day can't.
+    for pattern, form in ((r"^\d{4}", "yyyy-MM-dd"), (r"^\d\d\.", "dd.MM.yyyy"), (r"^\d\d/", "MM/dd/yyyy"), (r"^\d\d/", "dd/MM/yyyy")):
         day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date"))
         rows, columns = map(F.lit, DAYS)
         mixed = feistel(F.floor(day / columns), day % columns, rows, columns, key, "date")
@@ -176,7 +188,7 @@ def pseudonym(value: Column, key: str) -> Column:
     return (F.when(value.contains("@"), mail)
             .when(value.rlike(r"^[0-9A-Fa-f]{32,}$"), token)
             .when(value.rlike(r"^\d+(\.\d+){3}$"), _address(value, key))
-            .when(value.startswith("+"), _phone(value, key))
+            .when(value.startswith("+") | value.rlike(f"^{NATIONAL}$"), _phone(value, key))
             .when(value.rlike(r"^(\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})$"), _date(value, key))
             .otherwise(_card(value, key)))
 
@@ -186,7 +198,9 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: s
 
     All other columns and all rows stay; a null text stays null. ``count_col``
     names a column to add with the number of values that were replaced. The
-    same key gives the same pseudonyms in every run; keep it secret.
+    same key gives the same pseudonyms in every run; keep it secret. It is part
+    of the query plan: let ``spark.sql.redaction.string.regex`` match it where
+    plans are logged.
     """
     text = F.col(text_col)
     name, pattern = "found in " + text_col, "pattern for " + text_col

@@ -78,6 +78,26 @@ def test_neighbouring_values_are_told_apart(spark):
         assert new == re.sub("|".join(map(re.escape, known)), lambda m: alone[m[0]], text)
 
 
+def test_a_phone_keeps_its_pseudonym_in_every_layout(spark):
+    layouts = {
+        "442079460958": ["+442079460958", "+44 20 7946 0958", "+44-20-7946-0958", "+44.20.7946.0958", "+44 (20) 7946 0958"],
+        "18265554081": ["+18265554081", "+1 (826) 555-4081", "+1-826-555-4081", "(826) 555-4081", "826-555-4081"]}
+    texts = [(number, text) for number, written in layouts.items() for text in written]
+    out = pseudonymise(spark.createDataFrame(texts, "number string, text string"), "secret").collect()
+    for number, written in layouts.items():
+        new = [r.text for r in out if r.number == number]
+        digits = {re.sub(r"\D", "", text)[-10:] for text in new}
+        assert len(digits) == 1 and digits != {number[-10:]}
+        assert sorted(re.sub(r"\d", "9", t) for t in new) == sorted(re.sub(r"\d", "9", t) for t in written)
+        assert all(t.startswith("+" + number[:-10]) for t in new if t[0] == "+")
+
+
+def test_dates_with_the_month_first(spark):
+    rows = spark.createDataFrame([(0, "03/25/1985"), (1, "25/03/1985")], "doc_id long, text string")
+    month_first, day_first = (r.text for r in pseudonymise(rows, "secret").orderBy("doc_id").collect())
+    assert month_first != "03/25/1985" and month_first.split("/") == [day_first.split("/")[i] for i in (1, 0, 2)]
+
+
 def test_other_text_is_left_alone(replaced):
     assert [replaced[i].text for i in (5, 6, 7)] == [TEXTS[i] for i in (5, 6, 7)]
     assert [replaced[i].n for i in (5, 6, 7)] == [0, 0, 0]
