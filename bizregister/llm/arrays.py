@@ -42,20 +42,29 @@ def write_array(folder: str, name: str, array: np.ndarray) -> None:
 
 
 def map_array(folder: str, name: str, dtype) -> np.ndarray:
-    """Map a written array. From a store it is first copied to a local file without a name,
-    which the system removes with the worker."""
+    """Map a written array. From a store it is first copied to a local file, which is removed at once.
+
+    The map stays when the file is closed, so maps take no file handles.
+    """
     path = _local(f"{folder}/{name}")
     if path:
-        return np.memmap(path, dtype, "r") if os.path.getsize(path) else np.zeros(0, dtype)
+        return _mapped(path, dtype)
     from pyarrow import fs
 
     store, path = fs.FileSystem.from_uri(f"{folder}/{name}")
-    copy = tempfile.TemporaryFile()
-    with store.open_input_stream(path) as data:
-        while block := data.read(1 << 24):
-            copy.write(block)
-    copy.flush()
-    return np.memmap(copy, dtype, "r") if copy.tell() else np.zeros(0, dtype)
+    with tempfile.NamedTemporaryFile() as copy:
+        with store.open_input_stream(path) as data:
+            while block := data.read(1 << 24):
+                copy.write(block)
+        copy.flush()
+        return _mapped(copy.name, dtype)
+
+
+def _mapped(path: str, dtype) -> np.ndarray:
+    if not os.path.getsize(path):
+        return np.zeros(0, dtype)
+    with pa.memory_map(path) as file:
+        return np.frombuffer(file.read_buffer(), dtype)
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:

@@ -31,8 +31,8 @@ from bizregister.llm.words import U64, by_size, mix, split_words
 END = U64(0x656E64)
 #: Bytes of text whose words, or pairs, share a shard. A pair shard then merges some 3 million counts.
 WORD_SHARD, PAIR_SHARD = 250_000_000, 30_000_000
-#: Different keys a task gathers before it sends them on.
-GATHERED = 4_000_000
+#: Different keys a task gathers before it sends them on, and the keys in all, so that 32 bits hold its counts.
+GATHERED, COUNTED = 4_000_000, 1 << 31
 #: Pairs whose words are summed at once.
 SUMMED = 1_000_000
 PACKED = "shard int, keys binary, counts binary"
@@ -57,7 +57,7 @@ def _pack(keys: np.ndarray, counts: np.ndarray, edges: np.ndarray) -> pa.RecordB
 
 def _counted(keys: Iterator[np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
     """Count the keys of one task; send the counts on by shard."""
-    have, counts, new, size = np.zeros(0, U64), np.zeros(0, np.uint32), [], 0
+    have, counts, new, size, total = np.zeros(0, U64), np.zeros(0, np.uint32), [], 0, 0
 
     def merged():
         fresh, n = np.unique(np.concatenate(new), return_counts=True)
@@ -69,10 +69,10 @@ def _counted(keys: Iterator[np.ndarray], shards: int) -> Iterator[pa.RecordBatch
         size += len(batch)
         if size >= GATHERED // 2:
             have, counts = merged()
-            new, size = [], 0
-            if len(have) >= GATHERED:
+            new, size, total = [], 0, total + size
+            if len(have) >= GATHERED or total >= COUNTED:
                 yield pack()
-                have, counts = have[:0], counts[:0]
+                have, counts, total = have[:0], counts[:0], 0
     if size:
         have, counts = merged()
     yield pack()
@@ -80,7 +80,7 @@ def _counted(keys: Iterator[np.ndarray], shards: int) -> Iterator[pa.RecordBatch
 
 def _unpacked(table: pa.Table, key_type, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
     keys = np.frombuffer(b"".join(table["keys"].to_pylist()), key_type)
-    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
+    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32).astype(np.uint64)
     return _sum_by_key(keys, counts.reshape(-1, width) if width > 1 else counts)
 
 
@@ -140,7 +140,7 @@ class BigramModel:
         for s in np.unique(shard[ids >= 0]):
             rows = np.flatnonzero(shard == s)
             at = ids[rows] - self.word_starts[s]
-            counts[rows] = self._map(f"words-{s}.counts", np.uint32)[at]
+            counts[rows] = self._map(f"words-{s}.counts", np.uint64)[at]
             stats[rows] = self._map(f"words-{s}.stats", np.uint32).reshape(-1, 4)[at]
         return counts, stats
 
@@ -157,12 +157,12 @@ class BigramModel:
 
         previous = np.append(which[ends[-1]], which[:-1]) if len(which) else which
         previous[ends[:-1] + 1] = which[ends[:-1]]
-        pair_counts = np.zeros(len(tokens), np.int64)
+        pair_counts = np.zeros(len(tokens))
         both = np.flatnonzero((ids >= 0) & (different[previous] >= 0)) if len(ids) else ids
         keys = mix(different[previous[both]].astype(U64) << U64(32) | ids[both].astype(U64))
         for s, rows, at in self._find("pairs", self.pair_shards, keys):
-            pair_counts[both[rows]] = self._map(f"pairs-{s}.counts", np.uint32)[at]
-        kept = pair_counts - np.array(self.pair_discounts)[np.minimum(pair_counts, 3)]
+            pair_counts[both[rows]] = self._map(f"pairs-{s}.counts", np.float32)[at]
+        kept = pair_counts - np.array(self.pair_discounts)[np.minimum(pair_counts, 3).astype(np.int64)]
         return np.log10(kept / np.maximum(counts[previous], 1) + held[previous] * alone[which]), counts[which]
 
 
@@ -209,6 +209,8 @@ def train_bigrams(docs: DataFrame, text_col: str = "text") -> BigramModel:
     merged = {r.shard: r for r in texts.mapInArrow(count_words, PACKED).groupBy("shard")
               .applyInArrow(merge_words, HISTOGRAM).collect()}
     sizes = [merged[s].size if s in merged else 0 for s in range(word_shards)]
+    if sum(sizes) >= 1 << 32:
+        raise OverflowError("a model holds at most 2**32 different words; leave out rare ones first")
     for s in set(range(word_shards)) - merged.keys():
         write_array(folder, f"words-{s}.keys", np.zeros(0, U64))
     draft = BigramModel(folder, tuple(np.append(0, np.cumsum(sizes)).tolist()), pair_shards,
@@ -227,10 +229,11 @@ def train_bigrams(docs: DataFrame, text_col: str = "text") -> BigramModel:
         shard = table["shard"][0].as_py()
         keys, counts = _unpacked(table, U64)
         write_array(folder, f"pairs-{shard}.keys", keys)
-        write_array(folder, f"pairs-{shard}.counts", counts)
+        # Exact up to 16 million, then to seven digits; no count is too large.
+        write_array(folder, f"pairs-{shard}.counts", counts.astype(np.float32))
         used, stats = np.zeros(0, np.uint32), np.zeros((0, 4), np.uint32)
         for i in range(0, len(keys), SUMMED):
-            pairs, seen = _unmix(keys[i:i + SUMMED]), np.minimum(counts[i:i + SUMMED], 3)
+            pairs, seen = _unmix(keys[i:i + SUMMED]), np.minimum(counts[i:i + SUMMED], 3).astype(np.int64)
             # One row for the second word of each pair, one for the first by how often the pair was seen.
             ones = np.zeros((2 * len(pairs), 4), np.uint32)
             ones[np.arange(len(ones)), np.append(np.zeros(len(pairs), int), seen)] = 1

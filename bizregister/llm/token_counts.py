@@ -24,8 +24,8 @@ from bizregister.llm.words import by_size
 #: White space and the word after it; white space at the end stands alone. Tokenizers
 #: count the separators U+001C to U+001F as part of a word.
 PART = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
-#: Part lengths a worker remembers, about 100 bytes each, before it starts afresh.
-REMEMBERED = 1_000_000
+#: Parts whose token counts a worker remembers before it starts afresh, and the length of the longest one.
+REMEMBERED, LONGEST = 1_000_000, 64
 
 
 def cuts_at_space(tokenizer: dict) -> bool:
@@ -38,7 +38,9 @@ def cuts_at_space(tokenizer: dict) -> bool:
     steps = kinds(tokenizer.get("pre_tokenizer"))
     prefixed = re.search(r'"add_prefix_space": ?true', json.dumps(tokenizer.get("pre_tokenizer")))
     spaced = any(t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"]) for t in tokenizer["added_tokens"])
-    return "ByteLevel" in steps and not spaced and not prefixed \
+    # Patterns that name line breaks may join them with the punctuation before.
+    joined = re.search(r"\\\\[rn]", json.dumps(tokenizer.get("pre_tokenizer")))
+    return "ByteLevel" in steps and not spaced and not prefixed and not joined \
         and not kinds(tokenizer.get("normalizer")) & {"Prepend", "Strip", "Precompiled"}
 
 
@@ -70,7 +72,11 @@ def _counter(path: str) -> Callable[[list[str]], list[int]]:
         new = list(set().union(*parts) - known.keys())
         for i in range(0, len(new), 10_000):
             known.update(zip(new[i:i + 10_000], encode(new[i:i + 10_000])))
-        return [sum(map(known.__getitem__, p)) for p in parts]
+        counts = [sum(map(known.__getitem__, p)) for p in parts]
+        for part in new:
+            if len(part) > LONGEST:
+                del known[part]
+        return counts
     return count
 
 

@@ -9,7 +9,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from bizregister.llm.pieces import PieceCodec, decode_pieces, encode_pieces
-from bizregister.llm.token_counts import token_counts
+from bizregister.llm.token_counts import cuts_at_space, token_counts
 
 #: Made-up texts: special strings, control characters, unknown characters, long words.
 ODD = [None, "", " ", "  a  b\n", "▁▁a", "<s></s><unk><0x41>", "\0\x1c\x85", "aaaa aaaaaaaa aaaaa", "ｱ漢字😀 é é",
@@ -63,3 +63,10 @@ def test_empty_tables(spark, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
     assert decode_pieces(encode_pieces(empty, path), path).count() == 0
     assert token_counts(empty, path).count() == 0
+
+
+def test_patterns_that_join_line_breaks_are_not_cut():
+    split = lambda pattern: {"added_tokens": [], "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": pattern}}, {"type": "ByteLevel", "add_prefix_space": False}]}}
+    assert cuts_at_space(split(r"[^\s\p{L}]+|\p{L}+"))
+    assert not cuts_at_space(split(r" ?[^\s\p{L}]+[\r\n]*|\p{L}+"))
