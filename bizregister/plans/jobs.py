@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizregister import schemas
+from bizregister.functions.columns import whole_number
 from bizregister.operators import changes, disclosure, enterprises, geography, groups, history, imputation
 from bizregister.operators import links, payroll, reshape, statistics, surveys, trends, turnover, units, validation
 from bizregister.plans.period import PeriodPlan, RegisterInputs, index_ids
@@ -24,6 +26,7 @@ from bizregister.session import fixed_folder, run_folder, shared_table
 from bizregister.sources import cells as cell_source
 from bizregister.sources import export as sink
 from bizregister.sources import inputs as input_source
+from bizregister.streaming import closure_alerts as closures
 from bizregister.streaming import register_changes as change_stream
 
 log = logging.getLogger(__name__)
@@ -577,3 +580,19 @@ def stream_register_changes(spark: SparkSession, folder: str,
     return change_stream.stream_register_changes(
         spark, _current(plan, "enterprise_cells"), folder.rstrip("/"),
         plan.register_period, state, file_glob="register_changes.parquet")
+
+
+def closure_alerts(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
+    """Enterprises whose record the change feed deletes and doesn't re-create within a day, once all are due."""
+    plan = _plan(spark, folder, period=period)
+    state = fixed_folder(spark, f"register-{_dataset_tag(folder)}/closure-alerts/{plan.register_period}")
+    newest = _register_changes(spark, folder, plan.register_period).agg(F.max("ts")).first()[0] or datetime(1970, 1, 1)
+    closures.tick(spark, state, newest)
+    run = lambda: closures.start_closure_alerts(
+        spark, folder.rstrip("/"), plan.register_period, state, file_glob="register_changes.parquet").awaitTermination()
+    run()
+    closures.tick(spark, state, newest + closures.LATENESS + timedelta(days=2))
+    run()
+    stored = reshape.read_wide_units(plan.inputs.enterprise_cells, plan.register_period, ["name", "employment"])
+    return closures.described_alerts(spark.read.parquet(f"{state}/alerts"),
+                                     stored.withColumn("employment", whole_number("employment")))
