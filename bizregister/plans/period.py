@@ -10,6 +10,7 @@ the whole job and publishes its outputs.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -366,7 +367,8 @@ def publish_register(spark: SparkSession, inputs: RegisterInputs, period: str,
 
 
 def run_period(spark: SparkSession, inputs: RegisterInputs, period: str,
-               register_root: str, on_missing_paye: str = "fail") -> DataFrame:
+               register_root: str, on_missing_paye: str = "fail",
+               keep: Callable[[PeriodPlan, str], None] | None = None) -> DataFrame:
     """Run one period and publish its enterprise export.
 
     Steps: quarantine ids delivered with conflicting content to
@@ -378,13 +380,17 @@ def run_period(spark: SparkSession, inputs: RegisterInputs, period: str,
     period is swapped in whole, and ids are derived from the inputs, so a
     rerun after a stop at any point publishes the same rows. The
     intermediate tables the run materialised are removed once the export
-    is published.
+    is published. ``keep`` is called before that with the plan and the root;
+    :func:`bizregister.plans.correction.keep_results` makes later corrections
+    possible.
     """
     plan = PeriodPlan(inputs, period)
     try:
         _report_problems(plan, register_root, on_missing_paye)
         published = publish_period(spark, sorted_export(plan.export),
                                    f"{register_root}/enterprise_export", period)
+        if keep:
+            keep(plan, register_root)
     finally:
         plan.release()
     return spark.read.parquet(published).select(*schemas.EXPORT_COLUMNS)
