@@ -23,8 +23,8 @@ from bizregister.llm.storage import materialise
 
 #: Vectors in a shard, and in a leaf of its tree.
 SHARD, LEAF = 20_000, 512
-#: Queries that a task searches for together.
-TOGETHER = 512
+#: Queries that a task receives, about, and those that it searches for together.
+ASKED, TOGETHER = 20_000, 512
 LOWEST = -np.iinfo(np.int64).max
 
 
@@ -115,7 +115,7 @@ def _search_shard(k: int):
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
-          shard: int = SHARD) -> DataFrame:
+          shard: int = SHARD, asked: int = ASKED) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query, exactly.
 
     ``vector_col`` holds arrays of integers (as any numeric type) of one length;
@@ -135,17 +135,20 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_
     rows = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
     queries = rows.where("asks").select(F.col("id").alias("query"), F.col("vector").alias("wanted"), F.col("shard").alias("home"))
 
-    def searched(asked: DataFrame) -> DataFrame:
-        return (rows.select("shard", "id", "vector").groupBy("shard").cogroup(asked.groupBy("shard"))
+    def searched(asking: DataFrame, blocks: int) -> DataFrame:
+        """Each task gets one shard and one block of the queries."""
+        held = rows.select("shard", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "id", "vector")
+        asking = asking.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(blocks)).cast("int"))
+        return (held.groupBy("shard", "block").cogroup(asking.groupBy("shard", "block"))
                 .applyInArrow(_search_shard(k), "query long, id long, score long"))
 
-    first = materialise(searched(queries.select(F.col("home").alias("shard"), "query", "wanted", F.lit(LOWEST).alias("least"))), "first")
+    first = materialise(searched(queries.select(F.col("home").alias("shard"), "query", "wanted", F.lit(LOWEST).alias("least")), 1), "first")
     least = first.groupBy("query").agg(F.when(F.count("*") >= k, F.min("score")).alias("least"))
     others = (queries.join(least, "query", "left")
               .select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "home", "query", "wanted",
                       F.coalesce("least", F.lit(LOWEST)).alias("least"))
               .where("shard != home").drop("home"))
-    found = first if shards == 1 else first.union(searched(others))
+    found = first if shards == 1 else first.union(searched(others, 1 + queries.count() // asked))
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
     return (found.withColumn("rank", rank).where(F.col("rank") <= k)
             .select(F.col("query").alias("query_id"), "rank", F.col("id").alias(id_col), "score"))

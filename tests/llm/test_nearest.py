@@ -20,7 +20,7 @@ def test_equals_brute_force(spark, shard, scale):
     frame = spark.createDataFrame([(i, v and [None if x is None else float(x) for x in v], s) for i, v, s in rows + odd],
                                   "vec_id long, embedding array<double>, shard string")
     got = {}
-    for r in top_k(frame, F.col("vec_id") % 20 == 0, k=7, shard=shard).orderBy("query_id", "rank").collect():
+    for r in top_k(frame, F.col("vec_id") % 20 == 0, k=7, shard=shard, asked=10).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append((r.vec_id, r.score))
         assert r.rank == len(got[r.query_id])
     want = {}
