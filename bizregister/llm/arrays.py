@@ -60,6 +60,22 @@ def map_array(folder: str, name: str, dtype) -> np.ndarray:
         return _mapped(copy.name, dtype)
 
 
+def write_arrays(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
+    """Write several arrays as one file."""
+    row = pa.RecordBatch.from_arrays(
+        [pa.LargeListArray.from_arrays(pa.array([0, len(a)], pa.int64()), pa.array(a)) for a in arrays.values()], list(arrays))
+    data = pa.BufferOutputStream()
+    with pa.ipc.new_file(data, row.schema) as file:
+        file.write_batch(row)
+    write_array(folder, name, np.frombuffer(data.getvalue(), np.uint8))
+
+
+def map_arrays(folder: str, name: str) -> dict[str, np.ndarray]:
+    """Map the arrays of one file, as ``map_array`` does."""
+    row = pa.ipc.open_file(pa.py_buffer(map_array(folder, name, np.uint8))).get_batch(0)
+    return {column: row[column].values.to_numpy() for column in row.schema.names}
+
+
 def _mapped(path: str, dtype) -> np.ndarray:
     if not os.path.getsize(path):
         return np.zeros(0, dtype)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizregister.llm.contamination import contaminated_documents
-from bizregister.llm.language_model import text_scores, train_bigrams
+from bizregister.llm.language_model import text_scores, train_trigrams
 from bizregister.llm.mixing import mix_sources
 from bizregister.llm.nearest import top_k
 from bizregister.llm.passages import remove_repeated_passages
@@ -54,7 +54,7 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model score of every document; a tenth of the documents is held out from training."""
     docs = read_table(spark, folder, "documents")
-    model = train_bigrams(docs.where(fold(10) != 0))
+    model = train_trigrams(docs.where(fold(10) != 0))
     return text_scores(docs, model).select(
         "doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score", "perplexity")

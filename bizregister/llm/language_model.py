@@ -1,15 +1,20 @@
-"""An interpolated modified Kneser-Ney bigram model, counted in Spark.
-
-Training makes two passes over the texts. The first counts words, the second
-pairs of neighbouring words. Each task sums its own counts and sends them,
-packed as sorted arrays, to shards of about equal size; a shard is a range of
-hashes, so one very frequent word or pair weighs no more than any other. A shard
-merges what it gets and writes sorted arrays to the shared folder. Together the
-shards are one sorted array of 64-bit keys, and a word's place in it is its id.
-
-Scoring tasks map these arrays into memory and look up the words and pairs of
-whole batches of texts. Processes on one machine share the mapped pages, and
-only pages that are looked up are read.
+"""An interpolated modified Kneser-Ney trigram model, counted in Spark.
+
+Training makes two passes over the texts. The first counts words; a word's place
+in the sorted vocabulary is its id. The second counts triples of neighbouring
+words. Each task sums its own counts and sends them on to shards. A shard of
+triples is chosen by the middle word, and a frequent middle word is spread over
+many shards by the word before it. So a shard holds each of its contexts (the first
+two words of a triple) whole, and knows every word that precedes a pair but for frequent
+words, whose pairs add up over a few shards. From triples to pairs to words, each
+step sends on only what the lower order needs: in how many different places a pair or word occurs.
+
+Each shard is one file of sorted hashes with their counts. Scoring tasks map these
+files into memory and look up whole batches of texts. Processes on one machine
+share the mapped pages, and only pages that are looked up are read.
+
+A hash keeps 32 bits beside its place among buckets of about 16 keys. An n-gram
+that was never seen passes for a seen one about four times in a billion, at any size.
 """
 
 from __future__ import annotations
@@ -20,50 +25,53 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bizregister.llm.arrays import SharedKeys, map_array, shard_of, write_array
+from bizregister.llm.arrays import SharedKeys, map_array, map_arrays, shard_of, write_array, write_arrays
 from bizregister.llm.storage import temporary_folder
 from bizregister.llm.words import U64, by_size, mix, split_words
 
-#: Stands for the end of a text, and before its first word.
+#: Stands for the end of a text, and twice before its first word.
 END = U64(0x656E64)
-#: Bytes of text whose words, or pairs, share a shard. A pair shard then merges some 3 million counts.
-WORD_SHARD, PAIR_SHARD = 250_000_000, 30_000_000
-#: Different keys a task gathers before it sends them on, and the keys in all, so that 32 bits hold its counts.
+#: Bytes of text whose words, or triples, share a shard. A triple shard then merges some 5 million counts.
+WORD_SHARD, TRIPLE_SHARD = 250_000_000, 30_000_000
+#: Different words, or all triples, that a task gathers before it sends them on; and the words in all, so that 32 bits hold its counts.
 GATHERED, COUNTED = 4_000_000, 1 << 31
-#: Pairs whose words are summed at once.
-SUMMED = 1_000_000
+#: Occurrences of one middle word whose triples may share a shard.
+SPLIT = 500_000
+#: Tokens scored at once.
+SCORED = 1 << 20
 PACKED = "shard int, keys binary, counts binary"
+SENT = PACKED + ", n array<long>"
+HISTOGRAM = "shard int, size long, n array<long>"
 
 
 def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Different keys in order, with the sums of their rows of counts."""
+    """Different keys in order, with the sums of their counts."""
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], np.add.reduceat(counts, first, axis=0, dtype=counts.dtype) if len(keys) else counts
-
+    return keys[first], np.add.reduceat(counts, first, dtype=counts.dtype) if len(keys) else counts
 
-def _pack(keys: np.ndarray, counts: np.ndarray, edges: np.ndarray) -> pa.RecordBatch:
-    """One row for each shard that has keys; keys[edges[s]:edges[s + 1]] belong to shard s."""
-    full = np.flatnonzero(np.diff(edges))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(full, pa.int32()),
-         *(pa.array([x[edges[s]:edges[s + 1]].tobytes() for s in full], pa.binary()) for x in (keys, counts))],
-        ["shard", "keys", "counts"])
 
-
-def _counted(keys: Iterator[np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
-    """Count the keys of one task; send the counts on by shard."""
+def _counted_words(keys: Iterator[np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
+    """Count the words of one task; send the counts on by shard."""
     have, counts, new, size, total = np.zeros(0, U64), np.zeros(0, np.uint32), [], 0, 0
 
     def merged():
         fresh, n = np.unique(np.concatenate(new), return_counts=True)
         return _sum_by_key(np.append(have, fresh), np.append(counts, n.astype(np.uint32)))
 
-    pack = lambda: _pack(have, counts, np.searchsorted(shard_of(have, shards), np.arange(shards + 1)))
+    def pack():
+        edges = np.searchsorted(shard_of(have, shards), np.arange(shards + 1))
+        full = np.flatnonzero(np.diff(edges))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(full, pa.int32()),
+             *(pa.array([x[edges[s]:edges[s + 1]].tobytes() for s in full], pa.binary()) for x in (have, counts))],
+            ["shard", "keys", "counts"])
+
     for batch in keys:
         new.append(batch)
         size += len(batch)
@@ -78,10 +86,85 @@ def _counted(keys: Iterator[np.ndarray], shards: int) -> Iterator[pa.RecordBatch
     yield pack()
 
 
-def _unpacked(table: pa.Table, key_type, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.frombuffer(b"".join(table["keys"].to_pylist()), key_type)
-    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32).astype(np.uint64)
-    return _sum_by_key(keys, counts.reshape(-1, width) if width > 1 else counts)
+def _planes(rows: np.ndarray) -> bytes:
+    """All first bytes of a row of numbers, then all second bytes, and so on: high bytes are mostly equal and compress well."""
+    return rows.reshape(*rows.shape, 1).view(np.uint8).transpose(0, 2, 1).tobytes()
+
+
+def _from_planes(data: bytes, rows: int, kind) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(rows, np.dtype(kind).itemsize, len(data) // (rows * np.dtype(kind).itemsize))
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(kind)[..., 0]
+
+
+def _sum_rows(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different columns of up to three rows of word ids, in order, with the sums of their rows of counts."""
+    if not ids.shape[1]:
+        return ids, counts
+    lead = ids[0].astype(U64) << U64(32) | ids[1] if len(ids) > 1 else ids[0]
+    order = np.lexsort((ids[2], lead)) if len(ids) > 2 else np.argsort(lead)
+    ids, counts = ids[:, order], counts[:, order]
+    first = np.flatnonzero(np.append(True, (ids[:, 1:] != ids[:, :-1]).any(axis=0)))
+    return ids[:, first], np.add.reduceat(counts, first, axis=1)
+
+
+def _sent(shard: np.ndarray, shards: int, ids: np.ndarray, counts: np.ndarray, to_all: bool, n=()) -> pa.RecordBatch:
+    """One row for each shard that gets counts, or for every shard, so that each writes its file; ``n`` goes with the first."""
+    order = np.argsort(shard, kind="stable")
+    edges = np.searchsorted(shard[order], np.arange(shards + 1).astype(shard.dtype))
+    to = np.arange(shards) if to_all else np.flatnonzero(np.diff(edges))
+    part = lambda rows, s: _planes(np.ascontiguousarray(rows[:, order[edges[s]:edges[s + 1]]]))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(to, pa.int32()), *(pa.array([part(rows, s) for s in to], pa.binary()) for rows in (ids, counts)),
+         pa.array([list(n) if i == 0 else [] for i in range(len(to))], pa.list_(pa.int64()))],
+        ["shard", "keys", "counts", "n"])
+
+
+def _received(table: pa.Table, words: int, counts: int = 1) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """The shard, its different n-grams with their counts, and the sum of all ``n``."""
+    ids = np.concatenate([_from_planes(k.as_py(), words, np.uint32) for k in table["keys"]], axis=1)
+    sums = np.concatenate([_from_planes(c.as_py(), counts, U64) for c in table["counts"]], axis=1)
+    n = [x for x in table["n"].to_pylist() if x]
+    return table["shard"][0].as_py(), *_sum_rows(ids, sums), np.sum(n, axis=0, dtype=np.int64) if n else np.zeros(0, np.int64)
+
+
+def _coded(rows: np.ndarray) -> dict[str, np.ndarray]:
+    """Columns of numbers as small codes into a table of the different ones; few differ, since most n-grams are rare."""
+    name = rows[0]
+    for row in rows[1:]:
+        name = mix(name) + row
+    _, one, codes = np.unique(name, return_index=True, return_inverse=True)
+    return {"codes": codes.astype(np.min_scalar_type(len(one))), "table": rows[:, one].ravel()}
+
+
+def _hashed(keys: np.ndarray, rows: np.ndarray) -> dict[str, np.ndarray]:
+    """Sorted hashes with their rows of numbers. The top bits choose a bucket, the next 32 are kept."""
+    order = np.argsort(keys)
+    keys, bits = keys[order], max(1, (len(keys) // 16).bit_length())
+    starts = np.searchsorted(keys, np.arange(1 << bits, dtype=U64) << U64(64 - bits))
+    return {"starts": np.append(starts, len(keys)).astype(np.uint32),
+            "rest": (keys << U64(bits) >> U64(32)).astype(np.uint32)} | _coded(rows[:, order])
+
+
+def _look_up(held: dict[str, np.ndarray], keys: np.ndarray, width: int) -> np.ndarray:
+    """The rows of numbers of the keys; zeros for keys that aren't there."""
+    starts, rest = held["starts"], held["rest"]
+    out = np.zeros((width, len(keys)), np.int64)
+    if not len(rest):
+        return out
+    bits = (len(starts) - 1).bit_length() - 1
+    bucket = (keys >> U64(64 - bits)).astype(np.int64)
+    want = (keys << U64(bits) >> U64(32)).astype(np.uint32)
+    low, past = starts[bucket].astype(np.int64), starts[bucket + 1].astype(np.int64)
+    high = past.copy()
+    while (low < high).any():
+        middle = (low + high) >> 1
+        less = (rest[np.minimum(middle, len(rest) - 1)] < want) & (low < high)
+        high = np.where(less | (low >= high), high, middle)
+        low = np.where(less, middle + 1, low)
+    at = np.minimum(low, len(rest) - 1)
+    found = (low < past) & (rest[at] == want)
+    out[:, found] = held["table"].reshape(width, -1)[:, held["codes"][at[found]]]
+    return out
 
 
 def _tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -95,82 +178,111 @@ def _tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return tokens, ends
 
 
+def _triples(ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each token the one before it, the one before that, and itself, as rows of 32-bit ids."""
+    ids = ids.astype(np.uint32)  # the unknown word, -1, gets the largest number, which no known word has
+    middle = np.append(ids[ends[-1:]], ids[:-1])
+    first = np.append(ids[ends[-1:]], middle[:-1])
+    first[np.append(0, ends[:-1] + 1)] = ids[ends[-1]]
+    return np.stack([middle, first, ids])
+
+
+def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return mix(a.astype(U64) << U64(32) | b)
+
+
+def _triple(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(context ^ mix(word.astype(U64) + U64(1)))
+
+
 @dataclass(frozen=True)
-class BigramModel:
-    """Where the arrays are, and the few totals that belong to them."""
+class TrigramModel:
+    """Where the files are, and the few totals that belong to them."""
 
     folder: str
     word_starts: tuple[int, ...]
-    pair_shards: int
+    shards: int
     tokens: int
-    pair_discounts: tuple[float, ...] = ()
-    word_discounts: tuple[float, ...] = ()
-    types: int = 0
-    spread: float = 0.0
+    #: For words, pairs and triples: what is taken from a count of 0, 1, 2, and 3 or more.
+    discounts: tuple[tuple[float, ...], ...] = ((0.0,) * 4,) * 3
+    pairs: int = 0
+    spread: float = 1.0
     _open: dict = field(default_factory=dict, repr=False, compare=False)
 
     @property
     def words(self) -> int:
         return self.word_starts[-1]
 
-    def _map(self, name: str, dtype) -> np.ndarray:
-        if name not in self._open:
-            self._open[name] = map_array(self.folder, name, dtype)
-        return self._open[name]
-
     def __getstate__(self):
         return self.__dict__ | {"_open": {}}
 
-    def _find(self, name: str, shards: int, wanted: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def _mapped(self, name: str, open_it):
         if name not in self._open:
-            self._open[name] = SharedKeys(self.folder, name, shards)
-        return self._open[name].find(wanted)
+            self._open[name] = open_it()
+        return self._open[name]
 
     def word_ids(self, hashes: np.ndarray) -> np.ndarray:
         """Places of the words in the sorted vocabulary; -1 for unknown ones."""
         ids = np.full(len(hashes), -1, np.int64)
-        for s, rows, at in self._find("words", len(self.word_starts) - 1, hashes):
+        keys = self._mapped("words", lambda: SharedKeys(self.folder, "words", len(self.word_starts) - 1))
+        for s, rows, at in keys.find(hashes):
             ids[rows] = at + self.word_starts[s]
         return ids
 
-    def word_counts(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Counts of the words, and their rows of (words before, followers seen once, twice, more often)."""
-        counts, stats = np.zeros(len(ids), np.int64), np.zeros((len(ids), 4), np.int64)
-        shard = np.searchsorted(self.word_starts, ids, "right") - 1
-        for s in np.unique(shard[ids >= 0]):
+    def _by_word_shard(self, ids: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        shard = np.where(ids < self.words, np.searchsorted(self.word_starts, ids, "right") - 1, -1)
+        for s in np.unique(shard[shard >= 0]).tolist():
             rows = np.flatnonzero(shard == s)
-            at = ids[rows] - self.word_starts[s]
-            counts[rows] = self._map(f"words-{s}.counts", np.uint64)[at]
-            stats[rows] = self._map(f"words-{s}.stats", np.uint32).reshape(-1, 4)[at]
-        return counts, stats
-
-    def log10(self, tokens: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log10 probability of each token after the one before it, and each token's training count."""
-        ids = self.word_ids(tokens)
-        different, which = np.unique(ids, return_inverse=True)
-        counts, stats = self.word_counts(different)
-        discounts = np.array(self.word_discounts)
-        before = stats[:, 0]
-        alone = np.where(before > 0, before - discounts[np.minimum(before, 3)], 0) / max(1, self.types)
-        alone += self.spread / (self.words + 1)  # one share is for all unknown words
-        held = np.where(counts > 0, stats[:, 1:] @ np.array(self.pair_discounts[1:]) / np.maximum(counts, 1), 1.0)
-
-        previous = np.append(which[ends[-1]], which[:-1]) if len(which) else which
-        previous[ends[:-1] + 1] = which[ends[:-1]]
-        pair_counts = np.zeros(len(tokens))
-        both = np.flatnonzero((ids >= 0) & (different[previous] >= 0)) if len(ids) else ids
-        keys = mix(different[previous[both]].astype(U64) << U64(32) | ids[both].astype(U64))
-        for s, rows, at in self._find("pairs", self.pair_shards, keys):
-            pair_counts[both[rows]] = self._map(f"pairs-{s}.counts", np.float32)[at]
-        kept = pair_counts - np.array(self.pair_discounts)[np.minimum(pair_counts, 3).astype(np.int64)]
-        return np.log10(kept / np.maximum(counts[previous], 1) + held[previous] * alone[which]), counts[which]
-
-
-def _unmix(x: np.ndarray) -> np.ndarray:
-    """The inverse of ``mix``."""
-    x = (x ^ (x >> U64(31)) ^ (x >> U64(62))) * U64(pow(0x94D049BB133111EB, -1, 1 << 64))
-    x = (x ^ (x >> U64(27)) ^ (x >> U64(54))) * U64(pow(0xBF58476D1CE4E5B9, -1, 1 << 64))
-    return x ^ (x >> U64(30)) ^ (x >> U64(60))
+            yield s, rows, ids[rows].astype(np.int64) - self.word_starts[s]
+
+    def word_counts(self, ids: np.ndarray) -> np.ndarray:
+        counts = np.zeros(len(ids), U64)
+        for s, rows, at in self._by_word_shard(ids):
+            counts[rows] = self._mapped(f"counts-{s}", lambda: map_array(self.folder, f"words-{s}.counts", U64))[at]
+        return counts
+
+    def word_stats(self, ids: np.ndarray) -> np.ndarray:
+        """Rows: different words before each word; places of all its pairs; its followers with one, two and more places."""
+        stats = np.zeros((5, len(ids)), np.int64)
+        for s, rows, at in self._by_word_shard(ids):
+            held = self._mapped(f"stats-{s}", lambda: map_arrays(self.folder, f"stats-{s}"))
+            stats[:, rows] = held["table"].reshape(5, -1)[:, held["codes"][at]]
+        return stats
+
+    def context_shard(self, first: np.ndarray, middle: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Shard of the triples that begin with two words; ``counts`` are those of the middle word."""
+        return _pair(middle, mix(first.astype(U64)) % (counts // U64(SPLIT) + U64(1))) % U64(self.shards)
+
+    def _find(self, name: str, shard: np.ndarray, keys: np.ndarray, width: int = 1) -> np.ndarray:
+        out = np.zeros((width, len(keys)), np.int64)
+        if self.words:
+            order = np.argsort(shard, kind="stable")
+            for rows in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
+                file = f"{name}-{shard[rows[0]]}"
+                out[:, rows] = _look_up(self._mapped(file, lambda: map_arrays(self.folder, file)), keys[rows], width)
+        return out
+
+    def probabilities(self, triples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of each token after the two before it, and its training count."""
+        middle, first, word = triples
+        different, which = np.unique(triples[[0, 2]], return_inverse=True)
+        before, last = which.reshape(2, -1)
+        counts, stats = self.word_counts(different), self.word_stats(different)
+        for_words, for_pairs, for_triples = map(np.array, self.discounts)
+        left = lambda n, discounts: n - discounts[np.minimum(n, 3)]
+
+        alone = left(stats[0], for_words) / max(1, self.pairs) + self.spread / (self.words + 1)  # one share is for all unknown words
+        places = stats[1]
+        held = np.where(places > 0, for_pairs[1:] @ stats[2:] / np.maximum(places, 1), 1.0)
+        keys = _pair(middle, word)
+        seen = np.where(places[before] > 0, self._find("pairs", keys % U64(self.shards), keys)[0], 0)
+        after_one = left(seen, for_pairs) / np.maximum(places[before], 1) + held[before] * alone[last]
+
+        shard, context = self.context_shard(first, middle, counts[before]), _pair(first, middle)
+        total, *followers = self._find("contexts", shard, context, 4)
+        held = np.where(total > 0, for_triples[1:] @ np.array(followers) / np.maximum(total, 1), 1.0)
+        seen = np.where(total > 0, self._find("triples", shard, _triple(context, word))[0], 0)
+        return left(seen, for_triples) / np.maximum(total, 1) + held * after_one, counts[last]
 
 
 def _discounts(n: np.ndarray) -> tuple[float, ...]:
@@ -186,22 +298,26 @@ def _histogram(counts: np.ndarray) -> list[int]:
     return [*(int((counts == k).sum()) for k in range(1, 5)), int((counts > 0).sum()), int(counts.sum(dtype=np.int64))]
 
 
-HISTOGRAM = "shard int, size long, n array<long>"
+def _followers(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each run of n-grams: the sum of their counts, and how many counts are 1, 2, and more."""
+    rows = np.stack([counts, counts == 1, counts == 2, counts > 2]).astype(U64)
+    return np.add.reduceat(rows, starts, axis=1) if len(starts) else rows
 
 
-def train_bigrams(docs: DataFrame, text_col: str = "text") -> BigramModel:
+def train_trigrams(docs: DataFrame, text_col: str = "text") -> TrigramModel:
     """Count all texts and write the model to the shared folder. A null text is an empty one."""
     texts = docs.select(F.col(text_col).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    word_shards, pair_shards = 1 + size // WORD_SHARD, 1 + size // PAIR_SHARD
-    folder = temporary_folder(docs.sparkSession, "bigrams")
+    word_shards, shards = 1 + size // WORD_SHARD, 1 + size // TRIPLE_SHARD
+    folder = temporary_folder(docs.sparkSession, "trigrams")
 
     def count_words(batches):
-        return _counted((_tokens(p)[0] for b in batches for p in by_size(b, "text")), word_shards)
+        return _counted_words((_tokens(p)[0] for b in batches for p in by_size(b, "text")), word_shards)
 
     def merge_words(table: pa.Table) -> pa.Table:
         shard = table["shard"][0].as_py()
-        keys, counts = _unpacked(table, U64)
+        keys, counts = _sum_by_key(np.frombuffer(b"".join(table["keys"].to_pylist()), U64),
+                                   np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32).astype(U64))
         write_array(folder, f"words-{shard}.keys", keys)
         write_array(folder, f"words-{shard}.counts", counts)
         return pa.table({"shard": pa.array([shard], pa.int32()), "size": [len(keys)], "n": [_histogram(counts)]})
@@ -210,67 +326,77 @@ def train_bigrams(docs: DataFrame, text_col: str = "text") -> BigramModel:
               .applyInArrow(merge_words, HISTOGRAM).collect()}
     sizes = [merged[s].size if s in merged else 0 for s in range(word_shards)]
     if sum(sizes) >= 1 << 32:
-        raise OverflowError("a model holds at most 2**32 different words; leave out rare ones first")
+        raise OverflowError("a model holds fewer than 2**32 different words; leave out rare ones first")
     for s in set(range(word_shards)) - merged.keys():
         write_array(folder, f"words-{s}.keys", np.zeros(0, U64))
-    draft = BigramModel(folder, tuple(np.append(0, np.cumsum(sizes)).tolist()), pair_shards,
-                        sum(r.n[5] for r in merged.values()))
-
-    def count_pairs(batches):
-        def keys():
-            for part in (p for b in batches for p in by_size(b, "text", 1 << 22)):
-                tokens, ends = _tokens(part)
-                ids = draft.word_ids(tokens).astype(U64)
-                before = np.append(ids[ends[-1]], ids[:-1])
-                yield mix(before << U64(32) | ids)
-        return _counted(keys(), pair_shards)
+    draft = TrigramModel(folder, tuple(np.append(0, np.cumsum(sizes)).tolist()), shards,
+                         sum(r.n[5] for r in merged.values()))
+
+    def count_triples(batches):
+        def packed(rows: list[np.ndarray], to_all: bool) -> pa.RecordBatch:
+            ids = np.concatenate([np.zeros((3, 0), np.uint32), *rows], axis=1)
+            ids, counts = _sum_rows(ids, np.ones((1, ids.shape[1]), U64))
+            return _sent(draft.context_shard(ids[1], ids[0], draft.word_counts(ids[0])), shards, ids, counts, to_all)
+
+        rows, size = [], 0
+        for part in (p for b in batches for p in by_size(b, "text", 1 << 22)):
+            tokens, ends = _tokens(part)
+            rows.append(_triples(draft.word_ids(tokens), ends))
+            size += len(tokens)
+            if size >= GATHERED:
+                yield packed(rows, False)
+                rows, size = [], 0
+        yield packed(rows, TaskContext.get().partitionId() == 0)
+
+    def merge_triples(table: pa.Table) -> pa.Table:
+        shard, ids, (counts,), _ = _received(table, 3)
+        middle, first, word = ids
+        starts = np.flatnonzero(np.append(True, (ids[:2, 1:] != ids[:2, :-1]).any(axis=0))[:len(word)])
+        context = _pair(first, middle)
+        write_arrays(folder, f"contexts-{shard}", _hashed(context[starts], _followers(starts, counts)))
+        write_arrays(folder, f"triples-{shard}", _hashed(_triple(context, word), counts[None]))
+        pairs, places = _sum_rows(ids[[0, 2]], np.ones((1, len(word)), U64))
+        return pa.Table.from_batches([_sent(_pair(*pairs) % U64(shards), shards, pairs, places, shard == 0,
+                                            _histogram(counts)[:4] + [0] * 4)])
 
     def merge_pairs(table: pa.Table) -> pa.Table:
-        shard = table["shard"][0].as_py()
-        keys, counts = _unpacked(table, U64)
-        write_array(folder, f"pairs-{shard}.keys", keys)
-        # Exact up to 16 million, then to seven digits; no count is too large.
-        write_array(folder, f"pairs-{shard}.counts", counts.astype(np.float32))
-        used, stats = np.zeros(0, np.uint32), np.zeros((0, 4), np.uint32)
-        for i in range(0, len(keys), SUMMED):
-            pairs, seen = _unmix(keys[i:i + SUMMED]), np.minimum(counts[i:i + SUMMED], 3).astype(np.int64)
-            # One row for the second word of each pair, one for the first by how often the pair was seen.
-            ones = np.zeros((2 * len(pairs), 4), np.uint32)
-            ones[np.arange(len(ones)), np.append(np.zeros(len(pairs), int), seen)] = 1
-            ids = np.append(pairs & U64(0xFFFFFFFF), pairs >> U64(32)).astype(np.uint32)
-            used, stats = _sum_by_key(np.append(used, ids), np.concatenate([stats, ones]))
-        rows = _pack(used, stats, np.searchsorted(used, draft.word_starts))
-        return pa.Table.from_batches([rows]).append_column("n", pa.array(
-            [_histogram(counts) if i == 0 else None for i in range(rows.num_rows)], pa.list_(pa.int64())))
+        shard, ids, (places,), n = _received(table, 2)
+        write_arrays(folder, f"pairs-{shard}", _hashed(_pair(*ids), places[None]))
+        starts = np.flatnonzero(np.append(True, ids[0, 1:] != ids[0, :-1])[:len(places)])
+        followed, (used, before) = _followers(starts, places), np.unique(ids[1], return_counts=True)
+        stats = np.zeros((5, len(used) + len(starts)), U64)
+        stats[0, :len(used)], stats[1:, len(used):] = before, followed
+        words = np.append(used, ids[0, starts])
+        return pa.Table.from_batches([_sent(
+            np.searchsorted(draft.word_starts, words, "right") - 1, word_shards, words[None], stats, shard == 0,
+            np.append([0] * 4, _histogram(places)[:4]) + (n if len(n) else 0))])
 
     def merge_stats(table: pa.Table) -> pa.Table:
-        shard = table["shard"][0].as_py()
-        ids, found = _unpacked(table, np.uint32, 4)
-        stats = np.zeros((sizes[shard], 4), np.uint32)
-        stats[ids.astype(np.int64) - draft.word_starts[shard]] = found
-        write_array(folder, f"words-{shard}.stats", stats)
-        pairs = np.sum([n for n in table["n"].to_pylist() if n] or [[0] * 6], axis=0)
+        shard, (ids,), found, n = _received(table, 1, 5)
+        stats = np.zeros((5, sizes[shard]), U64)
+        stats[:, ids.astype(np.int64) - draft.word_starts[shard]] = found
+        write_arrays(folder, f"stats-{shard}", _coded(stats))
         return pa.table({"shard": pa.array([shard], pa.int32()), "size": [len(ids)],
-                         "n": [_histogram(stats[:, 0]) + pairs.tolist()]})
+                         "n": [_histogram(stats[0]) + (n if len(n) else np.zeros(8, np.int64)).tolist()]})
 
-    totals = np.sum([r.n for r in texts.mapInArrow(count_pairs, PACKED).groupBy("shard")
-                     .applyInArrow(merge_pairs, PACKED + ", n array<long>").groupBy("shard")
-                     .applyInArrow(merge_stats, HISTOGRAM).collect()] or [[0] * 12], axis=0)
-    words, pairs = totals[:6], totals[6:]
-    discounts = _discounts(words[:4])
-    types = int(words[5])
-    more = words[4] - words[0] - words[1]
-    spread = float(np.dot(discounts[1:], [words[0], words[1], more])) / types if types else 1.0
-    return BigramModel(folder, draft.word_starts, pair_shards, draft.tokens, _discounts(pairs[:4]), discounts, types, spread)
+    totals = np.sum([r.n for r in texts.mapInArrow(count_triples, SENT).groupBy("shard")
+                     .applyInArrow(merge_triples, SENT).groupBy("shard")
+                     .applyInArrow(merge_pairs, SENT).groupBy("shard")
+                     .applyInArrow(merge_stats, HISTOGRAM).collect()] or [[0] * 14], axis=0)
+    words, pairs = totals[:6], int(totals[5])
+    discounts = tuple(_discounts(n) for n in (words[:4], totals[10:], totals[6:10]))
+    taken = np.dot(discounts[0][1:], [words[0], words[1], words[4] - words[0] - words[1]])
+    return TrigramModel(folder, draft.word_starts, shards, draft.tokens, discounts, pairs,
+                        float(taken) / pairs if pairs else 1.0)
 
 
 @cache
-def _loaded(model: BigramModel) -> BigramModel:
+def _loaded(model: TrigramModel) -> TrigramModel:
     """One copy of the mapped arrays for all tasks of a worker process."""
     return model
 
 
-def text_scores(docs: DataFrame, model: BigramModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def text_scores(docs: DataFrame, model: TrigramModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every whole text with its end.
 
     Returns one row per input row: the id, ``n_tokens`` (words and one end),
@@ -285,11 +411,13 @@ def text_scores(docs: DataFrame, model: BigramModel, id_col: str = "doc_id", tex
         known = _loaded(model)
         for part in (p for b in batches for p in by_size(b, "text", 1 << 22)):
             tokens, ends = _tokens(part)
-            logs, counts = known.log10(tokens, ends)
+            triples = _triples(known.word_ids(tokens), ends)
+            found = [known.probabilities(triples[:, i:i + SCORED]) for i in range(0, len(tokens), SCORED)]
+            chances, counts = (np.concatenate(x) for x in zip(*found))
             starts = np.append(0, ends[:-1] + 1)
             base = np.log10((counts + 0.1) / (known.tokens + 0.1 * (known.words + 1)))
             total = lambda x: np.add.reduceat(x, starts)
-            score, n = total(logs), ends - starts + 1
+            score, n = total(np.log10(chances)), ends - starts + 1
             yield pa.RecordBatch.from_arrays(
                 [part["id"], *map(pa.array, (n, total((counts > 0).astype(np.int64)), score, 10 ** (-score / n), total(base)))],
                 ["id", "n_tokens", "n_known", "score", "perplexity", "base_score"])
