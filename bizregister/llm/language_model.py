@@ -35,14 +35,16 @@ from bizregister.llm.words import U64, by_size, mix, split_words
 
 #: Stands for the end of a text, and twice before its first word.
 END = U64(0x656E64)
-#: Bytes of text whose words, or triples, share a shard. A triple shard then merges some 5 million counts.
-WORD_SHARD, TRIPLE_SHARD = 250_000_000, 30_000_000
-#: Different words, or all triples, that a task gathers before it sends them on; and the words in all, so that 32 bits hold its counts.
+#: Bytes of text whose words, or triples, share a shard. A triple shard then merges some 4 million counts.
+WORD_SHARD, TRIPLE_SHARD = 80_000_000, 20_000_000
+#: Different words that a task gathers before it sends them on, and the words in all, so that 32 bits hold its counts.
 GATHERED, COUNTED = 4_000_000, 1 << 31
+#: Triples that a task gathers (12 bytes each), and the parts in which it counts them.
+TRIPLES, PARTS = 6_000_000, 8
 #: Occurrences of one middle word whose triples may share a shard.
 SPLIT = 500_000
 #: Tokens scored at once.
-SCORED = 1 << 20
+SCORED = 1 << 18
 PACKED = "shard int, keys binary, counts binary"
 SENT = PACKED + ", n array<long>"
 HISTOGRAM = "shard int, size long, n array<long>"
@@ -128,12 +130,30 @@ def _received(table: pa.Table, words: int, counts: int = 1) -> tuple[int, np.nda
 
 
 def _coded(rows: np.ndarray) -> dict[str, np.ndarray]:
-    """Columns of numbers as small codes into a table of the different ones; few differ, since most n-grams are rare."""
+    """Columns of numbers as one-byte codes into a table of the different ones, the most frequent first.
+
+    Few differ, since most n-grams are rare. Code 255 stands for all columns further down the table; their places
+    in it are kept apart.
+    """
     name = rows[0]
     for row in rows[1:]:
         name = mix(name) + row
-    _, one, codes = np.unique(name, return_index=True, return_inverse=True)
-    return {"codes": codes.astype(np.min_scalar_type(len(one))), "table": rows[:, one].ravel()}
+    _, one, codes, times = np.unique(name, return_index=True, return_inverse=True, return_counts=True)
+    order = np.argsort(-times, kind="stable")
+    place = np.empty(len(order), np.uint32)
+    place[order] = np.arange(len(order))
+    codes = place[codes]
+    far = np.flatnonzero(codes >= 255)
+    return {"codes": np.minimum(codes, 255).astype(np.uint8), "far": far.astype(np.uint32), "far_codes": codes[far],
+            "table": rows[:, one[order]].ravel()}
+
+
+def _decoded(held: dict[str, np.ndarray], at: np.ndarray, width: int) -> np.ndarray:
+    """The columns at some places."""
+    codes = held["codes"][at].astype(np.int64)
+    far = codes == 255
+    codes[far] = held["far_codes"][np.searchsorted(held["far"], at[far])]
+    return held["table"].reshape(width, -1)[:, codes]
 
 
 def _hashed(keys: np.ndarray, rows: np.ndarray) -> dict[str, np.ndarray]:
@@ -163,7 +183,7 @@ def _look_up(held: dict[str, np.ndarray], keys: np.ndarray, width: int) -> np.nd
         low = np.where(less, middle + 1, low)
     at = np.minimum(low, len(rest) - 1)
     found = (low < past) & (rest[at] == want)
-    out[:, found] = held["table"].reshape(width, -1)[:, held["codes"][at[found]]]
+    out[:, found] = _decoded(held, at[found], width)
     return out
 
 
@@ -246,7 +266,7 @@ class TrigramModel:
         stats = np.zeros((5, len(ids)), np.int64)
         for s, rows, at in self._by_word_shard(ids):
             held = self._mapped(f"stats-{s}", lambda: map_arrays(self.folder, f"stats-{s}"))
-            stats[:, rows] = held["table"].reshape(5, -1)[:, held["codes"][at]]
+            stats[:, rows] = _decoded(held, at, 5)
         return stats
 
     def context_shard(self, first: np.ndarray, middle: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -300,8 +320,9 @@ def _histogram(counts: np.ndarray) -> list[int]:
 
 def _followers(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For each run of n-grams: the sum of their counts, and how many counts are 1, 2, and more."""
-    rows = np.stack([counts, counts == 1, counts == 2, counts > 2]).astype(U64)
-    return np.add.reduceat(rows, starts, axis=1) if len(starts) else rows
+    if not len(starts):
+        return np.zeros((4, 0), U64)
+    return np.stack([np.add.reduceat(x, starts, dtype=U64) for x in (counts, counts == 1, counts == 2, counts > 2)])
 
 
 def train_trigrams(docs: DataFrame, text_col: str = "text") -> TrigramModel:
@@ -333,20 +354,22 @@ def train_trigrams(docs: DataFrame, text_col: str = "text") -> TrigramModel:
                          sum(r.n[5] for r in merged.values()))
 
     def count_triples(batches):
-        def packed(rows: list[np.ndarray], to_all: bool) -> pa.RecordBatch:
-            ids = np.concatenate([np.zeros((3, 0), np.uint32), *rows], axis=1)
-            ids, counts = _sum_rows(ids, np.ones((1, ids.shape[1]), U64))
-            return _sent(draft.context_shard(ids[1], ids[0], draft.word_counts(ids[0])), shards, ids, counts, to_all)
+        def packed(rows: list[np.ndarray], to_all: bool) -> Iterator[pa.RecordBatch]:
+            for part in range(PARTS):  # by middle word, so that few triples are sorted at once
+                ids = np.concatenate([np.zeros((3, 0), np.uint32), *(r[:, r[0] % PARTS == part] for r in rows)], axis=1)
+                ids, counts = _sum_rows(ids, np.ones((1, ids.shape[1]), U64))
+                shard = draft.context_shard(ids[1], ids[0], draft.word_counts(ids[0]))
+                yield _sent(shard, shards, ids, counts, to_all and part == 0)
 
         rows, size = [], 0
         for part in (p for b in batches for p in by_size(b, "text", 1 << 22)):
             tokens, ends = _tokens(part)
             rows.append(_triples(draft.word_ids(tokens), ends))
             size += len(tokens)
-            if size >= GATHERED:
-                yield packed(rows, False)
+            if size >= TRIPLES:
+                yield from packed(rows, False)
                 rows, size = [], 0
-        yield packed(rows, TaskContext.get().partitionId() == 0)
+        yield from packed(rows, TaskContext.get().partitionId() == 0)
 
     def merge_triples(table: pa.Table) -> pa.Table:
         shard, ids, (counts,), _ = _received(table, 3)
@@ -366,18 +389,20 @@ def train_trigrams(docs: DataFrame, text_col: str = "text") -> TrigramModel:
         followed, (used, before) = _followers(starts, places), np.unique(ids[1], return_counts=True)
         stats = np.zeros((5, len(used) + len(starts)), U64)
         stats[0, :len(used)], stats[1:, len(used):] = before, followed
-        words = np.append(used, ids[0, starts])
+        words, stats = _sum_rows(np.append(used, ids[0, starts])[None], stats)
         return pa.Table.from_batches([_sent(
-            np.searchsorted(draft.word_starts, words, "right") - 1, word_shards, words[None], stats, shard == 0,
+            np.searchsorted(draft.word_starts, words[0], "right") - 1, word_shards, words, stats, shard == 0,
             np.append([0] * 4, _histogram(places)[:4]) + (n if len(n) else 0))])
 
     def merge_stats(table: pa.Table) -> pa.Table:
-        shard, (ids,), found, n = _received(table, 1, 5)
+        shard, n = table["shard"][0].as_py(), np.sum([x for x in table["n"].to_pylist() if x] or [[0] * 8], axis=0)
         stats = np.zeros((5, sizes[shard]), U64)
-        stats[:, ids.astype(np.int64) - draft.word_starts[shard]] = found
+        for keys, counts in zip(table["keys"], table["counts"]):  # each names a word once
+            at = _from_planes(keys.as_py(), 1, np.uint32)[0].astype(np.int64) - draft.word_starts[shard]
+            stats[:, at] += _from_planes(counts.as_py(), 5, U64)
         write_arrays(folder, f"stats-{shard}", _coded(stats))
-        return pa.table({"shard": pa.array([shard], pa.int32()), "size": [len(ids)],
-                         "n": [_histogram(stats[0]) + (n if len(n) else np.zeros(8, np.int64)).tolist()]})
+        return pa.table({"shard": pa.array([shard], pa.int32()), "size": [sizes[shard]],
+                         "n": [_histogram(stats[0]) + n.tolist()]})
 
     totals = np.sum([r.n for r in texts.mapInArrow(count_triples, SENT).groupBy("shard")
                      .applyInArrow(merge_triples, SENT).groupBy("shard")

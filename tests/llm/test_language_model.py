@@ -59,7 +59,7 @@ def test_scores_equal_the_plain_model(spark, monkeypatch, shards):
     monkeypatch.setattr(language_model, "WORD_SHARD", size // shards + 1)
     monkeypatch.setattr(language_model, "TRIPLE_SHARD", size // (2 * shards) + 1)
     monkeypatch.setattr(language_model, "SPLIT", 100)  # the most frequent words are spread over shards
-    monkeypatch.setattr(language_model, "GATHERED", 300)
+    monkeypatch.setattr(language_model, "TRIPLES", 300)
     frame = lambda rows: spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     got = {r.doc_id: r for r in text_scores(frame(score), train_trigrams(frame(learn))).collect()}
     words, probability = plain_model(learn)
@@ -77,7 +77,7 @@ def test_scores_equal_the_plain_model(spark, monkeypatch, shards):
 def test_sorted_hashes_return_their_rows():
     rng = np.random.default_rng(1)
     keys = rng.integers(0, 2**64, 5000, np.uint64)
-    rows = rng.integers(1, 9, (2, 4000)).astype(np.uint64)
+    rows = rng.integers(1, 40, (2, 4000)).astype(np.uint64)
     held = language_model._hashed(keys[:4000], rows)
     found = language_model._look_up(held, keys, 2)
     assert (found[:, :4000] == rows).all() and not found[:, 4000:].any()
