@@ -39,14 +39,16 @@ END = U64(0x656E64)
 WORD_SHARD, TRIPLE_SHARD = 80_000_000, 20_000_000
 #: Different words that a task gathers before it sends them on, and the words in all, so that 32 bits hold its counts.
 GATHERED, COUNTED = 4_000_000, 1 << 31
-#: Triples that a task gathers (12 bytes each), and the parts in which it counts them.
+#: Triples that a task gathers (12 bytes each), and the parts, by middle word, in which n-grams are sent and merged.
 TRIPLES, PARTS = 6_000_000, 8
 #: Occurrences of one middle word whose triples may share a shard.
 SPLIT = 500_000
 #: Tokens scored at once.
 SCORED = 1 << 18
+#: Rows coded at once.
+CODED = 1 << 19
 PACKED = "shard int, keys binary, counts binary"
-SENT = PACKED + ", n array<long>"
+SENT = "shard int, part int, keys binary, counts binary, n array<long>"
 HISTOGRAM = "shard int, size long, n array<long>"
 
 
@@ -109,24 +111,43 @@ def _sum_rows(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return ids[:, first], np.add.reduceat(counts, first, axis=1)
 
 
-def _sent(shard: np.ndarray, shards: int, ids: np.ndarray, counts: np.ndarray, to_all: bool, n=()) -> pa.RecordBatch:
-    """One row for each shard that gets counts, or for every shard, so that each writes its file; ``n`` goes with the first."""
+def _sent(shard: np.ndarray, shards: int, ids: np.ndarray, counts: np.ndarray, to_all: bool, n=(), of: int = 0) -> pa.RecordBatch:
+    """One row for each shard that gets counts, or for every shard, so that each writes its file.
+
+    ``n`` goes with the first. ``of`` is the part that the n-grams belong to.
+    """
     order = np.argsort(shard, kind="stable")
     edges = np.searchsorted(shard[order], np.arange(shards + 1).astype(shard.dtype))
     to = np.arange(shards) if to_all else np.flatnonzero(np.diff(edges))
     part = lambda rows, s: _planes(np.ascontiguousarray(rows[:, order[edges[s]:edges[s + 1]]]))
     return pa.RecordBatch.from_arrays(
-        [pa.array(to, pa.int32()), *(pa.array([part(rows, s) for s in to], pa.binary()) for rows in (ids, counts)),
+        [pa.array(to, pa.int32()), pa.array([of] * len(to), pa.int32()),
+         *(pa.array([part(rows, s) for s in to], pa.binary()) for rows in (ids, counts)),
          pa.array([list(n) if i == 0 else [] for i in range(len(to))], pa.list_(pa.int64()))],
-        ["shard", "keys", "counts", "n"])
+        ["shard", "part", "keys", "counts", "n"])
+
+
+def _received(table: pa.Table, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each part's number, its different n-grams and their counts. Only one part at a time is unpacked and sorted."""
+    parts = table["part"].to_numpy()
+    for part in np.unique(parts).tolist():
+        rows = table.take(np.flatnonzero(parts == part))
+        ids, counts = (np.concatenate([_from_planes(x.as_py(), width, kind) for x in rows[column]], axis=1)
+                       for column, width, kind in (("keys", words, np.uint32), ("counts", 1, U64)))
+        ids, counts = _sum_rows(ids, counts)
+        yield part, ids, counts[0]
+
+
+def _totals(table: pa.Table) -> np.ndarray:
+    """The sum of all ``n``: how many triples have the counts 1 to 4, and how many pairs."""
+    return np.sum([x for x in table["n"].to_pylist() if x] or [[0] * 8], axis=0)
 
 
-def _received(table: pa.Table, words: int, counts: int = 1) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
-    """The shard, its different n-grams with their counts, and the sum of all ``n``."""
-    ids = np.concatenate([_from_planes(k.as_py(), words, np.uint32) for k in table["keys"]], axis=1)
-    sums = np.concatenate([_from_planes(c.as_py(), counts, U64) for c in table["counts"]], axis=1)
-    n = [x for x in table["n"].to_pylist() if x]
-    return table["shard"][0].as_py(), *_sum_rows(ids, sums), np.sum(n, axis=0, dtype=np.int64) if n else np.zeros(0, np.int64)
+def _joined(parts: list[tuple[np.ndarray, ...]]) -> list[np.ndarray]:
+    """The arrays of all parts, one after the other. Empties the list, to free its memory."""
+    joined = [np.concatenate(x, axis=-1) for x in zip(*parts)]
+    parts.clear()
+    return joined
 
 
 def _coded(rows: np.ndarray) -> dict[str, np.ndarray]:
@@ -138,11 +159,14 @@ def _coded(rows: np.ndarray) -> dict[str, np.ndarray]:
     name = rows[0]
     for row in rows[1:]:
         name = mix(name) + row
-    _, one, codes, times = np.unique(name, return_index=True, return_inverse=True, return_counts=True)
-    order = np.argsort(-times, kind="stable")
+    blocks = range(0, max(1, len(name)), CODED)
+    names, one, times = _joined([(found, at + i, n) for i in blocks for found, at, n in
+                                 [np.unique(name[i:i + CODED], return_index=True, return_counts=True)]])
+    names, first, same = np.unique(names, return_index=True, return_inverse=True)
+    one, order = one[first], np.argsort(-np.bincount(same, times, len(names)), kind="stable")
     place = np.empty(len(order), np.uint32)
     place[order] = np.arange(len(order))
-    codes = place[codes]
+    codes = np.concatenate([place[np.searchsorted(names, name[i:i + CODED])] for i in blocks])
     far = np.flatnonzero(codes >= 255)
     return {"codes": np.minimum(codes, 255).astype(np.uint8), "far": far.astype(np.uint32), "far_codes": codes[far],
             "table": rows[:, one[order]].ravel()}
@@ -359,7 +383,7 @@ def train_trigrams(docs: DataFrame, text_col: str = "text") -> TrigramModel:
                 ids = np.concatenate([np.zeros((3, 0), np.uint32), *(r[:, r[0] % PARTS == part] for r in rows)], axis=1)
                 ids, counts = _sum_rows(ids, np.ones((1, ids.shape[1]), U64))
                 shard = draft.context_shard(ids[1], ids[0], draft.word_counts(ids[0]))
-                yield _sent(shard, shards, ids, counts, to_all and part == 0)
+                yield _sent(shard, shards, ids, counts, to_all and part == 0, of=part)
 
         rows, size = [], 0
         for part in (p for b in batches for p in by_size(b, "text", 1 << 22)):
@@ -372,30 +396,37 @@ def train_trigrams(docs: DataFrame, text_col: str = "text") -> TrigramModel:
         yield from packed(rows, TaskContext.get().partitionId() == 0)
 
     def merge_triples(table: pa.Table) -> pa.Table:
-        shard, ids, (counts,), _ = _received(table, 3)
-        middle, first, word = ids
-        starts = np.flatnonzero(np.append(True, (ids[:2, 1:] != ids[:2, :-1]).any(axis=0))[:len(word)])
-        context = _pair(first, middle)
-        write_arrays(folder, f"contexts-{shard}", _hashed(context[starts], _followers(starts, counts)))
-        write_arrays(folder, f"triples-{shard}", _hashed(_triple(context, word), counts[None]))
-        pairs, places = _sum_rows(ids[[0, 2]], np.ones((1, len(word)), U64))
-        return pa.Table.from_batches([_sent(_pair(*pairs) % U64(shards), shards, pairs, places, shard == 0,
-                                            _histogram(counts)[:4] + [0] * 4)])
+        shard, contexts, triples, sent = table["shard"][0].as_py(), [], [], []
+        for part, ids, counts in _received(table, 3):
+            middle, first, word = ids
+            starts = np.flatnonzero(np.append(True, (ids[:2, 1:] != ids[:2, :-1]).any(axis=0))[:len(word)])
+            context = _pair(first, middle)
+            contexts.append((context[starts], _followers(starts, counts)))
+            triples.append((_triple(context, word), counts[None]))
+            pairs, places = _sum_rows(ids[[0, 2]], np.ones((1, len(word)), U64))
+            sent.append(_sent(_pair(*pairs) % U64(shards), shards, pairs, places, shard == 0 and not sent,
+                              _histogram(counts)[:4] + [0] * 4, part))
+        write_arrays(folder, f"contexts-{shard}", _hashed(*_joined(contexts)))
+        write_arrays(folder, f"triples-{shard}", _hashed(*_joined(triples)))
+        return pa.Table.from_batches(sent)
 
     def merge_pairs(table: pa.Table) -> pa.Table:
-        shard, ids, (places,), n = _received(table, 2)
-        write_arrays(folder, f"pairs-{shard}", _hashed(_pair(*ids), places[None]))
-        starts = np.flatnonzero(np.append(True, ids[0, 1:] != ids[0, :-1])[:len(places)])
-        followed, (used, before) = _followers(starts, places), np.unique(ids[1], return_counts=True)
-        stats = np.zeros((5, len(used) + len(starts)), U64)
-        stats[0, :len(used)], stats[1:, len(used):] = before, followed
-        words, stats = _sum_rows(np.append(used, ids[0, starts])[None], stats)
+        shard, pairs, words, n = table["shard"][0].as_py(), [], [], _totals(table)
+        for _, ids, places in _received(table, 2):
+            pairs.append((_pair(*ids), places[None]))
+            starts = np.flatnonzero(np.append(True, ids[0, 1:] != ids[0, :-1])[:len(places)])
+            used, before = np.unique(ids[1], return_counts=True)
+            stats = np.zeros((5, len(used) + len(starts)), U64)
+            stats[0, :len(used)], stats[1:, len(used):] = before, _followers(starts, places)
+            words.append((np.append(used, ids[0, starts])[None], stats))
+            n[4:] += _histogram(places)[:4]
+        write_arrays(folder, f"pairs-{shard}", _hashed(*_joined(pairs)))
+        words, stats = _sum_rows(*_joined(words))
         return pa.Table.from_batches([_sent(
-            np.searchsorted(draft.word_starts, words[0], "right") - 1, word_shards, words, stats, shard == 0,
-            np.append([0] * 4, _histogram(places)[:4]) + (n if len(n) else 0))])
+            np.searchsorted(draft.word_starts, words[0], "right") - 1, word_shards, words, stats, shard == 0, n)])
 
     def merge_stats(table: pa.Table) -> pa.Table:
-        shard, n = table["shard"][0].as_py(), np.sum([x for x in table["n"].to_pylist() if x] or [[0] * 8], axis=0)
+        shard, n = table["shard"][0].as_py(), _totals(table)
         stats = np.zeros((5, sizes[shard]), U64)
         for keys, counts in zip(table["keys"], table["counts"]):  # each names a word once
             at = _from_planes(keys.as_py(), 1, np.uint32)[0].astype(np.int64) - draft.word_starts[shard]
