@@ -92,10 +92,12 @@ def _counted_words(keys: Iterator[np.ndarray], shards: int) -> Iterator[pa.Recor
 
 def _planes(rows: np.ndarray) -> bytes:
     """All first bytes of a row of numbers, then all second bytes, and so on: high bytes are mostly equal and compress well."""
-    return rows.reshape(*rows.shape, 1).view(np.uint8).transpose(0, 2, 1).tobytes()
+    return pa.compress(rows.reshape(*rows.shape, 1).view(np.uint8).transpose(0, 2, 1).tobytes(), "zstd", asbytes=True)
 
 
 def _from_planes(data: bytes, rows: int, kind) -> np.ndarray:
+    with pa.CompressedInputStream(pa.BufferReader(data), "zstd") as packed:
+        data = packed.read()
     planes = np.frombuffer(data, np.uint8).reshape(rows, np.dtype(kind).itemsize, len(data) // (rows * np.dtype(kind).itemsize))
     return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(kind)[..., 0]
 
