@@ -137,6 +137,9 @@ def links(nodes: DataFrame, distance: int = 2, codes=CODES, crowd: int = CROWD)
     links then lead to the smallest of those, which gives the same components.
     For a distance of 1 only words that are fingerprints themselves count, and
     the links lead to those.
+
+    Spark takes the replicas for as small as the fingerprints that they are made
+    from and would broadcast them, so the join on anchors is told to sort and merge.
     """
     if distance == 0:  # different fingerprints have no links
         return nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
@@ -150,7 +153,7 @@ def links(nodes: DataFrame, distance: int = 2, codes=CODES, crowd: int = CROWD)
         crowded = materialise(sizes.where(F.col("size") > crowd).select("anchor"), "crowded")
         homes = spread.where("home").join(crowded, "anchor", "left_anti")
     found = (homes.select("anchor", F.col("print").alias("x"), F.col("node").alias("a"))
-             .join(spread.select("anchor", F.col("print").alias("y"), F.col("node").alias("b")), "anchor")
+             .join(spread.select("anchor", F.col("print").alias("y"), F.col("node").alias("b")).hint("merge"), "anchor")
              .where((F.col("x") < F.col("y")) & (F.bit_count(F.col("x").bitwiseXOR(F.col("y"))) <= distance))
              .select("a", "b"))
     if crowded is None or crowded.isEmpty():

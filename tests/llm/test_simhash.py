@@ -1,13 +1,16 @@
 """SimHash groups against all pairs, and the covering property of the anchors."""
 
 import random
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from bizregister.llm.components import components
 from bizregister.llm.simhash import GOLAY, HAMMING, anchors, links, near_duplicates
+from bizregister.llm.storage import materialise
 
 
 def fingerprint(text, k=3):
@@ -80,6 +83,13 @@ def test_crowds_keep_to_smaller_distances(spark, distance):
     assert {i: got.get(i, i) for i in range(len(prints))} == groups(dict(enumerate(prints)), distance)
 
 
+def test_replicas_are_never_broadcast(spark):
+    nodes = materialise(spark.range(1000).select(F.col("id").alias("node"), F.xxhash64("id").alias("print")), "nodes")
+    plan = links(nodes)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [anchor" in plan
+    assert not re.search(r"BroadcastHashJoin \[anchor\S*\], \[anchor\S*\], Inner", plan)
+
+
 def test_components_of_chains_and_repeats(spark):
     pairs = [(i, i + 1) for i in range(40)] + [(100, 50), (50, 100), (7, 7), (60, 100)]
     got = {r.node: r.component for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()}
