@@ -39,6 +39,13 @@ def test_next_period_reads_the_published_register(spark, folder, scratch_dir):
     assert _rows(again) == cells
 
 
+def test_register_tables_share_the_written_enterprises(spark, data_root):
+    plan = PeriodPlan(RegisterInputs(spark, f"{data_root}/sf0.001"), "201809")
+    assert plan.register.columns[0] == "register_table"
+    for frame, table in ((plan.enterprises, "/enterprises-"), (plan.born, "/born-")):
+        assert frame.inputFiles() and all(table in file for file in frame.inputFiles())
+
+
 def test_link_change_set_gives_the_new_links(spark, folder):
     plan = PeriodPlan(RegisterInputs(spark, folder), "201809")
     old = cell_source.current_cells(plan.inputs.link_cells, "201808")
