@@ -20,6 +20,9 @@ def components(links: DataFrame) -> DataFrame:
     around the smallest nodes remain after a number of passes that grows with
     the logarithm of the graph's size. Each pass is written to the shared
     folder, which cuts the lineage.
+
+    The joins are told to sort and merge: links take several times their size on
+    disk once they are broadcast, and each pass would send them through the driver.
     """
     down = (links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
             .distinct())
@@ -28,10 +31,10 @@ def components(links: DataFrame) -> DataFrame:
     while state[0]:
         both = down.union(down.select("component", "node"))
         smallest = both.groupBy("node").agg(F.min("component").alias("near"))
-        larger = (both.join(smallest, "node").where("component > node")
+        larger = (both.join(smallest.hint("merge"), "node").where("component > node")
                   .select(F.col("component").alias("node"), F.least("node", "near").alias("component")).distinct())
         smallest = larger.groupBy("node").agg(F.min("component").alias("near"))
-        smaller = (larger.join(smallest, "node").where("component != near")
+        smaller = (larger.join(smallest.hint("merge"), "node").where("component != near")
                    .select(F.col("component").alias("node"), F.col("near").alias("component")))
         down = materialise(smaller.union(smallest).distinct(), "links")
         before, state = state, _state(down)

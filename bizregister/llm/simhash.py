@@ -179,11 +179,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``distance`` differing bits, the document's own included. Null and empty
     texts have fingerprint 0 and are linked like any other. A row without an
     id takes its group from the others, and has none if there are no others.
+
+    Fingerprints and groups grow with the documents, so they are joined by
+    sorting and never pass through the driver.
     """
     prints = materialise(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
     nodes = materialise(prints.where("id is not null").groupBy("print").agg(F.min("id").alias("node")), "nodes")
     groups = components(links(nodes, distance, codes, crowd))
-    labels = nodes.join(groups, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
-    return (prints.join(materialise(labels, "groups"), "print", "left")
+    labels = (nodes.join(groups.hint("merge"), "node", "left")
+              .select("print", F.coalesce("component", "node").alias("component_id")))
+    return (prints.join(materialise(labels, "groups").hint("merge"), "print", "left")
             .select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
                     "component_id"))

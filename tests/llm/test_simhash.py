@@ -90,6 +90,22 @@ def test_replicas_are_never_broadcast(spark):
     assert not re.search(r"BroadcastHashJoin \[anchor\S*\], \[anchor\S*\], Inner", plan)
 
 
+def test_tables_that_grow_with_the_corpus_are_never_broadcast(spark, monkeypatch):
+    plans = []
+
+    def recorded(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialise(df, name)
+
+    for module in ("simhash", "components"):
+        monkeypatch.setattr(f"bizregister.llm.{module}.materialise", recorded)
+    texts = [" ".join(f"w{i}" for i in range(k, k + 400)) + tail for k in range(5) for tail in ("", " tail")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    recorded(near_duplicates(docs), "result")
+    joins = [j for plan in plans for j in re.findall(r"(\w+Join) .*(?:Inner|LeftOuter)", plan)]
+    assert len(joins) >= 5 and set(joins) == {"SortMergeJoin"}
+
+
 def test_components_of_chains_and_repeats(spark):
     pairs = [(i, i + 1) for i in range(40)] + [(100, 50), (50, 100), (7, 7), (60, 100)]
     got = {r.node: r.component for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()}
