@@ -155,6 +155,31 @@ def test_change_set_reads_the_stored_register_once(spark, small):
     assert "SortMergeJoin" not in plan
 
 
+def test_change_set_shuffles_stored_cells_and_enterprises_once(spark, small):
+    plan = jobs.period_change_set(spark, small)._jdf.queryExecution().executedPlan().toString()
+    compared, union, _ = plan.partition("Union")
+    assert union and "Exchange" not in compared
+    assert compared.count("Sort [") == 1
+
+
+@pytest.mark.parametrize("clustered", [False, True])
+def test_change_set_of_null_keys_null_values_and_repeated_cells(spark, clustered):
+    old = spark.createDataFrame([
+        ("k1", "name", "A"), ("k1", "region", "R"), ("k1", "gone", None), ("k2", "name", "B"), ("k2", "region", "R"),
+        ("k4", "size", "1"), ("k4", "size", "1"), (None, "name", "Z")], "row_key string, qualifier string, value string")
+    new = spark.createDataFrame([
+        ("k1", "name", "A"), ("k1", "region", "S"), ("k1", "size", "1"), ("k3", "name", "C"), ("k3", "note", None),
+        ("k4", "name", "D"), ("k4", "name", "D"), (None, "name", "Y")], "key string, attribute string, value string")
+    if clustered:
+        old, new = old.repartition("row_key"), new.repartition("key")
+    found = changes.period_change_set(old, new).select("key", "attribute", "value", "op")
+    assert _rows(found) == _rows(spark.createDataFrame([
+        ("k1", "region", "S", "put"), ("k1", "size", "1", "put"), ("k1", "gone", None, "delete_attribute"),
+        ("k2", None, None, "delete_record"), ("k3", "name", "C", "put"), ("k3", "note", None, "put"),
+        ("k4", "size", None, "delete_attribute"), ("k4", "size", None, "delete_attribute"),
+        ("k4", "name", "D", "put"), ("k4", "name", "D", "put"), (None, "name", "Y", "put")], found.schema))
+
+
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 def test_collect_records_matches_a_brute_force_grouping(spark, data_root, dataset):
     folder = f"{data_root}/{dataset}"
