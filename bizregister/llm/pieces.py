op9_pieces: look up symbol pairs by hash and mark changed pairs in a mask

Symptom: op9_pieces spent 524 of its 550 CPU seconds a GB in Python, most of it on bookkeeping between merges.
Evidence: in a profile of 40 MB of text, a third of the time went to np.unique over the places to look at again, and a fifth to binary searches among the 59,000 pairs of the vocabulary.
Fix: the places are marked in a mask, which also keeps them in order, and pairs are found with a pandas Index. The merge rounds and their results are the same.
Effect: at 0.6 GB of input CPU 708 -> 467 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 58 -> 35 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5576 -> 3065 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 133 -> 81 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 312 -> 217 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -66,11 +67,11 @@ class PieceCodec:
                 left, right = ids.get(pieces[i][:cut]), ids.get(pieces[i][cut:])
                 if left is not None and right is not None:
                     pairs[left << 32 | right] = i
-        self.pairs = np.array(sorted(pairs), np.int64)
-        self.merged = np.array([pairs[k] for k in sorted(pairs)], np.int32)
+        self.pairs = pd.Index(np.array(list(pairs), np.int64))
+        self.merged = np.array(list(pairs.values()), np.int32)
         self.ranks = ranks
         self.early = np.zeros(len(pieces), bool)  # may form a pair that ranks as well or better
-        for side in (self.pairs >> 32, self.pairs & 0xFFFFFFFF):
+        for side in (self.pairs.to_numpy() >> 32, self.pairs.to_numpy() & 0xFFFFFFFF):
             self.early[side[ranks[self.merged] <= ranks[side]]] = True
         self.known = size
         chars = {ord(p): i for p, i in ids.items() if len(p) == 1}
@@ -88,10 +89,9 @@ class PieceCodec:
 
     def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and merged piece of each pair; NO_RANK where the vocabulary has none."""
-        keys = left.astype(np.int64) << 32 | right
-        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        at = self.pairs.get_indexer(left.astype(np.int64) << 32 | right)
         merged = self.merged[at]
-        return np.where((self.pairs[at] == keys) & (left >= 0), self.ranks[merged], NO_RANK), merged
+        return np.where(at >= 0, self.ranks[merged], NO_RANK), merged
 
     def merge(self, chars: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pieces of words given as code points: all ids, and how many each word has."""
@@ -136,8 +136,9 @@ class PieceCodec:
             at = np.cumsum(keep)[hit] - 1
             symbols, rank, merged = symbols[keep], rank[keep], merged[keep]
             lengths = lengths - np.bincount(of, minlength=len(lengths))
-            todo = np.unique(np.concatenate([at, at[at > 0] - 1]))
-            todo = todo[todo < len(symbols) - 1]
+            again = np.zeros(len(symbols), bool)  # a pair here has a new symbol
+            again[at] = again[at[at > 0] - 1] = True
+            todo = np.flatnonzero(again[:-1])
         if not done:
             return np.zeros(0, np.int32), np.zeros(0, np.int64)
         word, lengths, symbols = (np.concatenate(x) for x in zip(*done))

@@ -35,6 +35,13 @@ def test_pieces_equal_the_library(spark, tokenizer_dir):
     assert {r.doc_id: (r.ids, r.decoded) for r in at_once} == {i: (r.ids, r.decoded) for i, r in got.items()}
 
 
+def test_rows_with_missing_or_repeated_ids_are_encoded_one_by_one(spark, tokenizer_dir):
+    path = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
+    docs = spark.createDataFrame([(None, "a a"), (None, None), (1, "b"), (1, "b"), (1, "aaaaa b")], "doc_id long, text string")
+    got = encode_pieces(docs, path, decode=True).collect()
+    assert sorted((r.doc_id or 0, r.decoded) for r in got) == [(0, ""), (0, "a a"), (1, "aaaaa b"), (1, "b"), (1, "b")]
+
+
 def test_decoding_any_ids_equals_the_library(tokenizer_dir):
     codec, rng = PieceCodec(os.path.join(tokenizer_dir, "piece_bpe_32k.model")), random.Random(2)
     ids = [[rng.choice([0, 1, 2, rng.randrange(3, 259), rng.randrange(32000)]) for _ in range(rng.randrange(12))]
