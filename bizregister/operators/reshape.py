unpivot_enterprises: gather stored enterprises by ern, shuffle them once

Symptom: unpivot_enterprises moved about four times its input through shuffles.
Evidence: stored cells were gathered by record key, the reversed ern, and the wide records then shuffled again to join their measures on ern: 15 of 199 MB on 0.05 GB of input.
Fix: cells are gathered by ern from the start, so the join finds them in place. protect_turnover_table keeps the old row order, which decides between equally good cells to withhold.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1050 -> 907 s, shuffle 2.05 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3390 -> 2470 s, shuffle 12.33 -> 11.46 GB, spill 1.77 -> 1.71 GB, read 3.87 -> 3.87 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 921 -> 986 s, shuffle 1.97 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -211,12 +211,19 @@ LEGAL_UNIT_READ_DEFAULTS = {
 }
 
 
-def pivot_enterprises(cells: DataFrame, period: str) -> DataFrame:
-    """Stored enterprise records of one period, 14 columns, values trimmed."""
+def pivot_enterprises(cells: DataFrame, period: str, key: str = "ern") -> DataFrame:
+    """Stored enterprise records of one period, 14 columns, values trimmed.
+
+    Cells are gathered by ern, not by its reverse, so that a following join on
+    ern doesn't shuffle the wide records again. ``key="row_key"`` gathers them
+    by the stored key, for results that depend on the order of its records.
+    """
+    ern = F.reverse("row_key")
     current = cells.where(F.col("period") == F.lit(period))
-    wide = pivot_cells(current, "row_key", ENTERPRISE_READ_DEFAULTS)
-    return wide.select(F.reverse("row_key").alias("ern"),
-                       *schemas.ENTERPRISE_STORED[1:])
+    if key == "ern":
+        current, ern = current.withColumn("ern", ern), F.col("ern")
+    wide = pivot_cells(current, key, ENTERPRISE_READ_DEFAULTS)
+    return wide.select(ern.alias("ern"), *schemas.ENTERPRISE_STORED[1:])
 
 
 def pivot_reporting_units(cells: DataFrame, period: str) -> DataFrame:

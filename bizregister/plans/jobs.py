@@ -383,7 +383,12 @@ def calibrate_sample_weights(spark: SparkSession, folder: str, period: str = RUN
 
 def protect_turnover_table(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:
     """Turnover by region and industry division without the cells that reveal single enterprises."""
-    return disclosure.protect_turnover_table(_plan(spark, folder, share=True, period=period).enterprises)
+    plan = _plan(spark, folder, share=True, period=period)
+    # Of equally good cells to withhold, the order of rows decides. Other cells withheld than in an
+    # earlier release would give both away, so the enterprises keep the order of their stored keys.
+    plan.stored_enterprises = reshape.pivot_enterprises(
+        plan.inputs.enterprise_cells, plan.register_period, key="row_key")
+    return disclosure.protect_turnover_table(plan.enterprises)
 
 
 def enterprise_groups(spark: SparkSession, folder: str, period: str = RUN_PERIOD) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bizregister import schemas
-from bizregister.operators import changes, links
+from bizregister.operators import changes, links, reshape
 from bizregister.plans import jobs
 from bizregister.plans.period import PeriodPlan, RegisterInputs
 from bizregister.sources import cells as cell_source
@@ -162,6 +162,23 @@ def test_change_set_shuffles_stored_cells_and_enterprises_once(spark, small):
     assert compared.count("Sort [") == 1
 
 
+def test_stored_enterprises_are_shuffled_once(spark, small):
+    plan = jobs.refresh_enterprises(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(row_key" not in plan
+    assert "hashpartitioning(ern" in plan
+
+
+def test_stored_enterprises_with_null_keys_and_repeated_cells(spark):
+    ts = dt.datetime(2018, 8, 1)
+    cells = spark.createDataFrame(
+        [("201808", "21é", "d", "name", " A ", ts), ("201808", "21é", "d", "name", " A ", ts),
+         ("201808", "21é", "d", "postcode", None, ts), ("201808", None, "d", "name", "B", ts),
+         ("201807", "43", "d", "name", "C", ts)],
+        "period string, row_key string, family string, qualifier string, value string, ts timestamp")
+    stored = reshape.pivot_enterprises(cells, "201808").select("ern", "name", "postcode", "entref")
+    assert _rows(stored) == [("None", "B", "", "None"), ("é12", "A", "", "None")]
+
+
 @pytest.mark.parametrize("clustered", [False, True])
 def test_change_set_of_null_keys_null_values_and_repeated_cells(spark, clustered):
     old = spark.createDataFrame([
